@@ -1,0 +1,44 @@
+"""Ready-to-run jobs and reports over a warehouse folder.
+
+Every function here takes a Spark session and the folder holding the
+warehouse's Parquet tables and returns a DataFrame.  Parameters that a
+scheduler would pass (run time, as-of time, file id) have defaults taken from
+the data or fixed below, so that each job can run as is.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from strata.plans import customer
+from strata.plans.spec import load_spec
+from strata.session import ensure_utc, new_work_dir
+from strata.sources.tables import Warehouse
+
+DEFAULT_RUN_TS = "2024-04-01 00:00:00"
+CUSTOMER_JOB = "customer_staging"
+WEB_JOB = "customer_web_staging"
+
+
+def _wh(spark: SparkSession, folder: str) -> Warehouse:
+    ensure_utc(spark)
+    return Warehouse(spark, folder)
+
+
+def customer_raw_to_staging(spark: SparkSession, folder: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
+    """Run the customer job once against a fresh copy of the target."""
+    wh = _wh(spark, folder)
+    spec = load_spec(wh.job_specs, CUSTOMER_JOB)
+    work = new_work_dir(spark, "customer_raw_to_staging")
+    return customer.run_raw_to_staging(
+        spark,
+        spec,
+        delivery_files=wh.delivery_files,
+        processed_files=wh.processed_files,
+        records=wh.customer_records,
+        history=wh.customer_history,
+        run_ts=run_ts,
+        store=f"{work}/store",
+        staging=f"{work}/staging",
+    )
