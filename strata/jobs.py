@@ -1,24 +1,40 @@
 """Ready-to-run jobs and reports over a warehouse folder.
 
-Every function here takes a Spark session and the folder holding the
-warehouse's Parquet tables and returns a DataFrame.  Parameters that a
-scheduler would pass (run time, as-of time, file id) have defaults taken from
-the data or fixed below, so that each job can run as is.
+Every public function here takes a Spark session and the folder holding the
+warehouse's Parquet tables and returns a DataFrame.  Parameters a scheduler
+would pass (run time, as-of time, file id) have defaults: fixed times below,
+and file ids chosen from the data.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.functions import email_domain, file_version, round_half_even
+from strata.operators import delivery, history, profile, scd2, sketches
+from strata.operators.crypto import encrypt_columns
+from strata.operators.quality import duplicate_counts, null_counts, quality_report
+from strata.operators.transforms import drop_columns, normalize_blanks
 from strata.plans import customer
 from strata.plans.spec import load_spec
 from strata.session import ensure_utc, new_work_dir
-from strata.sources.tables import Warehouse
+from strata.sources import ledger as ledger_src
+from strata.sources import snapshots
+from strata.sources.tables import HISTORY_COLUMNS, HISTORY_VALUE_COLUMNS, Warehouse
 
 DEFAULT_RUN_TS = "2024-04-01 00:00:00"
+DEFAULT_AS_OF = "2024-02-15 12:00:00"
+STALE_DAYS = 30
 CUSTOMER_JOB = "customer_staging"
-WEB_JOB = "customer_web_staging"
+DEDUP_FIRST_JOB = "customer_staging_dedup_first"
+KEY = "c_customer_id"
+SOURCE_KEY = "C_CUSTOMER_ID"
+DIMENSION = HISTORY_VALUE_COLUMNS + ["etl_datetime", "created_by"]
+PREPARED = HISTORY_VALUE_COLUMNS + ["created_by", "c_prefs"]
+MERGED = HISTORY_COLUMNS + ["c_prefs"]
 
 
 def _wh(spark: SparkSession, folder: str) -> Warehouse:
@@ -26,14 +42,811 @@ def _wh(spark: SparkSession, folder: str) -> Warehouse:
     return Warehouse(spark, folder)
 
 
-def customer_raw_to_staging(spark: SparkSession, folder: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
+def _customer_files(wh: Warehouse) -> DataFrame:
+    return ledger_src.with_version(wh.delivery_files.where(F.col("feed") == "customer"))
+
+
+def _spec(wh: Warehouse, name: str = CUSTOMER_JOB) -> dict:
+    return load_spec(wh.job_specs, name)
+
+
+# ----------------------------------------------------------------- history
+
+
+def current_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """The current version of every customer, one row per key."""
+    return history.current_rows(_wh(spark, folder).customer_history, KEY).select(DIMENSION)
+
+
+def customers_as_of(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The customer dimension as valid at ``as_of``."""
+    return history.as_of(_wh(spark, folder).customer_history, KEY, as_of).select(DIMENSION)
+
+
+def history_validity_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """Contiguous validity intervals per stored version."""
+    return history.validity_intervals(_wh(spark, folder).customer_history, KEY)
+
+
+def daily_dimension_snapshots(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Write one immutable dimension snapshot per day, partitioned by date, and
+    read them back.  Days already written under ``root`` are not rewritten."""
+    hist = _wh(spark, folder).customer_history
+    root = root or new_work_dir(spark, "daily_snapshots")
+    last = None
+    if snapshots.exists(spark, root):
+        last = spark.read.parquet(root).agg(F.max("snapshot_date")).first()[0]
+    days = history.daily_snapshots(hist, KEY, after=last).select(["snapshot_date"] + DIMENSION)
+    days.write.mode("append").partitionBy("snapshot_date").parquet(root)
+    return spark.read.parquet(root).select(["snapshot_date"] + DIMENSION)
+
+
+def top_changing_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty keys with most stored versions."""
+    return history.top_versions(_wh(spark, folder).customer_history, KEY, 20)
+
+
+def attribute_change_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per column, how often a version differs from the key's previous one."""
+    cols = [c for c in HISTORY_VALUE_COLUMNS if c != KEY]
+    return history.attribute_changes(_wh(spark, folder).customer_history, KEY, cols)
+
+
+def email_domain_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Current customers per email domain with their share."""
+    cur = history.current_rows(_wh(spark, folder).customer_history, KEY)
+    total = cur.count()
+    return (
+        cur.groupBy("c_email_domain")
+        .agg(F.count(F.lit(1)).alias("customers"))
+        .withColumn("share", F.col("customers") / F.lit(float(total) if total else None))
+    )
+
+
+def stale_current_customers(
+    spark: SparkSession, folder: str, as_of: str = DEFAULT_RUN_TS, days: int = STALE_DAYS
+) -> DataFrame:
+    """Current customers whose key has not been delivered for ``days`` days."""
+    wh = _wh(spark, folder)
+    cur = history.current_rows(wh.customer_history, KEY).select(KEY)
+    files = _customer_files(wh).select("file_id", "version", "arrived_at")
+    seen = (
+        wh.customer_records.select("file_id", F.col(SOURCE_KEY).alias(KEY))
+        .where(F.col(KEY).isNotNull())
+        .distinct()
+        .join(files, "file_id")
+        .groupBy(KEY)
+        .agg(F.max(F.struct("arrived_at", "version")).alias("m"))
+    )
+    cutoff = F.lit(as_of).cast("timestamp") - F.make_interval(days=F.lit(days))
+    return (
+        cur.join(seen, KEY, "left")
+        .select(KEY, F.col("m.version").alias("last_version"), F.col("m.arrived_at").alias("last_arrived_at"))
+        .where(F.col("last_arrived_at").isNull() | (F.col("last_arrived_at") < cutoff))
+    )
+
+
+def history_integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Damage an earlier load can leave in the history table."""
+    return history.integrity_issues(_wh(spark, folder).customer_history, KEY)
+
+
+def history_repair(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Rewrite the history into a consistent Type 2 table, published as a new snapshot."""
+    repaired = history.repair(_wh(spark, folder).customer_history, KEY)
+    store = store or new_work_dir(spark, "history_repair")
+    snapshots.publish(spark, store, {"history": repaired}, meta={"step": "repair"})
+    return snapshots.read_part(spark, store, "history")
+
+
+def scd2_expire(spark: SparkSession, folder: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
+    """Close every open version that is not the newest of its key."""
+    return scd2.expire(_wh(spark, folder).customer_history, KEY, run_ts).select(HISTORY_COLUMNS)
+
+
+# ----------------------------------------------------------------- records
+
+
+def extract_email_domain(spark: SparkSession, folder: str) -> DataFrame:
+    r = _wh(spark, folder).customer_records
+    return r.select("file_id", SOURCE_KEY, "C_EMAIL_ADDRESS", email_domain("C_EMAIL_ADDRESS").alias("C_EMAIL_DOMAIN"))
+
+
+def drop_pii_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Drop the personal-data columns named by the customer spec."""
+    wh = _wh(spark, folder)
+    spec = _spec(wh)
+    cols = [c for t in spec["transformation"] if t["type"] == "drop_column" for c in (t["drop_columns"] or [])]
+    return drop_columns(wh.customer_records, cols)
+
+
+def round_balances(spark: SparkSession, folder: str) -> DataFrame:
+    r = _wh(spark, folder).customer_records
+    return r.select("file_id", SOURCE_KEY, "C_ACCTBAL", round_half_even("C_ACCTBAL").alias("c_acctbal_rounded"))
+
+
+def normalize_blanks_records(spark: SparkSession, folder: str) -> DataFrame:
+    return normalize_blanks(_wh(spark, folder).customer_records)
+
+
+def remove_duplicates_per_batch(spark: SparkSession, folder: str) -> DataFrame:
+    return _wh(spark, folder).customer_records.dropDuplicates()
+
+
+def apply_customer_transforms(spark: SparkSession, folder: str) -> DataFrame:
+    wh = _wh(spark, folder)
+    return customer.transformed(wh.customer_records, _spec(wh))
+
+
+def apply_transforms_dedup_first(spark: SparkSession, folder: str) -> DataFrame:
+    wh = _wh(spark, folder)
+    return customer.transformed(wh.customer_records, _spec(wh, DEDUP_FIRST_JOB))
+
+
+def check_key_nulls(spark: SparkSession, folder: str) -> DataFrame:
+    wh = _wh(spark, folder)
+    t = customer.transformed(wh.customer_records, _spec(wh))
+    return null_counts(t, SOURCE_KEY, _customer_files(wh))
+
+
+def check_duplicates_per_batch(spark: SparkSession, folder: str) -> DataFrame:
+    wh = _wh(spark, folder)
+    r = wh.customer_records
+    return duplicate_counts(r.drop("file_name"), _customer_files(wh))
+
+
+def quality_report_per_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """The customer spec's checks on every customer batch, reported only."""
+    wh = _wh(spark, folder)
+    spec = _spec(wh)
+    t = customer.transformed(wh.customer_records, spec)
+    files = _customer_files(wh).select("file_id", F.col("version").alias("created_by"))
+    return quality_report(t, spec["data_quality"], files)
+
+
+def column_profile_per_batch(spark: SparkSession, folder: str) -> DataFrame:
+    r = _wh(spark, folder).customer_records
+    cols = [c for c in r.columns if c not in ("file_id", "file_name")]
+    return profile.column_profile(r, "file_id", cols)
+
+
+def key_conflicts_per_batch(spark: SparkSession, folder: str) -> DataFrame:
+    wh = _wh(spark, folder)
+    prepared = customer.prepare(wh.customer_records, _spec(wh))
+    return profile.key_conflicts(prepared, "file_id", KEY).select("file_id", KEY, F.col("distinct_rows").cast("long"))
+
+
+def overlength_values(spark: SparkSession, folder: str) -> DataFrame:
+    r = _wh(spark, folder).customer_records
+    return profile.overlength_values(r, ["file_id", SOURCE_KEY])
+
+
+def email_format_issues(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.email_format_issues(_wh(spark, folder).customer_records, "file_id", "C_EMAIL_ADDRESS")
+
+
+def surrogate_key_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.surrogate_key_changes(_wh(spark, folder).customer_records, "file_id", SOURCE_KEY, "C_CUSTOMER_SK")
+
+
+def key_variant_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.key_variants(_wh(spark, folder).customer_records, SOURCE_KEY)
+
+
+def approx_distinct_keys_per_batch(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_distinct(_wh(spark, folder).customer_records, "file_id", SOURCE_KEY)
+
+
+def approx_balance_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_quantiles(_wh(spark, folder).customer_records, "file_id", "C_ACCTBAL")
+
+
+def approx_top_email_domains(spark: SparkSession, folder: str) -> DataFrame:
+    r = _wh(spark, folder).customer_records
+    domains = r.select(email_domain("C_EMAIL_ADDRESS").alias("c_email_domain"))
+    return sketches.approx_top_values(domains, "c_email_domain", k=10, support=0.05)
+
+
+def encrypt_pii_fields(spark: SparkSession, folder: str, key_hex: str | None = None) -> DataFrame:
+    """Encrypt names and email instead of dropping them.
+
+    The 256-bit key comes from ``key_hex`` or the ``strata.pii.key`` setting
+    (hex); without either, a fresh random key is used for this run only.
+    """
+    wh = _wh(spark, folder)
+    key_hex = key_hex or spark.conf.get("strata.pii.key", None) or os.urandom(32).hex()
+    if len(bytes.fromhex(key_hex)) != 32:
+        raise ValueError("the encryption key must be 256 bits")
+    r = wh.customer_records.withColumn("C_EMAIL_DOMAIN", email_domain("C_EMAIL_ADDRESS"))
+    out = encrypt_columns(r, ["C_FIRST_NAME", "C_LAST_NAME", "C_EMAIL_ADDRESS"], F.unhex(F.lit(key_hex)))
+    keep = [c for c in r.columns if c not in ("C_FIRST_NAME", "C_LAST_NAME", "C_EMAIL_ADDRESS", "C_EMAIL_DOMAIN")]
+    return out.select(keep + ["C_FIRST_NAME", "C_LAST_NAME", "C_EMAIL_ADDRESS", "C_EMAIL_DOMAIN"])
+
+
+# ----------------------------------------------------------------- delivery
+
+
+def source_version(spark: SparkSession, folder: str) -> DataFrame:
+    return _wh(spark, folder).delivery_files.select("file_id", file_version("file_name").alias("version"))
+
+
+def pending_delivery_files(spark: SparkSession, folder: str) -> DataFrame:
+    wh = _wh(spark, folder)
+    pending = ledger_src.with_version(ledger_src.pending_files(wh.delivery_files, wh.processed_files))
+    return pending.select("file_id", "feed", "file_name", "version", "arrived_at")
+
+
+def ledger_after_run(spark: SparkSession, folder: str, run_id: int | None = None, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
+    """Ledger rows a finished customer run adds."""
+    wh = _wh(spark, folder)
+    if run_id is None:
+        run_id = (wh.processed_files.agg(F.max("run_id")).first()[0] or 0) + 1
+    pending = ledger_src.pending_files(wh.delivery_files, wh.processed_files, feed="customer")
+    return ledger_src.ledger_entries(pending, run_id, CUSTOMER_JOB, run_ts)
+
+
+def ledger_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    wh = _wh(spark, folder)
+    return delivery.ledger_issues(wh.processed_files, wh.delivery_files)
+
+
+def delivery_count_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    wh = _wh(spark, folder)
+    listing = wh.delivery_files
+    rec = wh.customer_records.groupBy("file_id").agg(F.count(F.lit(1)).alias("actual"))
+    lines = wh.customer_lines.groupBy("file_id").agg(F.count(F.lit(1)).alias("actual"))
+    counts = (
+        listing.select("file_id", "feed")
+        .join(rec.withColumnRenamed("actual", "_r"), "file_id", "left")
+        .join(lines.withColumnRenamed("actual", "_l"), "file_id", "left")
+        .select("file_id", F.when(F.col("feed") == "customer", F.col("_r")).when(F.col("feed") == "customer_web", F.col("_l")).alias("actual"))
+    )
+    return delivery.count_reconciliation(listing, counts)
+
+
+def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
+    return delivery.late_files(_wh(spark, folder).delivery_files)
+
+
+# ----------------------------------------------------------------- SCD2 steps
+
+
+def default_file_id(spark: SparkSession, folder: str) -> int:
+    """The pending customer file a single-batch job works on by default: the
+    earliest pending version (latest arrival of it) that holds rows."""
+    wh = _wh(spark, folder)
+    pending = ledger_src.with_version(ledger_src.pending_files(wh.delivery_files, wh.processed_files, feed="customer"))
+    applied = ledger_src.latest_per_version(pending).where(F.col("size_bytes") > 0)
+    row = applied.orderBy("version", F.desc("arrived_at")).select("file_id").first()
+    if row is None:
+        row = _customer_files(wh).orderBy(F.desc("version")).select("file_id").first()
+    return int(row[0])
+
+
+def _batch(wh: Warehouse, file_id: int) -> DataFrame:
+    return wh.customer_records.where(F.col("file_id") == F.lit(file_id))
+
+
+def _prepared(wh: Warehouse, file_id: int | None = None) -> DataFrame:
+    records = wh.customer_records if file_id is None else _batch(wh, file_id)
+    return customer.prepare(records, _spec(wh))
+
+
+def _ok(wh: Warehouse, file_id: int) -> DataFrame:
+    return customer.ok_rows(_prepared(wh, file_id), KEY).select(PREPARED)
+
+
+def prepare_batch_for_merge(spark: SparkSession, folder: str, file_id: int | None = None) -> DataFrame:
+    """One batch as warehouse-typed rows with a load status."""
+    wh = _wh(spark, folder)
+    file_id = default_file_id(spark, folder) if file_id is None else file_id
+    return customer.with_status(_prepared(wh, file_id), KEY).select(PREPARED + ["status"])
+
+
+def add_audit_columns(
+    spark: SparkSession, folder: str, file_id: int | None = None, run_ts: str = DEFAULT_RUN_TS
+) -> DataFrame:
+    """Stamp one prepared batch with the four audit columns."""
+    from strata.operators.transforms import add_audit_columns as stamp
+
+    wh = _wh(spark, folder)
+    file_id = default_file_id(spark, folder) if file_id is None else file_id
+    ok = _ok(wh, file_id)
+    values = HISTORY_VALUE_COLUMNS + ["c_prefs"]
+    return stamp(ok.select(values + ["created_by"]), F.col("created_by"), F.lit(run_ts)).select(values + scd2.LOWER.names)
+
+
+def scd2_new_rows(spark: SparkSession, folder: str, file_id: int | None = None) -> DataFrame:
+    wh = _wh(spark, folder)
+    file_id = default_file_id(spark, folder) if file_id is None else file_id
+    return scd2.new_rows(_ok(wh, file_id), wh.customer_history, KEY)
+
+
+def scd2_changed_rows(spark: SparkSession, folder: str, file_id: int | None = None) -> DataFrame:
+    wh = _wh(spark, folder)
+    file_id = default_file_id(spark, folder) if file_id is None else file_id
+    return scd2.changed_rows(_ok(wh, file_id), wh.customer_history, KEY)
+
+
+def scd2_merge_one_batch(
+    spark: SparkSession, folder: str, file_id: int | None = None, run_ts: str = DEFAULT_RUN_TS
+) -> DataFrame:
+    """Apply one prepared batch to the history (c_prefs added as a new column)."""
+    wh = _wh(spark, folder)
+    file_id = default_file_id(spark, folder) if file_id is None else file_id
+    hist = wh.customer_history.withColumn("c_prefs", F.lit(None).cast("string"))
+    return scd2.merge_batch(hist, _ok(wh, file_id), KEY, run_ts).select(MERGED)
+
+
+def _rebuild(spark: SparkSession, folder: str, null_safe: bool) -> DataFrame:
+    """Replay every customer export in version order into an empty history."""
+    wh = _wh(spark, folder)
+    files = ledger_src.latest_per_version(_customer_files(wh))
+    spec = _spec(wh)
+    records = wh.customer_records.join(files.select("file_id"), "file_id", "left_semi")
+    prepared = customer.prepare(records, spec)
+    ok = customer.ok_rows(prepared, KEY).join(
+        files.select("file_id", F.date_trunc("second", "arrived_at").alias("_batch_ts")), "file_id"
+    )
+    values = HISTORY_VALUE_COLUMNS + ["c_prefs"]
+    present = None
+    if null_safe:
+        carried = prepared.groupBy("file_id").agg(
+            F.struct([F.max(F.col(c).isNotNull()).alias(c) for c in values if c != KEY]).alias("_present")
+        )
+        ok = ok.join(carried, "file_id")
+        present = "_present"
+    empty = scd2.empty_history(spark, prepared.select(values).schema)
+    merged = scd2.replay(empty, ok.drop("file_id"), KEY, batch_ts="_batch_ts", null_safe=null_safe, present=present)
+    store = new_work_dir(spark, "history_rebuild")
+    snapshots.publish(spark, store, {"history": merged}, meta={"step": "rebuild", "null_safe": null_safe})
+    return snapshots.read_part(spark, store, "history")
+
+
+def customer_history_rebuild(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild the history from every delivered export, written as a new table."""
+    return _rebuild(spark, folder, null_safe=False).select(HISTORY_VALUE_COLUMNS + ["c_prefs"] + scd2.LOWER.names)
+
+
+def scd2_null_safe_rebuild(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild with null-aware comparison: a change from or to null is a version."""
+    return _rebuild(spark, folder, null_safe=True).select(MERGED)
+
+
+# ----------------------------------------------------------------- the customer job
+
+
+def _open_customer_run(spark: SparkSession, folder: str, run_ts: str, work: str):
+    wh = _wh(spark, folder)
+    spec = _spec(wh)
+    run = customer.open_run(
+        spark,
+        spec,
+        delivery_files=wh.delivery_files,
+        processed_files=wh.processed_files,
+        records=wh.customer_records,
+        history=wh.customer_history,
+        run_ts=run_ts,
+        store=f"{work}/store",
+        staging=f"{work}/staging",
+    )
+    return wh, run
+
+
+def customer_raw_to_staging(spark: SparkSession, folder: str, run_ts: str = DEFAULT_RUN_TS, work: str | None = None) -> DataFrame:
     """Run the customer job once against a fresh copy of the target."""
     wh = _wh(spark, folder)
-    spec = load_spec(wh.job_specs, CUSTOMER_JOB)
-    work = new_work_dir(spark, "customer_raw_to_staging")
+    work = work or new_work_dir(spark, "customer_raw_to_staging")
     return customer.run_raw_to_staging(
         spark,
-        spec,
+        _spec(wh),
+        delivery_files=wh.delivery_files,
+        processed_files=wh.processed_files,
+        records=wh.customer_records,
+        history=wh.customer_history,
+        run_ts=run_ts,
+        store=f"{work}/store",
+        staging=f"{work}/staging",
+    ).select(MERGED)
+
+
+def customer_ingest_stage(spark: SparkSession, folder: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
+    """First step: stage every pending export as all-text CSV with audit columns."""
+    work = new_work_dir(spark, "customer_ingest_stage")
+    wh, run = _open_customer_run(spark, folder, run_ts, work)
+    if run is None:
+        return spark.createDataFrame([], "batch string")
+    customer.report_quality(run, f"{work}/staging")
+    customer.stage(run)
+    text = customer.read_staged(spark, run)
+    return text.select(["batch"] + [F.coalesce(F.col(c), F.lit("")).alias(c) for c in run.text_columns])
+
+
+def customer_schema_reconcile(spark: SparkSession, folder: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
+    """Second step: the target's columns after adding what pending batches bring.
+
+    The target is created (with its namespace) in the session catalog if
+    absent and extended with ``ALTER TABLE ... ADD COLUMNS``.
+    """
+    work = new_work_dir(spark, "customer_schema_reconcile")
+    wh, run = _open_customer_run(spark, folder, run_ts, work)
+    columns = customer.reconcile(run) if run is not None else [
+        {"ordinal": i + 1, "column_name": f.name, "data_type": f.dataType.simpleString(), "is_new": False}
+        for i, f in enumerate(wh.customer_history.schema.fields)
+    ]
+    from strata.sources.catalog import reconcile_table
+
+    reconcile_table(spark, "staging", "customer", columns, location=f"{work}/catalog")
+    return spark.createDataFrame(columns, "ordinal int, column_name string, data_type string, is_new boolean")
+
+
+def customer_history_load(spark: SparkSession, folder: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
+    """Third step: load the staged text batches into the history in version order."""
+    work = new_work_dir(spark, "customer_history_load")
+    wh, run = _open_customer_run(spark, folder, run_ts, work)
+    if run is None:
+        return wh.customer_history.withColumn("c_prefs", F.lit(None).cast("string")).select(MERGED)
+    customer.stage(run)
+    customer.reconcile(run)
+    merged = customer.load(spark, run)
+    return customer.publish(spark, run, merged, f"{work}/store").select(MERGED)
+
+
+def staged_csv_read(spark: SparkSession, folder: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
+    """Staged CSV batches read back into typed rows."""
+    from strata.operators.schema import cast_text
+
+    work = new_work_dir(spark, "staged_csv_read")
+    wh, run = _open_customer_run(spark, folder, run_ts, work)
+    customer.stage(run)
+    text = customer.read_staged(spark, run)
+    longs = {"C_CUSTOMER_SK", "C_BIRTH_DAY", "C_BIRTH_MONTH", "C_BIRTH_YEAR", "C_ACCTBAL", "C_LAST_REVIEW_DATE_SK"}
+    times = {"ETL_DATETIME", "DEACTIVATED_DATE"}
+    sel = [F.col("batch")]
+    for c in run.text_columns:
+        kind = "bigint" if c in longs else "timestamp" if c in times else "string"
+        sel.append(cast_text(F.col(c), kind).alias(c))
+    return text.select(sel)
+
+
+def landing_table_load(
+    spark: SparkSession, folder: str, file_id: int | None = None, run_ts: str = DEFAULT_RUN_TS
+) -> DataFrame:
+    """Replace the landing table with one staged batch, refusing rows over the
+    warehouse's limits; returns every staged row with a loaded flag."""
+    wh = _wh(spark, folder)
+    file_id = default_file_id(spark, folder) if file_id is None else file_id
+    spec = _spec(wh)
+    work = new_work_dir(spark, "landing")
+    files = _customer_files(wh).where(F.col("file_id") == F.lit(file_id))
+    t = customer.transformed(_batch(wh, file_id), spec)
+    rows = customer.stage_rows(t, files, run_ts)
+    root = f"{work}/staging/{spec['target']}"
+    from strata.sources import csv as staged_csv
+
+    staged_csv.write_batches(rows, root)
+    text_columns = [c for c in rows.columns if c != "batch"]
+    text = staged_csv.read_batches(spark, root, text_columns)
+    columns = customer.reconciled_columns(wh.customer_history, t, files)
+    typed = customer.load_staged(text, columns, KEY)
+    # load_staged keeps distinct rows; a staged row maps to one typed row.
+    out = typed.select(
+        [F.col(c["column_name"]) for c in columns if c["column_name"] in typed.columns]
+        + [F.col("created_by")]
+        + [(~F.col("_too_long")).alias("loaded")]
+    )
+    ts = F.lit(run_ts).cast("timestamp")
+    out = out.withColumns(
+        {"is_current": F.lit("Y"), "etl_datetime": F.date_trunc("second", ts), "deactivated_date": F.lit(None).cast("timestamp")}
+    ).select(MERGED + ["loaded"])
+    landing = f"{work}/landing/tmp_{spec['target']}"
+    out.where("loaded").drop("loaded").write.mode("overwrite").parquet(landing)
+    return out
+
+
+def scd2_replay_delta(spark: SparkSession, folder: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
+    """Only the rows the run inserts or closes, as a change set."""
+    work = new_work_dir(spark, "scd2_replay_delta")
+    wh, run = _open_customer_run(spark, folder, run_ts, work)
+    if run is None:
+        return spark.createDataFrame([], "action string").select("action", *[F.lit(None).alias(c) for c in MERGED])
+    customer.stage(run)
+    customer.reconcile(run)
+    parts = customer.load(spark, run, parts=True)
+    inserted = parts["inserted"].unionByName(parts["null_keys"]).select(F.lit("insert").alias("action"), *MERGED)
+    closed = parts["closed"].select(F.lit("close").alias("action"), *MERGED)
+    return inserted.unionByName(closed)
+
+
+def change_log_between_runs(spark: SparkSession, folder: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
+    """Per customer, what one run changed: new key or new version, and which columns."""
+    work = new_work_dir(spark, "change_log")
+    wh, run = _open_customer_run(spark, folder, run_ts, work)
+    if run is None:
+        return spark.createDataFrame([], "c_customer_id string, change string, new_version string, changed_columns array<string>")
+    customer.stage(run)
+    customer.reconcile(run)
+    parts = customer.load(spark, run, parts=True)
+    after = parts["untouched"].unionByName(parts["reopened"]).unionByName(parts["inserted"]).unionByName(parts["null_keys"])
+    before = run.base.withColumn("c_prefs", F.lit(None).cast("string"))
+    compare = [c for c in HISTORY_VALUE_COLUMNS + ["c_prefs"] if c != KEY]
+    ins = parts["inserted"].groupBy(KEY).agg(F.max("created_by").alias("new_version"))
+    known = before.where(F.col(KEY).isNotNull()).select(KEY).distinct().withColumn("_known", F.lit(True))
+    b_open = history.current_rows(before, KEY).select(KEY, F.struct(*compare).alias("b"))
+    a_open = history.current_rows(after, KEY).select(KEY, F.struct(*compare).alias("a"))
+    j = ins.join(known, KEY, "left").join(b_open, KEY, "left").join(a_open, KEY, "left")
+    changed = F.filter(
+        F.array(*[F.when(~F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")), F.lit(c)) for c in sorted(compare)]),
+        lambda x: x.isNotNull(),
+    )
+    is_new = F.col("_known").isNull()
+    return j.select(
+        KEY,
+        F.when(is_new, F.lit("new")).otherwise(F.lit("changed")).alias("change"),
+        "new_version",
+        F.when(is_new, F.array().cast("array<string>")).otherwise(changed).alias("changed_columns"),
+    )
+
+
+def late_changes_dropped(spark: SparkSession, folder: str) -> DataFrame:
+    """Pending rows whose change is ignored because the open version is newer."""
+    wh = _wh(spark, folder)
+    pending = ledger_src.with_version(ledger_src.pending_files(wh.delivery_files, wh.processed_files, feed="customer"))
+    records = wh.customer_records.join(pending.select("file_id"), "file_id", "left_semi")
+    ok = customer.ok_rows(customer.prepare(records, _spec(wh)), KEY)
+    compare = [c for c in HISTORY_VALUE_COLUMNS if c != KEY]
+    state = scd2.open_row_state(wh.customer_history, KEY, compare).where(F.col("o").isNotNull())
+    j = ok.join(state, KEY)
+    cond = (F.col("o.v") > F.col("created_by")) & scd2.differs(F.col("o.vals"), F.struct(*compare), compare)
+    return j.where(cond).select("file_id", F.col("created_by").alias("version"), KEY, F.col("o.v").alias("open_version"))
+
+
+def merge_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows a customer run sets aside instead of loading, with the reason."""
+    wh = _wh(spark, folder)
+    _, applied = customer.batch_files(wh.delivery_files, wh.processed_files, _spec(wh)["source"])
+    records = wh.customer_records.join(applied.select("file_id"), "file_id", "left_semi")
+    prepared = customer.with_status(customer.prepare(records, _spec(wh)), KEY)
+    first_long = customer.first_too_long(prepared, PREPARED)
+    return prepared.where(F.col("status") != "ok").select(
+        "file_id",
+        F.col("created_by").alias("version"),
+        KEY,
+        F.col("status").alias("reason"),
+        F.when(F.col("status") == "too_long", first_long).alias("column_name"),
+    )
+
+
+def delivery_correction_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """What each corrected re-delivery changes against the file it replaces."""
+    wh = _wh(spark, folder)
+    files = _customer_files(wh).select("file_id", "file_name", "arrived_at")
+    a, b = files.alias("a"), files.alias("b")
+    # Listing rows only: each correction against the latest earlier file of its name.
+    pairs = (
+        a.join(b, (F.col("a.file_name") == F.col("b.file_name")) & (F.col("b.arrived_at") < F.col("a.arrived_at")))
+        .groupBy(F.col("a.file_id").alias("new_id"), F.col("a.file_name").alias("file_name"))
+        .agg(F.max(F.struct(F.col("b.arrived_at"), F.col("b.file_id")))["file_id"].alias("old_id"))
+    )
+    sides = pairs.select("file_name", F.col("old_id").alias("file_id"), F.lit("old").alias("side")).unionByName(
+        pairs.select("file_name", F.col("new_id").alias("file_id"), F.lit("new").alias("side"))
+    )
+    prepared = customer.prepare(wh.customer_records.join(sides.select("file_id"), "file_id", "left_semi"), _spec(wh))
+    cols = PREPARED
+    rows = prepared.join(sides, "file_id").select("file_name", "side", *cols)
+    compare = [c for c in cols if c != "created_by"]
+    row_sets = (
+        rows.groupBy("file_name", KEY, F.struct(*compare).alias("_r"))
+        .agg(F.collect_set("side").alias("_s"))
+        .groupBy("file_name", KEY)
+        .agg(
+            F.max(F.array_contains("_s", "old")).alias("in_old"),
+            F.max(F.array_contains("_s", "new")).alias("in_new"),
+            F.max(F.size("_s") == 1).alias("differs"),
+        )
+        .where("differs")
+    )
+    cells = rows.select(
+        "file_name",
+        KEY,
+        "side",
+        F.explode(F.array(*[F.struct(F.lit(i).alias("pos"), F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for i, c in enumerate(compare)])).alias("e"),
+    )
+    col_diff = (
+        cells.groupBy("file_name", KEY, "e.pos", "e.column", "e.value")
+        .agg(F.countDistinct("side").alias("_n"))
+        .where(F.col("_n") == 1)
+        .groupBy("file_name", KEY)
+        .agg(F.array_sort(F.collect_set(F.struct("pos", "column"))).alias("_cols"))
+    )
+    j = row_sets.join(col_diff, ["file_name", KEY], "left")
+    change = F.when(~F.col("in_new"), "withdrawn").when(~F.col("in_old"), "added").otherwise("changed")
+    return j.select(
+        "file_name",
+        KEY,
+        change.alias("change"),
+        F.coalesce(F.transform("_cols", lambda x: x["column"]), F.array().cast("array<string>")).alias("changed_columns"),
+    )
+
+
+# ----------------------------------------------------------------- web-shop export
+
+
+WEB_FIELDS_SCAN = ["file_id", "line_no"] + [
+    "C_CUSTOMER_ID",
+    "C_FIRST_NAME",
+    "C_LAST_NAME",
+    "C_EMAIL_ADDRESS",
+    "C_BIRTH_YEAR",
+    "C_ACCTBAL",
+    "C_PREFERRED_CUST_FLAG",
+    "C_SIGNUP_TS",
+    "C_PREFS",
+    "C_TAGS",
+    "C_PHONE",
+    "C_NOTE",
+]
+
+
+def scan_customer_lines(spark: SparkSession, folder: str) -> DataFrame:
+    from strata.plans import web
+
+    return web.scan(_wh(spark, folder).customer_lines).select(WEB_FIELDS_SCAN)
+
+
+def quarantine_malformed_lines(spark: SparkSession, folder: str) -> DataFrame:
+    from strata.plans import web
+
+    return web.quarantine(_wh(spark, folder).customer_lines)
+
+
+def infer_web_field_types(spark: SparkSession, folder: str) -> DataFrame:
+    from strata.plans import web
+
+    return web.field_types(_wh(spark, folder).customer_lines)
+
+
+def web_field_drift(spark: SparkSession, folder: str) -> DataFrame:
+    from strata.plans import web
+
+    return web.field_drift(_wh(spark, folder).customer_lines)
+
+
+def web_target_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Target columns of the web history, each with the version that added it.
+
+    The table is also created and extended in the session catalog.
+    """
+    from strata.plans import web
+    from strata.sources.catalog import reconcile_table
+
+    wh = _wh(spark, folder)
+    columns = web.target_schema(wh.customer_lines, _spec(wh, WEB_JOB))
+    reconcile_table(spark, "staging", "customer_web", columns, location=new_work_dir(spark, "catalog"))
+    return spark.createDataFrame(
+        [(c["ordinal"], c["column_name"], c["data_type"], c["added_by"]) for c in columns],
+        "ordinal int, column_name string, data_type string, added_by string",
+    )
+
+
+def customer_web_raw_to_staging(spark: SparkSession, folder: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
+    """Run the web-shop spec into a new history table ``customer_web``."""
+    from strata.plans import web
+    from strata.sources.catalog import reconcile_table
+
+    wh = _wh(spark, folder)
+    spec = _spec(wh, WEB_JOB)
+    merged, report, columns = web.raw_to_staging(wh.customer_lines, spec, run_ts)
+    work = new_work_dir(spark, "customer_web")
+    web.quarantine(wh.customer_lines).write.parquet(f"{work}/quarantine/lines")
+    report.write.parquet(f"{work}/quality")
+    reconcile_table(spark, "staging", spec["target"], columns, location=f"{work}/catalog")
+    snapshots.publish(spark, f"{work}/store", {"history": merged}, meta={"job_name": spec["job_name"], "run_ts": run_ts})
+    return snapshots.read_part(spark, f"{work}/store", "history")
+
+
+WEB_JOB = "customer_web_staging"
+
+
+# ----------------------------------------------------------------- specs
+
+
+def feed_columns(wh: Warehouse) -> DataFrame:
+    """(source, column) pairs: the columns each feed offers.
+
+    The customer feed offers the record columns; the web feed the JSON fields
+    found in its lines.
+    """
+    from strata.plans import web
+
+    listing = wh.delivery_files.select("file_id", "feed", F.col("source_dir").alias("source"))
+    rec_cols = [c for c in wh.customer_records.columns if c not in ("file_id", "file_name")]
+    cust = (
+        listing.where(F.col("feed") == "customer")
+        .select("source", F.explode(F.array(*[F.lit(c) for c in rec_cols])).alias("column"))
+        .distinct()
+    )
+    fields = web.field_values(wh.customer_lines).select("file_id", F.col("field").alias("column"))
+    webc = fields.join(listing.where(F.col("feed") == "customer_web"), "file_id").select("source", "column").distinct()
+    return cust.unionByName(webc)
+
+
+def job_spec_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Every problem of every job spec, found before any data is read."""
+    from strata.plans.spec import validation_report
+
+    wh = _wh(spark, folder)
+    return validation_report(wh.job_specs, feed_columns(wh))
+
+
+def run_all_job_specs(spark: SparkSession, folder: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
+    """Run every valid spec against its own feed into its own target.
+
+    Returns one row per spec: whether it ran, its target and the rows of the
+    resulting history (or the reason it was skipped).
+    """
+    from strata.plans.spec import spec_problems, validation_report
+
+    wh = _wh(spark, folder)
+    report = validation_report(wh.job_specs, feed_columns(wh)).select("job_name").distinct()
+    invalid = {r["job_name"] for r in report.collect()}
+    specs = [s for s in wh.job_specs.orderBy("job_name", "target").collect()]
+    out, done = [], set()
+    for row in specs:
+        spec = {k: v for k, v in row.asDict(recursive=True).items()}
+        name = spec["job_name"]
+        if name in done:
+            continue
+        done.add(name)
+        if name in invalid:
+            out.append((name, spec["target"], "skipped", None, str(spec_problems(spec))))
+            continue
+        work = new_work_dir(spark, f"run_{name}")
+        if spec["source"].startswith("exports/customer_web"):
+            from strata.plans import web
+
+            hist, _, _ = web.raw_to_staging(wh.customer_lines, spec, run_ts)
+        else:
+            hist = customer.run_raw_to_staging(
+                spark,
+                spec,
+                delivery_files=wh.delivery_files,
+                processed_files=wh.processed_files,
+                records=wh.customer_records,
+                history=wh.customer_history if spec["target"] == "customer" else _empty_target(spark, wh, spec),
+                run_ts=run_ts,
+                store=f"{work}/store",
+                staging=f"{work}/staging",
+            )
+        out.append((name, spec["target"], "ran", hist.count(), None))
+    return spark.createDataFrame(out, "job_name string, target string, status string, history_rows bigint, detail string")
+
+
+def _empty_target(spark: SparkSession, wh: Warehouse, spec: dict) -> DataFrame:
+    """A new, empty target for a spec whose table does not exist yet."""
+    t = customer.transformed(wh.customer_records.limit(0), spec)
+    values = [f for f in t.schema.fields if f.name not in ("file_id", "file_name")]
+    from pyspark.sql import types as T
+
+    from strata.operators.schema import warehouse_type
+
+    spark_types = {"string": T.StringType(), "bigint": T.LongType(), "boolean": T.BooleanType(), "timestamp": T.TimestampType()}
+    fields = [T.StructField(f.name.lower(), spark_types[warehouse_type(f.dataType)]) for f in values]
+    return scd2.empty_history(spark, T.StructType(fields))
+
+
+def customer_job_restart(spark: SparkSession, folder: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
+    """Stop the customer job part-way, start it again, then once more.
+
+    The first attempt stops after staging and the second after its merge but
+    before publishing, as a crash would; the store keeps showing the old
+    history meanwhile.  The third attempt finishes, and a fourth with nothing
+    pending returns the same rows.
+    """
+    wh = _wh(spark, folder)
+    spec = _spec(wh)
+    work = new_work_dir(spark, "customer_job_restart")
+    args = dict(
         delivery_files=wh.delivery_files,
         processed_files=wh.processed_files,
         records=wh.customer_records,
@@ -42,3 +855,7 @@ def customer_raw_to_staging(spark: SparkSession, folder: str, run_ts: str = DEFA
         store=f"{work}/store",
         staging=f"{work}/staging",
     )
+    customer.run_raw_to_staging(spark, spec, stop_after="stage", **args)
+    customer.run_raw_to_staging(spark, spec, stop_after="load", **args)
+    customer.run_raw_to_staging(spark, spec, **args)
+    return customer.run_raw_to_staging(spark, spec, **args).select(MERGED)

@@ -190,7 +190,8 @@ def replay(
     order: Sequence[str] | None = None,
     null_safe: bool = False,
     present: str | None = None,
-) -> DataFrame:
+    parts: bool = False,
+) -> DataFrame | dict[str, DataFrame]:
     """Apply every batch in ``batches`` to ``history``, one after another.
 
     ``batches`` holds the value columns (key included), the version in the
@@ -202,7 +203,10 @@ def replay(
     Columns of the batches that the history lacks are appended (schema
     evolution); old rows read null there.  The result has the history's columns
     in order followed by the new ones, and equals merging the batches one by
-    one with :func:`merge_batch`.
+    one with :func:`merge_batch`.  With ``parts=True`` the pieces come back
+    separately: ``untouched`` and ``reopened`` history rows (``closed``: those
+    this replay closed, with their new values), ``inserted`` versions and
+    ``null_keys`` rows.
     """
     order = list(order or [audit.created_by])
     audit_set = set(audit.names)
@@ -304,7 +308,7 @@ def replay(
     )
     is_open = _open(audit) & _q(key).isNotNull()
     untouched = hist.where(~is_open)
-    reopened = (
+    joined_open = (
         hist.where(is_open)
         .join(closures, on=key, how="left")
         .withColumns(
@@ -313,8 +317,8 @@ def replay(
                 audit.deactivated_date: F.coalesce(F.col("_close_ts"), _q(audit.deactivated_date)),
             }
         )
-        .select(out_columns)
     )
+    reopened = joined_open.select(out_columns)
 
     null_key_rows = batches.where(_q(key).isNull()).select(
         [
@@ -330,6 +334,14 @@ def replay(
         ]
     ).select(out_columns)
 
+    if parts:
+        return {
+            "untouched": untouched,
+            "reopened": reopened,
+            "closed": joined_open.where(F.col("_close_ts").isNotNull()).select(out_columns),
+            "inserted": new_versions,
+            "null_keys": null_key_rows,
+        }
     return untouched.unionByName(reopened).unionByName(new_versions).unionByName(null_key_rows)
 
 

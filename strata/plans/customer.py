@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -214,7 +215,27 @@ def _publishable(history: DataFrame, columns: list[dict]) -> DataFrame:
     return history.select([(_q(c) if c in history.columns else F.lit(None).cast(types[c]).alias(c)) for c in order])
 
 
-def run_raw_to_staging(
+TEXT_AUDIT = ["IS_CURRENT", "ETL_DATETIME", "CREATED_BY", "DEACTIVATED_DATE"]
+
+
+@dataclass
+class Run:
+    """State of one run of a spec between its steps."""
+
+    spec: dict
+    key: str
+    run_ts: str
+    base: DataFrame
+    base_ledger: DataFrame
+    pending: DataFrame
+    applied: DataFrame
+    transformed: DataFrame
+    staged_root: str
+    text_columns: list[str]
+    columns: list[dict] | None = None
+
+
+def open_run(
     spark: SparkSession,
     spec: dict,
     *,
@@ -225,19 +246,13 @@ def run_raw_to_staging(
     run_ts: str,
     store: str,
     staging: str,
-    run_id: int | None = None,
-    stop_after: str | None = None,
-) -> DataFrame:
-    """Run one spec once and return the published history.
+) -> Run | None:
+    """Validate the spec and select this run's files; None when nothing is pending.
 
     ``history`` and ``processed_files`` seed the store when it has no committed
-    snapshot yet; afterwards the store's newest snapshot is the state.  The
-    run is all or nothing: history and ledger appear together in one snapshot.
-    ``stop_after`` ("stage", "load") ends the run early at that step, leaving
-    the store as it was, as an interrupted run would.
+    snapshot yet; afterwards the store's newest snapshot is the state.
     """
     validate_spec(spec, feed_columns=records.columns)
-    key = spec["key_column"].lower()
     base = snapshots.read_part(spark, store, "history")
     base_ledger = snapshots.read_part(spark, store, "ledger")
     if base is None:
@@ -246,50 +261,124 @@ def run_raw_to_staging(
     pending = pending.cache()
     if pending.isEmpty():
         pending.unpersist()
-        return base
+        return None
     applied = applied.cache()
+    t = transformed(records.join(applied.select(BATCH_ID), BATCH_ID, "left_semi"), spec)
+    text_columns = [f.name for f in t.schema.fields if f.name not in (BATCH_ID, FILE_NAME)] + TEXT_AUDIT
+    return Run(
+        spec=spec,
+        key=spec["key_column"].lower(),
+        run_ts=run_ts,
+        base=base,
+        base_ledger=base_ledger,
+        pending=pending,
+        applied=applied,
+        transformed=t,
+        staged_root=f"{staging}/{spec['target']}",
+        text_columns=text_columns,
+    )
 
-    batch_records = records.join(applied.select(BATCH_ID), BATCH_ID, "left_semi")
-    t = transformed(batch_records, spec)
 
+def report_quality(run: Run, staging: str) -> DataFrame:
+    """Run the spec's checks per batch, log failures and keep the report."""
     report = quality_report(
-        t, spec.get("data_quality") or [], applied.select(BATCH_ID, F.col("version").alias("created_by"))
+        run.transformed,
+        run.spec.get("data_quality") or [],
+        run.applied.select(BATCH_ID, F.col("version").alias("created_by")),
     )
-    failed = report.where(~F.col("passed")).collect()
-    for r in failed:
+    path = f"{staging}/_quality/{run.spec['job_name']}"
+    report.write.mode("overwrite").parquet(path)
+    written = report.sparkSession.read.parquet(path)
+    for r in written.where(~F.col("passed")).collect():
         log.warning("quality check %s failed for %s: %s violations", r["check_name"], r["created_by"], r["violations"])
-    report.write.mode("overwrite").parquet(f"{staging}/_quality/{spec['job_name']}")
+    return written
+
+
+def stage(run: Run) -> DataFrame:
+    """Write every applied batch as staged text; returns the staged rows."""
+    rows = stage_rows(run.transformed, run.applied, run.run_ts)
+    staged_csv.write_batches(rows, run.staged_root)
+    return rows
+
+
+def reconcile(run: Run) -> list[dict]:
+    run.columns = reconciled_columns(run.base, run.transformed, run.applied)
+    return run.columns
 
-    root = f"{staging}/{spec['target']}"
-    staged_csv.write_batches(stage_rows(t, applied, run_ts), root)
-    if stop_after == "stage":
-        return base
-
-    columns = reconciled_columns(base, t, applied)
-    text_columns = [f.name for f in t.schema.fields if f.name not in (BATCH_ID, FILE_NAME)] + [
-        "IS_CURRENT",
-        "ETL_DATETIME",
-        "CREATED_BY",
-        "DEACTIVATED_DATE",
-    ]
-    staged = staged_csv.read_batches(spark, root, text_columns)
-    staged = staged.join(applied.select(F.col("version").alias("batch")), "batch", "left_semi")
-    prepared = load_staged(staged, columns, key)
-    ok = ok_rows(prepared, key, batch="_batch").withColumn("_batch_ts", F.lit(run_ts).cast("timestamp"))
-    merged = scd2.replay(_publishable(base, columns), ok.drop("_batch"), key, batch_ts="_batch_ts")
-    if stop_after == "load":
-        return base
 
+def read_staged(spark: SparkSession, run: Run) -> DataFrame:
+    """This run's staged batches, read back as text by header name."""
+    staged = staged_csv.read_batches(spark, run.staged_root, run.text_columns)
+    return staged.join(run.applied.select(F.col("version").alias("batch")), "batch", "left_semi")
+
+
+def load(spark: SparkSession, run: Run, parts: bool = False):
+    """Cast the staged batches, set aside what cannot load and replay them."""
+    columns = run.columns or reconcile(run)
+    prepared = load_staged(read_staged(spark, run), columns, run.key)
+    ok = ok_rows(prepared, run.key, batch="_batch").withColumn("_batch_ts", F.lit(run.run_ts).cast("timestamp"))
+    return scd2.replay(_publishable(run.base, columns), ok.drop("_batch"), run.key, batch_ts="_batch_ts", parts=parts)
+
+
+def publish(spark: SparkSession, run: Run, merged: DataFrame, store: str, run_id: int | None = None) -> DataFrame:
+    """Write history and ledger as one snapshot; returns the published history."""
     if run_id is None:
-        run_id = (base_ledger.agg(F.max("run_id")).first()[0] or 0) + 1
-    entries = ledger_src.ledger_entries(pending, run_id, spec["job_name"], run_ts)
-    new_ledger = base_ledger.select(entries.columns).unionByName(entries)
+        run_id = (run.base_ledger.agg(F.max("run_id")).first()[0] or 0) + 1
+    entries = ledger_src.ledger_entries(run.pending, run_id, run.spec["job_name"], run.run_ts)
+    new_ledger = run.base_ledger.select(entries.columns).unionByName(entries)
     snapshots.publish(
         spark,
         store,
-        {"ledger": new_ledger, "history": _publishable(merged, columns)},
-        meta={"run_id": run_id, "job_name": spec["job_name"], "run_ts": run_ts},
+        {"ledger": new_ledger, "history": _publishable(merged, run.columns)},
+        meta={"run_id": run_id, "job_name": run.spec["job_name"], "run_ts": run.run_ts},
     )
-    pending.unpersist()
-    applied.unpersist()
+    run.pending.unpersist()
+    run.applied.unpersist()
     return snapshots.read_part(spark, store, "history")
+
+
+def run_raw_to_staging(
+    spark: SparkSession,
+    spec: dict,
+    *,
+    delivery_files: DataFrame,
+    processed_files: DataFrame,
+    records: DataFrame,
+    history: DataFrame,
+    run_ts: str,
+    store: str,
+    staging: str,
+    run_id: int | None = None,
+    stop_after: str | None = None,
+) -> DataFrame:
+    """Run one spec once and return the published history.
+
+    The run is all or nothing: history and ledger appear together in one
+    snapshot, and a run stopped before that leaves the store as it was.
+    ``stop_after`` ("stage", "load") ends the run early at that step, as an
+    interrupted run would.
+    """
+    run = open_run(
+        spark,
+        spec,
+        delivery_files=delivery_files,
+        processed_files=processed_files,
+        records=records,
+        history=history,
+        run_ts=run_ts,
+        store=store,
+        staging=staging,
+    )
+    if run is None:
+        current = snapshots.read_part(spark, store, "history")
+        return history if current is None else current
+    report_quality(run, staging)
+    stage(run)
+    if stop_after == "stage":
+        return run.base
+    reconcile(run)
+    merged = load(spark, run)
+    if stop_after == "load":
+        merged.write.mode("overwrite").parquet(f"{staging}/_unpublished")
+        return run.base
+    return publish(spark, run, merged, store, run_id)
