@@ -527,9 +527,11 @@ def landing_table_load(
     staged_csv.write_batches(rows, root)
     text_columns = [c for c in rows.columns if c != "batch"]
     text = staged_csv.read_batches(spark, root, text_columns)
-    columns = customer.reconciled_columns(wh.customer_history, t, files)
-    typed = customer.load_staged(text, columns, KEY)
-    # load_staged keeps distinct rows; a staged row maps to one typed row.
+    # Every staged column lands, typed as the target has it or as its source is.
+    target = {f.name: f.dataType.simpleString() for f in wh.customer_history.schema.fields}
+    columns = [{"column_name": n, "data_type": d} for n, d in target.items()]
+    columns += [{"column_name": n, "data_type": d} for n, d in customer.source_types(t).items() if n not in target]
+    typed = customer.load_staged(text, columns, KEY, distinct=False)
     out = typed.select(
         [F.col(c["column_name"]) for c in columns if c["column_name"] in typed.columns]
         + [F.col("created_by")]
@@ -859,3 +861,30 @@ def customer_job_restart(spark: SparkSession, folder: str, run_ts: str = DEFAULT
     customer.run_raw_to_staging(spark, spec, stop_after="load", **args)
     customer.run_raw_to_staging(spark, spec, **args)
     return customer.run_raw_to_staging(spark, spec, **args).select(MERGED)
+
+
+# ----------------------------------------------------------------- files
+
+
+def events_jsonlines_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the events table as JSON Lines and read it back with its declared schema."""
+    from pyspark.sql import types as T
+
+    from strata.sources.jsonlines import read_jsonlines, write_jsonlines
+
+    ensure_utc(spark)
+    events = spark.read.parquet(f"{folder.rstrip('/')}/events.parquet")
+    schema = T.StructType(
+        [
+            T.StructField("event_id", T.LongType()),
+            T.StructField("ts", T.TimestampNTZType()),
+            T.StructField("user_id", T.LongType()),
+            T.StructField("event_type", T.StringType()),
+            T.StructField("value", T.DoubleType()),
+            T.StructField("props", T.StringType()),
+        ]
+    )
+    path = f"{new_work_dir(spark, 'events_jsonl')}/events"
+    fmt = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+    write_jsonlines(events.select([f.name for f in schema.fields]), path, options=fmt)
+    return read_jsonlines(spark, path, schema, **fmt)

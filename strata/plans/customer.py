@@ -171,7 +171,7 @@ def reconciled_columns(history: DataFrame, t: DataFrame, versions: DataFrame) ->
     return evolve(target, first_seen)
 
 
-def load_staged(staged_text: DataFrame, columns: list[dict], key: str) -> DataFrame:
+def load_staged(staged_text: DataFrame, columns: list[dict], key: str, distinct: bool = True) -> DataFrame:
     """Cast staged text to the target types ('' is null) and mark rows that
     cannot load.  Returns prepared rows (``file_id`` kept when present)."""
     types = {c["column_name"]: c["data_type"] for c in columns}
@@ -206,7 +206,7 @@ def load_staged(staged_text: DataFrame, columns: list[dict], key: str) -> DataFr
             bad.alias("_too_long"),
         ]
     )
-    return df.dropDuplicates()
+    return df.dropDuplicates() if distinct else df
 
 
 def _publishable(history: DataFrame, columns: list[dict]) -> DataFrame:
