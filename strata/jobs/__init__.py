@@ -9,6 +9,7 @@ and file ids chosen from the data.
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +38,16 @@ PREPARED = HISTORY_VALUE_COLUMNS + ["created_by", "c_prefs"]
 MERGED = HISTORY_COLUMNS + ["c_prefs"]
 
 
+def reference_sql(name: str) -> str:
+    """DuckDB SQL stating the expected result of job ``name``, over the
+    warehouse tables registered as views under their own names."""
+    return (Path(__file__).with_name(f"{name}.sql")).read_text()
+
+
+def reference_sql_names() -> list[str]:
+    return sorted(p.stem for p in Path(__file__).parent.glob("*.sql"))
+
+
 def _wh(spark: SparkSession, folder: str) -> Warehouse:
     ensure_utc(spark)
     return Warehouse(spark, folder)
