@@ -338,13 +338,13 @@ def _batch(wh: Warehouse, file_id: int) -> DataFrame:
     return wh.customer_records.where(F.col("file_id") == F.lit(file_id))
 
 
-def _prepared(wh: Warehouse, file_id: int | None = None) -> DataFrame:
+def _prepared(wh: Warehouse, file_id: int | None = None, distinct: bool = True) -> DataFrame:
     records = wh.customer_records if file_id is None else _batch(wh, file_id)
-    return customer.prepare(records, _spec(wh))
+    return customer.prepare(records, _spec(wh), distinct=distinct)
 
 
 def _ok(wh: Warehouse, file_id: int) -> DataFrame:
-    return customer.ok_rows(_prepared(wh, file_id), KEY).select(PREPARED)
+    return customer.ok_rows(_prepared(wh, file_id, distinct=False), KEY).select(PREPARED)
 
 
 def prepare_batch_for_merge(spark: SparkSession, folder: str, file_id: int | None = None) -> DataFrame:
@@ -395,7 +395,7 @@ def _rebuild(spark: SparkSession, folder: str, null_safe: bool) -> DataFrame:
     files = ledger_src.latest_per_version(_customer_files(wh))
     spec = _spec(wh)
     records = wh.customer_records.join(files.select("file_id"), "file_id", "left_semi")
-    prepared = customer.prepare(records, spec)
+    prepared = customer.prepare(records, spec, distinct=False)
     ok = customer.ok_rows(prepared, KEY).join(
         files.select("file_id", F.date_trunc("second", "arrived_at").alias("_batch_ts")), "file_id"
     )
@@ -606,7 +606,7 @@ def late_changes_dropped(spark: SparkSession, folder: str) -> DataFrame:
     wh = _wh(spark, folder)
     pending = ledger_src.with_version(ledger_src.pending_files(wh.delivery_files, wh.processed_files, feed="customer"))
     records = wh.customer_records.join(pending.select("file_id"), "file_id", "left_semi")
-    ok = customer.ok_rows(customer.prepare(records, _spec(wh)), KEY)
+    ok = customer.ok_rows(customer.prepare(records, _spec(wh), distinct=False), KEY)
     compare = [c for c in HISTORY_VALUE_COLUMNS if c != KEY]
     state = scd2.open_row_state(wh.customer_history, KEY, compare).where(F.col("o").isNotNull())
     j = ok.join(state, KEY)

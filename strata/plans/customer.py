@@ -45,9 +45,17 @@ def _q(c: str) -> Column:
     return F.col(f"`{c}`")
 
 
-def transformed(records: DataFrame, spec: dict) -> DataFrame:
-    """Records after the spec's transformations, per batch (``file_id``)."""
-    return apply_transformations(records, spec.get("transformation") or [], batch_columns=(BATCH_ID, FILE_NAME))
+def transformed(records: DataFrame, spec: dict, dedupe: bool = True) -> DataFrame:
+    """Records after the spec's transformations, per batch (``file_id``).
+
+    ``dedupe=False`` leaves out the spec's de-duplication steps, for callers
+    whose next step is invariant to repeated rows (the merge input below).
+    The transforms are row-wise otherwise, so the distinct rows are the same.
+    """
+    steps = spec.get("transformation") or []
+    if not dedupe:
+        steps = [t for t in steps if t.get("type") != "remove_duplicates"]
+    return apply_transformations(records, steps, batch_columns=(BATCH_ID, FILE_NAME))
 
 
 def too_long(df: DataFrame, columns: Sequence[str], limit: int = MAX_TEXT) -> Column:
@@ -67,7 +75,7 @@ def first_too_long(df: DataFrame, columns: Sequence[str], limit: int = MAX_TEXT)
     return expr
 
 
-def prepare(records: DataFrame, spec: dict, batch_cols: Sequence[str] = (BATCH_ID,)) -> DataFrame:
+def prepare(records: DataFrame, spec: dict, batch_cols: Sequence[str] = (BATCH_ID,), distinct: bool = True) -> DataFrame:
     """Warehouse-typed, de-duplicated batch rows ready for the merge.
 
     Per row: the spec's transformations, lower-case names, balances rounded
@@ -75,11 +83,12 @@ def prepare(records: DataFrame, spec: dict, batch_cols: Sequence[str] = (BATCH_I
     ``''`` as null and ``created_by`` the file's version; then whole-row
     distinct per batch.  Adds ``_too_long``; see :func:`with_status`.
     """
-    t = transformed(records, spec)
+    t = transformed(records, spec, dedupe=distinct)
     values = [f for f in t.schema.fields if f.name not in (BATCH_ID, FILE_NAME)]
     sel = [_q(c) for c in batch_cols] + [to_warehouse(_q(f.name), f.dataType).alias(f.name.lower()) for f in values]
     sel.append(file_version(FILE_NAME).alias("created_by"))
-    prepared = t.select(sel).dropDuplicates()
+    prepared = t.select(sel)
+    prepared = prepared.dropDuplicates() if distinct else prepared
     value_names = [f.name.lower() for f in values]
     return prepared.withColumn("_too_long", too_long(prepared, value_names))
 
@@ -98,22 +107,23 @@ def with_status(prepared: DataFrame, key: str, batch: str = BATCH_ID) -> DataFra
 
 
 def ok_rows(prepared: DataFrame, key: str, batch: str = BATCH_ID) -> DataFrame:
-    """Rows with status 'ok', without joining back: per (batch, key) one
-    partial aggregate keeps the count and one sample row, and keys with exactly
-    one loadable row pass.  Null-key rows bypass the grouping."""
+    """Rows with status 'ok', in one partial aggregate and without joining back.
+
+    A (batch, key) group has exactly one distinct row when its smallest and
+    greatest rows are equal, so ``min`` and ``max`` of the row decide it; no
+    prior ``distinct`` is needed and a hot key is combined map-side.  Null-key
+    rows bypass the grouping and are only de-duplicated.
+    """
     cols = [c for c in prepared.columns if c != "_too_long"]
+    row = F.struct([_q(c) for c in cols])
     keyed = (
         prepared.where(_q(key).isNotNull())
         .groupBy(batch, key)
-        .agg(
-            F.count(F.lit(1)).alias("_rows"),
-            F.max("_too_long").alias("_tl"),
-            F.any_value(F.struct([_q(c) for c in cols])).alias("_r"),
-        )
-        .where((F.col("_rows") == 1) & ~F.col("_tl"))
-        .select("_r.*")
+        .agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"), F.max("_too_long").alias("_tl"))
+        .where(F.col("_lo").eqNullSafe(F.col("_hi")) & ~F.col("_tl"))
+        .select("_lo.*")
     )
-    nulls = prepared.where(_q(key).isNull() & ~F.col("_too_long")).select(cols)
+    nulls = prepared.where(_q(key).isNull() & ~F.col("_too_long")).select(cols).dropDuplicates()
     return keyed.unionByName(nulls)
 
 
@@ -315,7 +325,7 @@ def read_staged(spark: SparkSession, run: Run) -> DataFrame:
 def load(spark: SparkSession, run: Run, parts: bool = False):
     """Cast the staged batches, set aside what cannot load and replay them."""
     columns = run.columns or reconcile(run)
-    prepared = load_staged(read_staged(spark, run), columns, run.key)
+    prepared = load_staged(read_staged(spark, run), columns, run.key, distinct=False)
     ok = ok_rows(prepared, run.key, batch="_batch").withColumn("_batch_ts", F.lit(run.run_ts).cast("timestamp"))
     return scd2.replay(_publishable(run.base, columns), ok.drop("_batch"), run.key, batch_ts="_batch_ts", parts=parts)
 
