@@ -755,7 +755,27 @@ def customer_web_raw_to_staging(spark: SparkSession, folder: str, run_ts: str =
     report.write.parquet(f"{work}/quality")
     reconcile_table(spark, "staging", spec["target"], columns, location=f"{work}/catalog")
     snapshots.publish(spark, f"{work}/store", {"history": merged}, meta={"job_name": spec["job_name"], "run_ts": run_ts})
-    return snapshots.read_part(spark, f"{work}/store", "history")
+    out = snapshots.read_part(spark, f"{work}/store", "history")
+    # Value columns in source order, then the audit columns.
+    values = [c for c in WEB_HISTORY if c in out.columns] + [c for c in out.columns if c not in WEB_HISTORY]
+    return out.select(values)
+
+
+WEB_HISTORY = [
+    "c_customer_id",
+    "c_birth_year",
+    "c_acctbal",
+    "c_preferred_cust_flag",
+    "c_signup_ts",
+    "c_prefs",
+    "c_tags",
+    "c_note",
+    "c_email_domain",
+    "is_current",
+    "etl_datetime",
+    "created_by",
+    "deactivated_date",
+]
 
 
 WEB_JOB = "customer_web_staging"
