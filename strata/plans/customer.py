@@ -242,6 +242,7 @@ class Run:
     transformed: DataFrame
     staged_root: str
     text_columns: list[str]
+    seeded: bool = False
     columns: list[dict] | None = None
 
 
@@ -263,9 +264,10 @@ def open_run(
     snapshot yet; afterwards the store's newest snapshot is the state.
     """
     validate_spec(spec, feed_columns=records.columns)
-    base = snapshots.read_part(spark, store, "history")
+    base = snapshots.read_history(spark, store)
     base_ledger = snapshots.read_part(spark, store, "ledger")
-    if base is None:
+    seeded = base is not None
+    if not seeded:
         base, base_ledger = history, processed_files
     pending, applied = batch_files(delivery_files, processed_files=base_ledger, source=spec["source"])
     pending = pending.cache()
@@ -286,6 +288,7 @@ def open_run(
         transformed=t,
         staged_root=f"{staging}/{spec['target']}",
         text_columns=text_columns,
+        seeded=seeded,
     )
 
 
@@ -330,21 +333,43 @@ def load(spark: SparkSession, run: Run, parts: bool = False):
     return scd2.replay(_publishable(run.base, columns), ok.drop("_batch"), run.key, batch_ts="_batch_ts", parts=parts)
 
 
-def publish(spark: SparkSession, run: Run, merged: DataFrame, store: str, run_id: int | None = None) -> DataFrame:
-    """Write history and ledger as one snapshot; returns the published history."""
+def is_live(df: DataFrame, key: str) -> Column:
+    """Rows a later merge may still change: open versions of non-null keys."""
+    return F.coalesce((F.col("is_current") == "Y") & _q(key).isNotNull(), F.lit(False))
+
+
+def publish(spark: SparkSession, run: Run, parts: dict, store: str, run_id: int | None = None) -> DataFrame:
+    """Write the run's history changes and ledger as one snapshot; returns the
+    published history.
+
+    Rows that became immutable in this run (versions it closed, null-key rows)
+    are appended once; open rows are rewritten.  On the first run into an empty
+    store the seed history's immutable rows are written as well.
+    """
     if run_id is None:
         run_id = (run.base_ledger.agg(F.max("run_id")).first()[0] or 0) + 1
     entries = ledger_src.ledger_entries(run.pending, run_id, run.spec["job_name"], run.run_ts)
     new_ledger = run.base_ledger.select(entries.columns).unionByName(entries)
-    snapshots.publish(
+    order = [c["column_name"] for c in run.columns]
+    key = run.key
+    every = parts["untouched"].unionByName(parts["reopened"]).unionByName(parts["inserted"]).unionByName(parts["null_keys"])
+    live = every.where(is_live(every, key))
+    changed = parts["closed"].unionByName(parts["inserted"]).unionByName(parts["null_keys"])
+    static = changed.where(~is_live(changed, key))
+    if not run.seeded:
+        static = static.unionByName(parts["untouched"].where(~is_live(parts["untouched"], key)))
+    snapshots.publish_history(
         spark,
         store,
-        {"ledger": new_ledger, "history": _publishable(merged, run.columns)},
+        _publishable(static, run.columns),
+        _publishable(live, run.columns),
+        order,
+        extra={"ledger": new_ledger},
         meta={"run_id": run_id, "job_name": run.spec["job_name"], "run_ts": run.run_ts},
     )
     run.pending.unpersist()
     run.applied.unpersist()
-    return snapshots.read_part(spark, store, "history")
+    return snapshots.read_history(spark, store)
 
 
 def run_raw_to_staging(
@@ -380,15 +405,16 @@ def run_raw_to_staging(
         staging=staging,
     )
     if run is None:
-        current = snapshots.read_part(spark, store, "history")
+        current = snapshots.read_history(spark, store)
         return history if current is None else current
     report_quality(run, staging)
     stage(run)
     if stop_after == "stage":
         return run.base
     reconcile(run)
-    merged = load(spark, run)
+    parts = load(spark, run, parts=True)
     if stop_after == "load":
-        merged.write.mode("overwrite").parquet(f"{staging}/_unpublished")
+        # Written like a publish that dies before its commit marker.
+        parts["inserted"].write.mode("overwrite").parquet(f"{staging}/_unpublished")
         return run.base
-    return publish(spark, run, merged, store, run_id)
+    return publish(spark, run, parts, store, run_id)

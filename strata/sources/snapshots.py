@@ -97,3 +97,58 @@ def publish(spark: SparkSession, table_root: str, parts: dict[str, DataFrame], m
         df.write.mode("errorifexists").parquet(f"{base}/{name}")
     write_text(spark, f"{base}/{MARKER}", json.dumps(meta or {}, default=str))
     return version
+
+
+def publish_history(
+    spark: SparkSession,
+    table_root: str,
+    static: DataFrame,
+    live: DataFrame,
+    columns: list[str],
+    extra: dict[str, DataFrame] | None = None,
+    meta: dict | None = None,
+) -> int:
+    """Publish a history as an incremental snapshot.
+
+    ``static`` holds the rows that became immutable in this run (closed
+    versions, null-key rows); they are written once and shared by every later
+    snapshot.  ``live`` holds the rows that may still change (open versions)
+    and is replaced by each run.  A run therefore writes its changes and the
+    open rows, never the whole closed history again.
+    """
+    parts = dict(extra or {})
+    parts["static"] = static.select(columns)
+    parts["live"] = live.select(columns)
+    return publish(spark, table_root, parts, meta={**(meta or {}), "columns": columns})
+
+
+def read_history(spark: SparkSession, table_root: str, version: int | None = None) -> DataFrame | None:
+    """The history of the newest (or given) committed snapshot.
+
+    A snapshot written whole (part ``history``) is read as is; an incremental
+    one is the ``static`` parts of every committed snapshot up to it plus its
+    own ``live`` part.  Columns added later read null in older parts.
+    """
+    versions = committed_versions(spark, table_root)
+    if version is not None:
+        versions = [v for v in versions if v <= version]
+    if not versions:
+        return None
+    v = versions[-1]
+    base = snapshot_dir(table_root, v)
+    if exists(spark, f"{base}/history"):
+        return spark.read.parquet(f"{base}/history")
+    columns = json.loads(read_text(spark, f"{base}/{MARKER}"))["columns"]
+    paths = []
+    for x in versions:
+        d = snapshot_dir(table_root, x)
+        if exists(spark, f"{d}/static"):
+            paths.append(f"{d}/static")
+        elif exists(spark, f"{d}/history"):
+            # An earlier whole snapshot holds everything before it.
+            paths = [f"{d}/history"]
+    paths.append(f"{base}/live")
+    df = spark.read.option("mergeSchema", "true").parquet(*paths)
+    from pyspark.sql import functions as F
+
+    return df.select([F.col(f"`{c}`") if c in df.columns else F.lit(None).alias(c) for c in columns])
