@@ -499,8 +499,8 @@ def customer_history_load(spark: SparkSession, folder: str, run_ts: str = DEFAUL
         return wh.customer_history.withColumn("c_prefs", F.lit(None).cast("string")).select(MERGED)
     customer.stage(run)
     customer.reconcile(run)
-    parts = customer.load(spark, run, parts=True)
-    return customer.publish(spark, run, parts, f"{work}/store").select(MERGED)
+    tagged = customer.load(spark, run, tag="_origin")
+    return customer.publish(spark, run, tagged, f"{work}/store").select(MERGED)
 
 
 def staged_csv_read(spark: SparkSession, folder: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:

@@ -26,8 +26,11 @@ def row_groups(df: DataFrame, batch: str = "file_id") -> DataFrame:
     return df.groupBy([_q(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("_n"))
 
 
-def batch_check_counts(df: DataFrame, checks: Sequence[dict], batch: str = "file_id") -> DataFrame:
-    """Per batch: ``rows``, ``distinct_rows`` and one null count per null check."""
+def batch_check_counts(
+    df: DataFrame, checks: Sequence[dict], batch: str = "file_id", extra: Sequence[Column] = ()
+) -> DataFrame:
+    """Per batch: ``rows``, ``distinct_rows``, one null count per null check and
+    any ``extra`` aggregates over the distinct rows (one pass for all)."""
     for chk in checks:
         if chk.get("type") not in CHECK_TYPES:
             raise ValueError(f"unknown check {chk.get('type')!r}")
@@ -39,7 +42,7 @@ def batch_check_counts(df: DataFrame, checks: Sequence[dict], batch: str = "file
             if col not in df.columns:
                 raise ValueError(f"check column {col!r} is missing")
             aggs.append(F.sum(F.when(_q(col).isNull(), F.col("_n")).otherwise(0)).alias(f"_null_{i}"))
-    return groups.groupBy(batch).agg(*aggs)
+    return groups.groupBy(batch).agg(*aggs, *extra)
 
 
 def quality_report(
@@ -55,7 +58,13 @@ def quality_report(
     without rows still report zero violations.  Columns: batch id, version,
     check_name, column_name, violations, passed.
     """
-    counts = batch_check_counts(df, checks, batch)
+    return report_from_counts(df.sparkSession, batch_check_counts(df, checks, batch), checks, batches, batch, version)
+
+
+def report_from_counts(
+    spark, counts: DataFrame, checks: Sequence[dict], batches: DataFrame, batch: str = "file_id", version: str = "created_by"
+) -> DataFrame:
+    """The quality report from :func:`batch_check_counts` output."""
     entries = []
     for i, chk in enumerate(checks):
         if chk["type"] == "check_column_null":
@@ -83,7 +92,7 @@ def quality_report(
                 T.StructField("passed", T.BooleanType()),
             ]
         )
-        return df.sparkSession.createDataFrame([], schema)
+        return spark.createDataFrame([], schema)
     joined = batches.select(batch, version).join(counts, batch, "left")
     out = joined.select(batch, version, F.explode(F.array(*entries)).alias("e"))
     return out.select(

@@ -191,6 +191,7 @@ def replay(
     null_safe: bool = False,
     present: str | None = None,
     parts: bool = False,
+    tag: str | None = None,
 ) -> DataFrame | dict[str, DataFrame]:
     """Apply every batch in ``batches`` to ``history``, one after another.
 
@@ -206,7 +207,9 @@ def replay(
     one with :func:`merge_batch`.  With ``parts=True`` the pieces come back
     separately: ``untouched`` and ``reopened`` history rows (``closed``: those
     this replay closed, with their new values), ``inserted`` versions and
-    ``null_keys`` rows.
+    ``null_keys`` rows.  With ``tag`` set, the single result carries a column
+    of that name telling each row's origin: 'untouched', 'kept_open',
+    'closed', 'inserted' or 'null_key'.
     """
     order = list(order or [audit.created_by])
     audit_set = set(audit.names)
@@ -334,6 +337,14 @@ def replay(
         ]
     ).select(out_columns)
 
+    if tag:
+        origin = F.when(F.col("_close_ts").isNotNull(), F.lit("closed")).otherwise(F.lit("kept_open"))
+        return (
+            untouched.withColumn(tag, F.lit("untouched"))
+            .unionByName(joined_open.withColumn(tag, origin).select(out_columns + [tag]))
+            .unionByName(new_versions.withColumn(tag, F.lit("inserted")))
+            .unionByName(null_key_rows.withColumn(tag, F.lit("null_key")))
+        )
     if parts:
         return {
             "untouched": untouched,

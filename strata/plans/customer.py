@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 
 from strata.functions import file_version
 from strata.operators import scd2
-from strata.operators.quality import quality_report
+from strata.operators.quality import batch_check_counts, report_from_counts
 from strata.operators.schema import as_text, cast_text, evolve, to_warehouse, type_conflicts, warehouse_type
 from strata.operators.transforms import apply_transformations
 from strata.plans.spec import validate_spec
@@ -159,7 +159,7 @@ def source_types(t: DataFrame) -> dict[str, str]:
     }
 
 
-def reconciled_columns(history: DataFrame, t: DataFrame, versions: DataFrame) -> list[dict]:
+def reconciled_columns(history: DataFrame, t: DataFrame, versions: DataFrame, profile: DataFrame | None = None) -> list[dict]:
     """Target columns after adding what the batches bring.
 
     A batch column counts once some row of the batches holds a value in it; new
@@ -170,7 +170,14 @@ def reconciled_columns(history: DataFrame, t: DataFrame, versions: DataFrame) ->
     values = [f.name for f in t.schema.fields if f.name not in (BATCH_ID, FILE_NAME)]
     new = [c for c in values if c.lower() not in {n for n, _ in target}]
     first_seen = []
-    if new:
+    if new and profile is not None:
+        # Presence per batch was computed with the quality counts.
+        j = profile.join(versions.select(BATCH_ID, "version"), BATCH_ID)
+        idx = {c: values.index(c) for c in new}
+        agg = j.agg(*[F.min(F.when(F.col(f"_has_{idx[c]}"), F.col("version"))).alias(c) for c in new]).first()
+        seen = [(agg[c], i, c) for i, c in enumerate(new) if agg[c] is not None]
+        first_seen = [(c.lower(), types[c.lower()]) for _, _, c in sorted(seen)]
+    elif new:
         j = t.join(versions.select(BATCH_ID, "version"), BATCH_ID)
         agg = j.agg(*[F.min(F.when(_q(c).isNotNull(), F.col("version"))).alias(c) for c in new]).first()
         seen = [(agg[c], i, c) for i, c in enumerate(new) if agg[c] is not None]
@@ -244,6 +251,7 @@ class Run:
     text_columns: list[str]
     seeded: bool = False
     columns: list[dict] | None = None
+    profile: DataFrame | None = None
 
 
 def open_run(
@@ -292,16 +300,29 @@ def open_run(
     )
 
 
+def profile_batches(run: Run) -> DataFrame:
+    """One pass over the transformed batches: the quality counts and, per
+    column, whether the batch holds a value there (for schema evolution).
+    One row per batch, kept in memory for both uses."""
+    if run.profile is None:
+        values = [f.name for f in run.transformed.schema.fields if f.name not in (BATCH_ID, FILE_NAME)]
+        present = [F.max(_q(c).isNotNull()).alias(f"_has_{i}") for i, c in enumerate(values)]
+        run.profile = batch_check_counts(run.transformed, run.spec.get("data_quality") or [], BATCH_ID, extra=present).cache()
+    return run.profile
+
+
 def report_quality(run: Run, staging: str) -> DataFrame:
     """Run the spec's checks per batch, log failures and keep the report."""
-    report = quality_report(
-        run.transformed,
+    spark = run.transformed.sparkSession
+    report = report_from_counts(
+        spark,
+        profile_batches(run),
         run.spec.get("data_quality") or [],
         run.applied.select(BATCH_ID, F.col("version").alias("created_by")),
     )
     path = f"{staging}/_quality/{run.spec['job_name']}"
     report.write.mode("overwrite").parquet(path)
-    written = report.sparkSession.read.parquet(path)
+    written = spark.read.parquet(path)
     for r in written.where(~F.col("passed")).collect():
         log.warning("quality check %s failed for %s: %s violations", r["check_name"], r["created_by"], r["violations"])
     return written
@@ -315,7 +336,7 @@ def stage(run: Run) -> DataFrame:
 
 
 def reconcile(run: Run) -> list[dict]:
-    run.columns = reconciled_columns(run.base, run.transformed, run.applied)
+    run.columns = reconciled_columns(run.base, run.transformed, run.applied, profile=profile_batches(run))
     return run.columns
 
 
@@ -325,12 +346,14 @@ def read_staged(spark: SparkSession, run: Run) -> DataFrame:
     return staged.join(run.applied.select(F.col("version").alias("batch")), "batch", "left_semi")
 
 
-def load(spark: SparkSession, run: Run, parts: bool = False):
+def load(spark: SparkSession, run: Run, parts: bool = False, tag: str | None = None):
     """Cast the staged batches, set aside what cannot load and replay them."""
     columns = run.columns or reconcile(run)
     prepared = load_staged(read_staged(spark, run), columns, run.key, distinct=False)
     ok = ok_rows(prepared, run.key, batch="_batch").withColumn("_batch_ts", F.lit(run.run_ts).cast("timestamp"))
-    return scd2.replay(_publishable(run.base, columns), ok.drop("_batch"), run.key, batch_ts="_batch_ts", parts=parts)
+    return scd2.replay(
+        _publishable(run.base, columns), ok.drop("_batch"), run.key, batch_ts="_batch_ts", parts=parts, tag=tag
+    )
 
 
 def is_live(df: DataFrame, key: str) -> Column:
@@ -338,37 +361,35 @@ def is_live(df: DataFrame, key: str) -> Column:
     return F.coalesce((F.col("is_current") == "Y") & _q(key).isNotNull(), F.lit(False))
 
 
-def publish(spark: SparkSession, run: Run, parts: dict, store: str, run_id: int | None = None) -> DataFrame:
+def publish(spark: SparkSession, run: Run, tagged: DataFrame, store: str, run_id: int | None = None) -> DataFrame:
     """Write the run's history changes and ledger as one snapshot; returns the
     published history.
 
-    Rows that became immutable in this run (versions it closed, null-key rows)
-    are appended once; open rows are rewritten.  On the first run into an empty
-    store the seed history's immutable rows are written as well.
+    ``tagged`` is the replay result with its ``_origin`` column.  Rows that
+    became immutable in this run (versions it closed or inserted closed,
+    null-key rows) are appended once; open rows are rewritten.  On the first
+    run into an empty store the seed history's immutable rows go out too.
     """
     if run_id is None:
         run_id = (run.base_ledger.agg(F.max("run_id")).first()[0] or 0) + 1
     entries = ledger_src.ledger_entries(run.pending, run_id, run.spec["job_name"], run.run_ts)
     new_ledger = run.base_ledger.select(entries.columns).unionByName(entries)
     order = [c["column_name"] for c in run.columns]
-    key = run.key
-    every = parts["untouched"].unionByName(parts["reopened"]).unionByName(parts["inserted"]).unionByName(parts["null_keys"])
-    live = every.where(is_live(every, key))
-    changed = parts["closed"].unionByName(parts["inserted"]).unionByName(parts["null_keys"])
-    static = changed.where(~is_live(changed, key))
-    if not run.seeded:
-        static = static.unionByName(parts["untouched"].where(~is_live(parts["untouched"], key)))
+    keep = F.col("_origin") != "untouched" if run.seeded else F.lit(True)
     snapshots.publish_history(
         spark,
         store,
-        _publishable(static, run.columns),
-        _publishable(live, run.columns),
+        tagged,
+        is_live(tagged, run.key),
+        keep,
         order,
         extra={"ledger": new_ledger},
         meta={"run_id": run_id, "job_name": run.spec["job_name"], "run_ts": run.run_ts},
     )
     run.pending.unpersist()
     run.applied.unpersist()
+    if run.profile is not None:
+        run.profile.unpersist()
     return snapshots.read_history(spark, store)
 
 
@@ -412,9 +433,9 @@ def run_raw_to_staging(
     if stop_after == "stage":
         return run.base
     reconcile(run)
-    parts = load(spark, run, parts=True)
+    tagged = load(spark, run, tag="_origin")
     if stop_after == "load":
         # Written like a publish that dies before its commit marker.
-        parts["inserted"].write.mode("overwrite").parquet(f"{staging}/_unpublished")
+        tagged.write.mode("overwrite").parquet(f"{staging}/_unpublished")
         return run.base
-    return publish(spark, run, parts, store, run_id)
+    return publish(spark, run, tagged, store, run_id)

@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 MARKER = "_COMMITTED"
 
@@ -102,32 +103,41 @@ def publish(spark: SparkSession, table_root: str, parts: dict[str, DataFrame], m
 def publish_history(
     spark: SparkSession,
     table_root: str,
-    static: DataFrame,
-    live: DataFrame,
+    rows: DataFrame,
+    live: Column,
+    keep: Column,
     columns: list[str],
     extra: dict[str, DataFrame] | None = None,
     meta: dict | None = None,
 ) -> int:
     """Publish a history as an incremental snapshot.
 
-    ``static`` holds the rows that became immutable in this run (closed
-    versions, null-key rows); they are written once and shared by every later
-    snapshot.  ``live`` holds the rows that may still change (open versions)
-    and is replaced by each run.  A run therefore writes its changes and the
-    open rows, never the whole closed history again.
+    Rows for which ``live`` holds may still change (open versions) and are
+    replaced by each snapshot; the others are immutable (closed versions,
+    null-key rows) and are written once, by the snapshot in which they became
+    immutable, then shared by every later one.  ``keep`` selects the rows this
+    snapshot writes: every live row and the newly immutable ones.  A run thus
+    writes its changes and the open rows, never the whole closed history
+    again, and does so in one write partitioned by kind.
     """
-    parts = dict(extra or {})
-    parts["static"] = static.select(columns)
-    parts["live"] = live.select(columns)
-    return publish(spark, table_root, parts, meta={**(meta or {}), "columns": columns})
+    version = next_version(spark, table_root)
+    base = snapshot_dir(table_root, version)
+    for name, df in (extra or {}).items():
+        df.write.mode("errorifexists").parquet(f"{base}/{name}")
+    out = rows.where(live | keep).select(
+        [F.col(f"`{c}`") for c in columns] + [F.when(live, F.lit("live")).otherwise(F.lit("static")).alias("_kind")]
+    )
+    out.write.mode("errorifexists").partitionBy("_kind").parquet(f"{base}/rows")
+    write_text(spark, f"{base}/{MARKER}", json.dumps({**(meta or {}), "columns": columns}, default=str))
+    return version
 
 
 def read_history(spark: SparkSession, table_root: str, version: int | None = None) -> DataFrame | None:
     """The history of the newest (or given) committed snapshot.
 
     A snapshot written whole (part ``history``) is read as is; an incremental
-    one is the ``static`` parts of every committed snapshot up to it plus its
-    own ``live`` part.  Columns added later read null in older parts.
+    one is the immutable rows of every committed snapshot up to it plus its
+    own open rows.  Columns added later read null in older parts.
     """
     versions = committed_versions(spark, table_root)
     if version is not None:
@@ -142,13 +152,14 @@ def read_history(spark: SparkSession, table_root: str, version: int | None = Non
     paths = []
     for x in versions:
         d = snapshot_dir(table_root, x)
-        if exists(spark, f"{d}/static"):
-            paths.append(f"{d}/static")
-        elif exists(spark, f"{d}/history"):
+        if exists(spark, f"{d}/history"):
             # An earlier whole snapshot holds everything before it.
             paths = [f"{d}/history"]
-    paths.append(f"{base}/live")
+        elif exists(spark, f"{d}/rows/_kind=static"):
+            paths.append(f"{d}/rows/_kind=static")
+    if exists(spark, f"{base}/rows/_kind=live"):
+        paths.append(f"{base}/rows/_kind=live")
+    if not paths:
+        return spark.createDataFrame([], spark.read.parquet(f"{base}/rows").drop("_kind").schema)
     df = spark.read.option("mergeSchema", "true").parquet(*paths)
-    from pyspark.sql import functions as F
-
     return df.select([F.col(f"`{c}`") if c in df.columns else F.lit(None).alias(c) for c in columns])
