@@ -581,7 +581,7 @@ def change_log_between_runs(spark: SparkSession, folder: str, run_ts: str = DEFA
     customer.reconcile(run)
     parts = customer.load(spark, run, parts=True)
     after = parts["untouched"].unionByName(parts["reopened"]).unionByName(parts["inserted"]).unionByName(parts["null_keys"])
-    before = run.base.withColumn("c_prefs", F.lit(None).cast("string"))
+    before = wh.customer_history.withColumn("c_prefs", F.lit(None).cast("string"))
     compare = [c for c in HISTORY_VALUE_COLUMNS + ["c_prefs"] if c != KEY]
     ins = parts["inserted"].groupBy(KEY).agg(F.max("created_by").alias("new_version"))
     known = before.where(F.col(KEY).isNotNull()).select(KEY).distinct().withColumn("_known", F.lit(True))

@@ -269,10 +269,14 @@ def open_run(
     """Validate the spec and select this run's files; None when nothing is pending.
 
     ``history`` and ``processed_files`` seed the store when it has no committed
-    snapshot yet; afterwards the store's newest snapshot is the state.
+    snapshot yet; afterwards the store's newest snapshot is the state, and
+    ``Run.base`` holds only its open rows.
     """
     validate_spec(spec, feed_columns=records.columns)
-    base = snapshots.read_history(spark, store)
+    # Closed versions never take part in a merge: a key without an open row
+    # gets its batch row inserted whether or not it has closed rows.  So a
+    # seeded store only reads its open rows.
+    base = snapshots.read_live(spark, store)
     base_ledger = snapshots.read_part(spark, store, "ledger")
     seeded = base is not None
     if not seeded:

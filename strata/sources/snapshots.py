@@ -163,3 +163,20 @@ def read_history(spark: SparkSession, table_root: str, version: int | None = Non
         return spark.createDataFrame([], spark.read.parquet(f"{base}/rows").drop("_kind").schema)
     df = spark.read.option("mergeSchema", "true").parquet(*paths)
     return df.select([F.col(f"`{c}`") if c in df.columns else F.lit(None).alias(c) for c in columns])
+
+
+def read_live(spark: SparkSession, table_root: str) -> DataFrame | None:
+    """The rows of the newest committed snapshot that may still change (its
+    open versions), or the whole history of a snapshot written whole."""
+    v = latest_version(spark, table_root)
+    if v is None:
+        return None
+    base = snapshot_dir(table_root, v)
+    if exists(spark, f"{base}/history"):
+        return spark.read.parquet(f"{base}/history")
+    columns = json.loads(read_text(spark, f"{base}/{MARKER}"))["columns"]
+    if not exists(spark, f"{base}/rows/_kind=live"):
+        full = read_history(spark, table_root)
+        return full.limit(0)
+    df = spark.read.parquet(f"{base}/rows/_kind=live")
+    return df.select([F.col(f"`{c}`") if c in df.columns else F.lit(None).alias(c) for c in columns])

@@ -83,3 +83,34 @@ def test_invalid_spec_fails_before_reading(spark):
             store="unused",
             staging="unused",
         )
+
+
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+def test_two_runs_equal_one(spark, sf):
+    folder = data_dir(sf)
+    wh = Warehouse(spark, folder)
+    spec = load_spec(wh.job_specs, "customer_staging")
+    pending, _ = customer.batch_files(wh.delivery_files, wh.processed_files, spec["source"])
+    versions = sorted(r["version"] for r in pending.select("version").distinct().collect())
+    cut = versions[len(versions) // 2]
+    later = pending.where(F.col("version") >= cut).select("file_id")
+    first_listing = wh.delivery_files.join(later, "file_id", "left_anti")
+    work = new_work_dir(spark, "two-runs")
+
+    def run_with(listing):
+        return customer.run_raw_to_staging(
+            spark,
+            spec,
+            delivery_files=listing,
+            processed_files=wh.processed_files,
+            records=wh.customer_records,
+            history=wh.customer_history,
+            run_ts=jobs.DEFAULT_RUN_TS,
+            store=f"{work}/store",
+            staging=f"{work}/staging",
+        )
+
+    run_with(first_listing)
+    twice = run_with(wh.delivery_files).select(jobs.MERGED)
+    once = jobs.customer_raw_to_staging(spark, folder)
+    assert spark_rows(twice) == spark_rows(once)
