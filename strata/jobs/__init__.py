@@ -919,3 +919,64 @@ def events_jsonlines_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     fmt = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
     write_jsonlines(events.select([f.name for f in schema.fields]), path, options=fmt)
     return read_jsonlines(spark, path, schema, **fmt)
+
+
+# ----------------------------------------------------------------- run monitoring
+
+
+def batch_load_summary(spark: SparkSession, folder: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
+    """Per batch of one customer run: what arrived, what was set aside and what
+    the merge made of it.
+
+    Columns: file_id, version, delivered (records in the file), distinct_rows
+    (after the spec's transforms), null_keys, too_long and conflict (rows set
+    aside), loadable (rows that reach the merge) and inserted (versions the run
+    stored for the batch, null keys included).  Files superseded by a later
+    delivery of their version report delivered rows and zeros elsewhere.
+    """
+    work = new_work_dir(spark, "batch_load_summary")
+    wh, run = _open_customer_run(spark, folder, run_ts, work)
+    if run is None:
+        return spark.createDataFrame(
+            [],
+            "file_id bigint, version string, delivered bigint, distinct_rows bigint, null_keys bigint, "
+            "too_long bigint, conflict bigint, loadable bigint, inserted bigint",
+        )
+    delivered = wh.customer_records.join(run.pending.select("file_id"), "file_id", "left_semi").groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("delivered")
+    )
+    prepared = customer.with_status(customer.prepare(wh.customer_records.join(run.applied.select("file_id"), "file_id", "left_semi"), run.spec), KEY)
+    statuses = prepared.groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("distinct_rows"),
+        F.count_if(F.col(KEY).isNull()).alias("null_keys"),
+        F.count_if(F.col("status") == "too_long").alias("too_long"),
+        F.count_if(F.col("status") == "conflict").alias("conflict"),
+        F.count_if(F.col("status") == "ok").alias("loadable"),
+    )
+    customer.stage(run)
+    customer.reconcile(run)
+    tagged = customer.load(spark, run, tag="_origin")
+    inserted = (
+        tagged.where(F.col("_origin").isin("inserted", "null_key"))
+        .groupBy(F.col("created_by").alias("version"))
+        .agg(F.count(F.lit(1)).alias("inserted"))
+    )
+    applied = run.applied.select("file_id", "version").withColumn("_applied", F.lit(True))
+    out = (
+        run.pending.select("file_id", "version")
+        .join(delivered, "file_id", "left")
+        .join(statuses, "file_id", "left")
+        .join(applied.drop("version"), "file_id", "left")
+        .join(inserted, "version", "left")
+    )
+    zero = F.lit(0).cast("long")
+
+    def applied_only(c: str):
+        return F.when(F.col("_applied"), F.coalesce(F.col(c), zero)).otherwise(zero)
+
+    return out.select(
+        "file_id",
+        "version",
+        F.coalesce("delivered", zero).alias("delivered"),
+        *[applied_only(c).cast("long").alias(c) for c in ("distinct_rows", "null_keys", "too_long", "conflict", "loadable", "inserted")],
+    )

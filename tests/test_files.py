@@ -119,3 +119,15 @@ def test_file_name_of_row_is_decoded(spark):
     got = read_delivered(spark, [f"{root}/42/"], CUSTOMER_RECORD_FIELDS).select("file_id", "file_name", "C_CUSTOMER_ID").collect()
     assert [tuple(r) for r in got] == [(42, "b 1+x.v2.txt", "K1")]
     assert F.col("x") is not None
+
+
+def test_events_table_round_trip(spark):
+    from strata import jobs
+    from tests.conftest import data_dir
+
+    folder = data_dir("sf0.01")
+    back = jobs.events_jsonlines_roundtrip(spark, folder)
+    events = spark.read.parquet(f"{folder}/events.parquet").select(back.columns)
+    assert back.schema == events.schema or [f.dataType for f in back.schema] == [f.dataType for f in events.schema]
+    assert back.exceptAll(events).count() == 0
+    assert events.exceptAll(back).count() == 0
