@@ -17,6 +17,7 @@ One run of a spec:
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -324,8 +325,8 @@ def report_quality(run: Run, staging: str) -> DataFrame:
         run.spec.get("data_quality") or [],
         run.applied.select(BATCH_ID, F.col("version").alias("created_by")),
     )
-    path = f"{staging}/_quality/{run.spec['job_name']}"
-    report.write.mode("overwrite").parquet(path)
+    path = f"{staging}/_quality/{run.spec['job_name']}/{uuid.uuid4().hex}"
+    report.write.mode("errorifexists").parquet(path)
     written = spark.read.parquet(path)
     for r in written.where(~F.col("passed")).collect():
         log.warning("quality check %s failed for %s: %s violations", r["check_name"], r["created_by"], r["violations"])
@@ -440,6 +441,6 @@ def run_raw_to_staging(
     tagged = load(spark, run, tag="_origin")
     if stop_after == "load":
         # Written like a publish that dies before its commit marker.
-        tagged.write.mode("overwrite").parquet(f"{staging}/_unpublished")
+        tagged.write.mode("errorifexists").parquet(f"{staging}/_unpublished/{uuid.uuid4().hex}")
         return run.base
     return publish(spark, run, tagged, store, run_id)
