@@ -815,25 +815,29 @@ def job_spec_validation(spark: SparkSession, folder: str) -> DataFrame:
 def run_all_job_specs(spark: SparkSession, folder: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
     """Run every valid spec against its own feed into its own target.
 
-    Returns one row per spec: whether it ran, its target and the rows of the
-    resulting history (or the reason it was skipped).
+    Specs are taken in ``spec_no`` order; a spec with a validation problem is
+    skipped, and so is a spec whose target an earlier spec of this run already
+    wrote.  Each spec gets its own store and staging folder, so no job reads or
+    replaces another's files.  Returns one row per spec: whether it ran, its
+    target and the rows of the resulting history (or why it was skipped).
     """
-    from strata.plans.spec import spec_problems, validation_report
+    from strata.plans.spec import numbered, validation_report
 
     wh = _wh(spark, folder)
-    report = validation_report(wh.job_specs, feed_columns(wh)).select("job_name").distinct()
-    invalid = {r["job_name"] for r in report.collect()}
-    specs = [s for s in wh.job_specs.orderBy("job_name", "target").collect()]
-    out, done = [], set()
-    for row in specs:
-        spec = {k: v for k, v in row.asDict(recursive=True).items()}
-        name = spec["job_name"]
-        if name in done:
+    problems = {}
+    for r in validation_report(wh.job_specs, feed_columns(wh)).collect():
+        problems.setdefault(r["spec_no"], []).append(f"{r['problem']}:{r['detail']}")
+    out, claimed = [], {}
+    for row in numbered(wh.job_specs).orderBy("spec_no").collect():
+        spec = row.asDict(recursive=True)
+        no, name, target = spec.pop("spec_no"), spec["job_name"], spec["target"]
+        if no in problems:
+            out.append((no, name, target, "skipped", None, ", ".join(problems[no])))
             continue
-        done.add(name)
-        if name in invalid:
-            out.append((name, spec["target"], "skipped", None, str(spec_problems(spec))))
+        if target in claimed:
+            out.append((no, name, target, "skipped", None, f"target already written by {claimed[target]}"))
             continue
+        claimed[target] = name
         work = new_work_dir(spark, f"run_{name}")
         if spec["source"].startswith("exports/customer_web"):
             from strata.plans import web
@@ -846,13 +850,15 @@ def run_all_job_specs(spark: SparkSession, folder: str, run_ts: str = DEFAULT_RU
                 delivery_files=wh.delivery_files,
                 processed_files=wh.processed_files,
                 records=wh.customer_records,
-                history=wh.customer_history if spec["target"] == "customer" else _empty_target(spark, wh, spec),
+                history=wh.customer_history if target == "customer" else _empty_target(spark, wh, spec),
                 run_ts=run_ts,
                 store=f"{work}/store",
                 staging=f"{work}/staging",
             )
-        out.append((name, spec["target"], "ran", hist.count(), None))
-    return spark.createDataFrame(out, "job_name string, target string, status string, history_rows bigint, detail string")
+        out.append((no, name, target, "ran", hist.count(), None))
+    return spark.createDataFrame(
+        out, "spec_no int, job_name string, target string, status string, history_rows bigint, detail string"
+    )
 
 
 def _empty_target(spark: SparkSession, wh: Warehouse, spec: dict) -> DataFrame:

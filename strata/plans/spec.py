@@ -74,6 +74,15 @@ def validate_spec(spec: dict, feed_columns: Iterable[str] | None = None) -> dict
     return spec
 
 
+def numbered(job_specs: DataFrame) -> DataFrame:
+    """Specs with ``spec_no``, their 1-based position by job name, then target.
+
+    Job specs are a handful of configuration rows, so one ordered window is fine.
+    """
+    w = F.row_number().over(Window.orderBy("job_name", "target", "source", "type", "key_column"))
+    return job_specs.withColumn("spec_no", w.cast("int"))
+
+
 def validation_report(job_specs: DataFrame, feed_columns: DataFrame) -> DataFrame:
     """One row per (spec row, problem) over every spec.
 
@@ -81,9 +90,7 @@ def validation_report(job_specs: DataFrame, feed_columns: DataFrame) -> DataFram
     ``spec_no`` is the 1-based position by job name, then target.  A spec is
     matched to a feed by its ``source`` prefix.  Names compare exactly.
     """
-    # Job specs are a handful of configuration rows, so one ordered window is fine.
-    w = F.row_number().over(Window.orderBy("job_name", "target", "source", "type"))
-    specs = job_specs.withColumn("spec_no", w.cast("int"))
+    specs = numbered(job_specs)
     prob = []
 
     def simple(cond, name, detail):
