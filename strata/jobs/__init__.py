@@ -45,6 +45,7 @@ def reference_sql(name: str) -> str:
 
 
 def reference_sql_names() -> list[str]:
+    """Names of the jobs that have reference SQL."""
     return sorted(p.stem for p in Path(__file__).parent.glob("*.sql"))
 
 
@@ -159,6 +160,7 @@ def scd2_expire(spark: SparkSession, folder: str, run_ts: str = DEFAULT_RUN_TS)
 
 
 def extract_email_domain(spark: SparkSession, folder: str) -> DataFrame:
+    """Every delivered address with its domain (second '@'-separated token)."""
     r = _wh(spark, folder).customer_records
     return r.select("file_id", SOURCE_KEY, "C_EMAIL_ADDRESS", email_domain("C_EMAIL_ADDRESS").alias("C_EMAIL_DOMAIN"))
 
@@ -172,35 +174,42 @@ def drop_pii_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def round_balances(spark: SparkSession, folder: str) -> DataFrame:
+    """Every balance next to its warehouse value: rounded half to even, NaN and null as null."""
     r = _wh(spark, folder).customer_records
     return r.select("file_id", SOURCE_KEY, "C_ACCTBAL", round_half_even("C_ACCTBAL").alias("c_acctbal_rounded"))
 
 
 def normalize_blanks_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Every delivered record with empty text as null in its top-level string columns."""
     return normalize_blanks(_wh(spark, folder).customer_records)
 
 
 def remove_duplicates_per_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct records within each delivered file; equal records of two files both stay."""
     return _wh(spark, folder).customer_records.dropDuplicates()
 
 
 def apply_customer_transforms(spark: SparkSession, folder: str) -> DataFrame:
+    """The customer spec's transformations applied per batch, in spec order."""
     wh = _wh(spark, folder)
     return customer.transformed(wh.customer_records, _spec(wh))
 
 
 def apply_transforms_dedup_first(spark: SparkSession, folder: str) -> DataFrame:
+    """The de-duplicate-first spec applied per batch: distinct rows, then domain and drops."""
     wh = _wh(spark, folder)
     return customer.transformed(wh.customer_records, _spec(wh, DEDUP_FIRST_JOB))
 
 
 def check_key_nulls(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer file: records without a key after the transformations, and whether it passes."""
     wh = _wh(spark, folder)
     t = customer.transformed(wh.customer_records, _spec(wh))
     return null_counts(t, SOURCE_KEY, _customer_files(wh))
 
 
 def check_duplicates_per_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer file: whole-row repeats before de-duplication, and whether it passes."""
     wh = _wh(spark, folder)
     r = wh.customer_records
     return duplicate_counts(r.drop("file_name"), _customer_files(wh))
@@ -216,43 +225,52 @@ def quality_report_per_batch(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def column_profile_per_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Per file and column: rows, nulls, blanks, NaN, distinct values and longest text."""
     r = _wh(spark, folder).customer_records
     cols = [c for c in r.columns if c not in ("file_id", "file_name")]
     return profile.column_profile(r, "file_id", cols)
 
 
 def key_conflicts_per_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys with two or more distinct prepared rows in one batch; the merge sets them aside."""
     wh = _wh(spark, folder)
     prepared = customer.prepare(wh.customer_records, _spec(wh))
     return profile.key_conflicts(prepared, "file_id", KEY).select("file_id", KEY, F.col("distinct_rows").cast("long"))
 
 
 def overlength_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered values over the 1,000-character warehouse limit, one row per row and column."""
     r = _wh(spark, folder).customer_records
     return profile.overlength_values(r, ["file_id", SOURCE_KEY])
 
 
 def email_format_issues(spark: SparkSession, folder: str) -> DataFrame:
+    """Per file: addresses counted by their first formatting problem, or 'ok'."""
     return profile.email_format_issues(_wh(spark, folder).customer_records, "file_id", "C_EMAIL_ADDRESS")
 
 
 def surrogate_key_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Business keys delivered with two or more distinct surrogate keys."""
     return profile.surrogate_key_changes(_wh(spark, folder).customer_records, "file_id", SOURCE_KEY, "C_CUSTOMER_SK")
 
 
 def key_variant_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys distinct as delivered but equal after trimming and upper-casing."""
     return profile.key_variants(_wh(spark, folder).customer_records, SOURCE_KEY)
 
 
 def approx_distinct_keys_per_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Per file: estimated distinct keys (HyperLogLog++, 1 % relative error)."""
     return sketches.approx_distinct(_wh(spark, folder).customer_records, "file_id", SOURCE_KEY)
 
 
 def approx_balance_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Per file: estimated median, 90th and 99th percentile of usable balances."""
     return sketches.approx_quantiles(_wh(spark, folder).customer_records, "file_id", "C_ACCTBAL")
 
 
 def approx_top_email_domains(spark: SparkSession, folder: str) -> DataFrame:
+    """Frequent email domains across the feed, from a frequent-items summary."""
     r = _wh(spark, folder).customer_records
     domains = r.select(email_domain("C_EMAIL_ADDRESS").alias("c_email_domain"))
     return sketches.approx_top_values(domains, "c_email_domain", k=10, support=0.05)
@@ -278,10 +296,12 @@ def encrypt_pii_fields(spark: SparkSession, folder: str, key_hex: str | None = N
 
 
 def source_version(spark: SparkSession, folder: str) -> DataFrame:
+    """The batch version of every delivered file: its name without the last extension."""
     return _wh(spark, folder).delivery_files.select("file_id", file_version("file_name").alias("version"))
 
 
 def pending_delivery_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered files of both feeds that no earlier run consumed."""
     wh = _wh(spark, folder)
     pending = ledger_src.with_version(ledger_src.pending_files(wh.delivery_files, wh.processed_files))
     return pending.select("file_id", "feed", "file_name", "version", "arrived_at")
@@ -297,11 +317,13 @@ def ledger_after_run(spark: SparkSession, folder: str, run_id: int | None = None
 
 
 def ledger_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Ledger entries for vanished paths, changed files and repeated records."""
     wh = _wh(spark, folder)
     return delivery.ledger_issues(wh.processed_files, wh.delivery_files)
 
 
 def delivery_count_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Stated record counts of every delivered file against what arrived."""
     wh = _wh(spark, folder)
     listing = wh.delivery_files
     rec = wh.customer_records.groupBy("file_id").agg(F.count(F.lit(1)).alias("actual"))
@@ -316,6 +338,7 @@ def delivery_count_reconciliation(spark: SparkSession, folder: str) -> DataFrame
 
 
 def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Files that arrived after a later version of the same feed and region."""
     return delivery.late_files(_wh(spark, folder).delivery_files)
 
 
@@ -368,12 +391,14 @@ def add_audit_columns(
 
 
 def scd2_new_rows(spark: SparkSession, folder: str, file_id: int | None = None) -> DataFrame:
+    """Loadable rows of one batch whose key is nowhere in the history (null keys included)."""
     wh = _wh(spark, folder)
     file_id = default_file_id(spark, folder) if file_id is None else file_id
     return scd2.new_rows(_ok(wh, file_id), wh.customer_history, KEY)
 
 
 def scd2_changed_rows(spark: SparkSession, folder: str, file_id: int | None = None) -> DataFrame:
+    """Loadable rows of one batch that change their key's open version and are not older."""
     wh = _wh(spark, folder)
     file_id = default_file_id(spark, folder) if file_id is None else file_id
     return scd2.changed_rows(_ok(wh, file_id), wh.customer_history, KEY)
@@ -702,24 +727,28 @@ WEB_FIELDS_SCAN = ["file_id", "line_no"] + [
 
 
 def scan_customer_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The web-shop export lines that fit the declared schema, as typed rows."""
     from strata.plans import web
 
     return web.scan(_wh(spark, folder).customer_lines).select(WEB_FIELDS_SCAN)
 
 
 def quarantine_malformed_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Web-shop export lines that cannot be read, with the reason and position."""
     from strata.plans import web
 
     return web.quarantine(_wh(spark, folder).customer_lines)
 
 
 def infer_web_field_types(spark: SparkSession, folder: str) -> DataFrame:
+    """Per web file and field: the JSON types seen and the warehouse type they map to."""
     from strata.plans import web
 
     return web.field_types(_wh(spark, folder).customer_lines)
 
 
 def web_field_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per web file in version order: its fields and those added or dropped since the last file."""
     from strata.plans import web
 
     return web.field_drift(_wh(spark, folder).customer_lines)
