@@ -21,7 +21,7 @@ from strata.operators.quality import duplicate_counts, null_counts, quality_repo
 from strata.operators.transforms import drop_columns, normalize_blanks
 from strata.plans import customer
 from strata.plans.spec import load_spec
-from strata.session import ensure_utc, new_work_dir
+from strata.session import ensure_utc, new_work_dir, work_root
 from strata.sources import ledger as ledger_src
 from strata.sources import snapshots
 from strata.sources.tables import HISTORY_COLUMNS, HISTORY_VALUE_COLUMNS, Warehouse
@@ -433,7 +433,10 @@ def _rebuild(spark: SparkSession, folder: str, null_safe: bool) -> DataFrame:
         ok = ok.join(carried, "file_id")
         present = "_present"
     empty = scd2.empty_history(spark, prepared.select(values).schema)
-    merged = scd2.replay(empty, ok.drop("file_id"), KEY, batch_ts="_batch_ts", null_safe=null_safe, present=present)
+    work_root(spark)
+    merged = scd2.replay(
+        empty, ok.drop("file_id"), KEY, batch_ts="_batch_ts", null_safe=null_safe, present=present, materialize=True
+    )
     store = new_work_dir(spark, "history_rebuild")
     snapshots.publish(spark, store, {"history": merged}, meta={"step": "rebuild", "null_safe": null_safe})
     return snapshots.read_part(spark, store, "history")

@@ -192,6 +192,7 @@ def replay(
     present: str | None = None,
     parts: bool = False,
     tag: str | None = None,
+    materialize: bool = False,
 ) -> DataFrame | dict[str, DataFrame]:
     """Apply every batch in ``batches`` to ``history``, one after another.
 
@@ -210,7 +211,14 @@ def replay(
     ``null_keys`` rows.  With ``tag`` set, the single result carries a column
     of that name telling each row's origin: 'untouched', 'kept_open',
     'closed', 'inserted' or 'null_key'.
+
+    The batch rows and the folded keys each feed several branches of the
+    result.  ``materialize=True`` checkpoints both (reliably, under the
+    session's checkpoint folder) so that each is computed once and the
+    lineage is cut there.
     """
+    if materialize:
+        batches = batches.checkpoint(eager=True)
     order = list(order or [audit.created_by])
     audit_set = set(audit.names)
     helper = set(order) | {batch_ts} | ({present} if present else set())
@@ -273,6 +281,8 @@ def replay(
         F.col("rows"),
         F.aggregate("rows", init, step)["flags"].alias("flags"),
     )
+    if materialize:
+        folded = folded.checkpoint(eager=True)
     inserted = folded.select(
         key,
         "hist_open",

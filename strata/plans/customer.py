@@ -31,6 +31,7 @@ from strata.operators.quality import batch_check_counts, report_from_counts
 from strata.operators.schema import as_text, cast_text, evolve, to_warehouse, type_conflicts, warehouse_type
 from strata.operators.transforms import apply_transformations
 from strata.plans.spec import validate_spec
+from strata.session import work_root
 from strata.sources import csv as staged_csv
 from strata.sources import ledger as ledger_src
 from strata.sources import snapshots
@@ -356,8 +357,15 @@ def load(spark: SparkSession, run: Run, parts: bool = False, tag: str | None = N
     columns = run.columns or reconcile(run)
     prepared = load_staged(read_staged(spark, run), columns, run.key, distinct=False)
     ok = ok_rows(prepared, run.key, batch="_batch").withColumn("_batch_ts", F.lit(run.run_ts).cast("timestamp"))
+    work_root(spark)
     return scd2.replay(
-        _publishable(run.base, columns), ok.drop("_batch"), run.key, batch_ts="_batch_ts", parts=parts, tag=tag
+        _publishable(run.base, columns),
+        ok.drop("_batch"),
+        run.key,
+        batch_ts="_batch_ts",
+        parts=parts,
+        tag=tag,
+        materialize=True,
     )
 
 

@@ -32,8 +32,11 @@ def work_root(spark: SparkSession) -> str:
         if not master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder for this cluster")
         root = tempfile.mkdtemp(prefix="strata-")
-        spark.sparkContext.setCheckpointDir(root)
         spark.conf.set("spark.checkpoint.dir", root)
+    if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
+        # DataFrame.checkpoint() writes below the context's folder; use the
+        # shared folder named by the session.
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
