@@ -411,7 +411,8 @@ def scd2_merge_one_batch(
     wh = _wh(spark, folder)
     file_id = default_file_id(spark, folder) if file_id is None else file_id
     hist = wh.customer_history.withColumn("c_prefs", F.lit(None).cast("string"))
-    return scd2.merge_batch(hist, _ok(wh, file_id), KEY, run_ts).select(MERGED)
+    work_root(spark)
+    return scd2.merge_batch(hist, _ok(wh, file_id), KEY, run_ts, materialize=True).select(MERGED)
 
 
 def _rebuild(spark: SparkSession, folder: str, null_safe: bool) -> DataFrame:

@@ -374,11 +374,12 @@ def merge_batch(
     *,
     audit: Audit = LOWER,
     null_safe: bool = False,
+    materialize: bool = False,
 ) -> DataFrame:
     """Apply one batch (version in its ``created_by`` column) at time ``batch_ts``."""
     ts = batch_ts if isinstance(batch_ts, Column) else F.lit(batch_ts).cast("timestamp")
     b = batch.withColumn("_batch_ts", ts)
-    return replay(history, b, key, audit=audit, batch_ts="_batch_ts", null_safe=null_safe)
+    return replay(history, b, key, audit=audit, batch_ts="_batch_ts", null_safe=null_safe, materialize=materialize)
 
 
 def empty_history(spark, schema: T.StructType, audit: Audit = LOWER) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from strata.operators import scd2
 from strata.operators.transforms import apply_transformations, round_floats
+from strata.session import work_root
 
 
 def history_from_feed(
@@ -45,6 +46,7 @@ def history_from_feed(
         )
         prepared = prepared.join(F.broadcast(carried), audit.created_by)
         present = "_present"
+    work_root(feed.sparkSession)
     return scd2.replay(
-        empty, prepared, key, audit=audit, batch_ts=batch_ts, null_safe=null_safe, present=present
+        empty, prepared, key, audit=audit, batch_ts=batch_ts, null_safe=null_safe, present=present, materialize=True
     )
