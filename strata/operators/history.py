@@ -92,13 +92,20 @@ def daily_snapshots(history: DataFrame, key: str, audit: Audit = LOWER, after=No
     return _ordered_pick(days, key, dimension_columns(history, audit), audit, group=["snapshot_date"])
 
 
-def _key_order(key: str, audit: Audit) -> Window:
-    return Window.partitionBy(_q(key)).orderBy(_q(audit.created_by), _q(audit.etl_datetime))
+def _key_order(key: str, audit: Audit, columns: Sequence[str] = ()) -> Window:
+    """A key's rows by version, then ingest time.  Rows tied on both are put in
+    a fixed order: the one still open last, then by the other ``columns``."""
+    ties = [_q(audit.deactivated_date).asc_nulls_last()] + [_q(c).asc_nulls_first() for c in columns if c != key]
+    return Window.partitionBy(_q(key)).orderBy(_q(audit.created_by), _q(audit.etl_datetime), *ties, _q(audit.is_current).asc_nulls_first())
+
+
+def _values(df: DataFrame, audit: Audit) -> list[str]:
+    return [c for c in df.columns if c not in set(audit.names)]
 
 
 def validity_intervals(history: DataFrame, key: str, audit: Audit = LOWER) -> DataFrame:
     """Contiguous ``[valid_from, valid_to)`` per stored version; the last is open."""
-    w = _key_order(key, audit)
+    w = _key_order(key, audit, _values(history, audit))
     nxt = F.lead(_q(audit.etl_datetime)).over(w)
     return (
         history.where(_q(key).isNotNull())
@@ -115,7 +122,7 @@ def validity_intervals(history: DataFrame, key: str, audit: Audit = LOWER) -> Da
 def attribute_changes(history: DataFrame, key: str, columns: Sequence[str], audit: Audit = LOWER) -> DataFrame:
     """Per column, how many stored versions differ from the key's previous one
     (null and value differ; two nulls do not).  Zero counts included."""
-    w = _key_order(key, audit)
+    w = _key_order(key, audit, _values(history, audit))
     flags = [
         F.when(F.lag(F.lit(1)).over(w).isNotNull() & ~_q(c).eqNullSafe(F.lag(_q(c)).over(w)), 1).otherwise(0).alias(c)
         for c in columns
@@ -145,7 +152,7 @@ def integrity_issues(history: DataFrame, key: str, audit: Audit = LOWER) -> Data
     closed_without_date, bad_flag, overlap (a row deactivated after the next
     version started), and null_key (one row for all null-key rows).
     """
-    w = _key_order(key, audit)
+    w = _key_order(key, audit, _values(history, audit))
     # A row overlaps when it is deactivated after the next version started;
     # both rows of such a pair count as involved.
     per_key = (
@@ -155,13 +162,12 @@ def integrity_issues(history: DataFrame, key: str, audit: Audit = LOWER) -> Data
             _q(audit.is_current).alias("_flag"),
             _q(audit.deactivated_date).alias("_deact"),
             F.lead(_q(audit.etl_datetime)).over(w).alias("_next"),
-            _q(audit.created_by).alias("_v"),
-            _q(audit.etl_datetime).alias("_t"),
+            F.row_number().over(w).alias("_pos"),
         )
         .withColumn("_ov", F.coalesce(F.col("_deact") > F.col("_next"), F.lit(False)))
         .withColumn(
             "_ov_prev",
-            F.coalesce(F.lag("_ov").over(Window.partitionBy(key).orderBy("_v", "_t")), F.lit(False)),
+            F.coalesce(F.lag("_ov").over(Window.partitionBy(key).orderBy("_pos")), F.lit(False)),
         )
     )
     agg = per_key.groupBy(key).agg(
@@ -198,7 +204,7 @@ def repair(history: DataFrame, key: str, audit: Audit = LOWER) -> DataFrame:
     """A consistent Type 2 table: repeated rows once, per key the last version
     open and every other closed at the next version's start."""
     distinct = history.dropDuplicates()
-    w = _key_order(key, audit)
+    w = _key_order(key, audit, _values(history, audit))
     nxt = F.lead(_q(audit.etl_datetime)).over(w)
     last = F.lead(F.lit(1)).over(w).isNull()
     keyed = distinct.where(_q(key).isNotNull()).withColumns(
