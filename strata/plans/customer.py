@@ -317,8 +317,18 @@ def profile_batches(run: Run) -> DataFrame:
     return run.profile
 
 
-def report_quality(run: Run, staging: str) -> DataFrame:
-    """Run the spec's checks per batch, log failures and keep the report."""
+class QualityError(RuntimeError):
+    """A data-quality check failed and the run was asked to stop on failures."""
+
+
+def report_quality(run: Run, staging: str, on_failure: str = "log") -> DataFrame:
+    """Run the spec's checks per batch, log failures and keep the report.
+
+    ``on_failure="raise"`` stops the run before anything is staged when a
+    check fails; by default failures are only reported.
+    """
+    if on_failure not in ("log", "raise"):
+        raise ValueError(f"on_failure must be 'log' or 'raise', not {on_failure!r}")
     spark = run.transformed.sparkSession
     report = report_from_counts(
         spark,
@@ -329,8 +339,11 @@ def report_quality(run: Run, staging: str) -> DataFrame:
     path = f"{staging}/_quality/{run.spec['job_name']}/{uuid.uuid4().hex}"
     report.write.mode("errorifexists").parquet(path)
     written = spark.read.parquet(path)
-    for r in written.where(~F.col("passed")).collect():
+    failed = written.where(~F.col("passed")).collect()
+    for r in failed:
         log.warning("quality check %s failed for %s: %s violations", r["check_name"], r["created_by"], r["violations"])
+    if failed and on_failure == "raise":
+        raise QualityError(f"{len(failed)} quality checks failed; report at {path}")
     return written
 
 
@@ -419,13 +432,15 @@ def run_raw_to_staging(
     staging: str,
     run_id: int | None = None,
     stop_after: str | None = None,
+    on_quality_failure: str = "log",
 ) -> DataFrame:
     """Run one spec once and return the published history.
 
     The run is all or nothing: history and ledger appear together in one
     snapshot, and a run stopped before that leaves the store as it was.
     ``stop_after`` ("stage", "load") ends the run early at that step, as an
-    interrupted run would.
+    interrupted run would.  ``on_quality_failure="raise"`` stops the run when
+    a data-quality check fails (by default failures are only reported).
     """
     run = open_run(
         spark,
@@ -441,7 +456,7 @@ def run_raw_to_staging(
     if run is None:
         current = snapshots.read_history(spark, store)
         return history if current is None else current
-    report_quality(run, staging)
+    report_quality(run, staging, on_quality_failure)
     stage(run)
     if stop_after == "stage":
         return run.base

@@ -114,3 +114,26 @@ def test_two_runs_equal_one(spark, sf):
     twice = run_with(wh.delivery_files).select(jobs.MERGED)
     once = jobs.customer_raw_to_staging(spark, folder)
     assert spark_rows(twice) == spark_rows(once)
+
+
+def test_failed_checks_can_stop_the_run(spark):
+    wh = Warehouse(spark, data_dir("sf0.001"))
+    spec = load_spec(wh.job_specs, "customer_staging")
+    work = new_work_dir(spark, "strict")
+    with pytest.raises(customer.QualityError):
+        customer.run_raw_to_staging(
+            spark,
+            spec,
+            delivery_files=wh.delivery_files,
+            processed_files=wh.processed_files,
+            records=wh.customer_records,
+            history=wh.customer_history,
+            run_ts=jobs.DEFAULT_RUN_TS,
+            store=f"{work}/store",
+            staging=f"{work}/staging",
+            on_quality_failure="raise",
+        )
+    # Nothing was published.
+    from strata.sources import snapshots
+
+    assert snapshots.latest_version(spark, f"{work}/store") is None
