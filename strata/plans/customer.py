@@ -348,9 +348,22 @@ def report_quality(run: Run, staging: str, on_failure: str = "log") -> DataFrame
 
 
 def stage(run: Run) -> DataFrame:
-    """Write every applied batch as staged text; returns the staged rows."""
+    """Write every applied batch as staged text; returns the staged rows.
+
+    A manifest next to the staged batches records the deliveries this step
+    took (path, size, arrival) and the batch each one was staged as.  Files
+    count as consumed only once the history that includes them is published
+    (see :func:`publish`), so a failed load never loses a delivery.
+    """
     rows = stage_rows(run.transformed, run.applied, run.run_ts)
     staged_csv.write_batches(rows, run.staged_root)
+    manifest = ledger_src.ledger_entries(run.pending, 0, run.spec["job_name"], run.run_ts).drop("run_id")
+    manifest = manifest.join(
+        run.pending.select(ledger_src.file_path(run.pending).alias("file_path"), "version"), "file_path"
+    ).join(run.applied.select("version", F.lit(True).alias("staged")), "version", "left")
+    manifest.withColumn("staged", F.coalesce("staged", F.lit(False))).write.mode("errorifexists").parquet(
+        f"{run.staged_root}_manifest/{uuid.uuid4().hex}"
+    )
     return rows
 
 
