@@ -27,14 +27,25 @@ def row_groups(df: DataFrame, batch: str = "file_id") -> DataFrame:
 
 
 def batch_check_counts(
-    df: DataFrame, checks: Sequence[dict], batch: str = "file_id", extra: Sequence[Column] = ()
+    df: DataFrame,
+    checks: Sequence[dict],
+    batch: str = "file_id",
+    extra: Sequence[Column] = (),
+    distinct_input: bool = False,
 ) -> DataFrame:
     """Per batch: ``rows``, ``distinct_rows``, one null count per null check and
-    any ``extra`` aggregates over the distinct rows (one pass for all)."""
+    any ``extra`` aggregates over the distinct rows (one pass for all).
+
+    ``distinct_input=True`` says the rows are already distinct per batch, so
+    they are counted directly instead of being grouped by every column first.
+    """
     for chk in checks:
         if chk.get("type") not in CHECK_TYPES:
             raise ValueError(f"unknown check {chk.get('type')!r}")
-    groups = row_groups(df, batch)
+    if distinct_input:
+        groups = df.withColumn("_n", F.lit(1).cast("long"))
+    else:
+        groups = row_groups(df, batch)
     aggs = [F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")]
     for i, chk in enumerate(checks):
         if chk["type"] == "check_column_null":

@@ -252,6 +252,7 @@ class Run:
     staged_root: str
     text_columns: list[str]
     seeded: bool = False
+    distinct: bool = False
     columns: list[dict] | None = None
     profile: DataFrame | None = None
 
@@ -289,7 +290,17 @@ def open_run(
         pending.unpersist()
         return None
     applied = applied.cache()
-    t = transformed(records.join(applied.select(BATCH_ID), BATCH_ID, "left_semi"), spec)
+    batch_records = records.join(applied.select(BATCH_ID), BATCH_ID, "left_semi")
+    steps = spec.get("transformation") or []
+    distinct = bool(steps) and steps[-1].get("type") == "remove_duplicates"
+    if distinct:
+        # The transforms are row-wise apart from de-duplication, so ending with
+        # it means: map every row, then one distinct.  That distinct is computed
+        # once and written, and staging and the checks both read it.
+        work_root(spark)
+        t = transformed(batch_records, spec, dedupe=False).dropDuplicates().checkpoint(eager=True)
+    else:
+        t = transformed(batch_records, spec)
     text_columns = [f.name for f in t.schema.fields if f.name not in (BATCH_ID, FILE_NAME)] + TEXT_AUDIT
     return Run(
         spec=spec,
@@ -303,6 +314,7 @@ def open_run(
         staged_root=f"{staging}/{spec['target']}",
         text_columns=text_columns,
         seeded=seeded,
+        distinct=distinct,
     )
 
 
@@ -313,7 +325,9 @@ def profile_batches(run: Run) -> DataFrame:
     if run.profile is None:
         values = [f.name for f in run.transformed.schema.fields if f.name not in (BATCH_ID, FILE_NAME)]
         present = [F.max(_q(c).isNotNull()).alias(f"_has_{i}") for i, c in enumerate(values)]
-        run.profile = batch_check_counts(run.transformed, run.spec.get("data_quality") or [], BATCH_ID, extra=present).cache()
+        run.profile = batch_check_counts(
+            run.transformed, run.spec.get("data_quality") or [], BATCH_ID, extra=present, distinct_input=run.distinct
+        ).cache()
     return run.profile
 
 
