@@ -44,10 +44,13 @@ def write_batches(df: DataFrame, root: str, batch: str = "batch") -> None:
 
     Dynamic partition overwrite replaces an earlier staged batch of the same
     version and leaves the other batches in place.  ``batch`` is a copy of the
-    version, so the audit column itself stays inside the files.
+    version, so the audit column itself stays inside the files.  The rebalance
+    hint groups rows by batch but lets adaptive execution split a large batch
+    over several tasks (and files) and merge small ones, so no delivery is
+    written by a single task.
     """
     (
-        df.repartition(batch)
+        df.hint("rebalance", batch)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .options(**WRITE_OPTIONS)
