@@ -4,7 +4,6 @@ import datetime as dt
 import math
 import uuid
 
-from pyspark.sql import functions as F
 
 from strata.plans.web import WEB_SCHEMA, parsed
 from strata.session import work_root
@@ -118,7 +117,6 @@ def test_file_name_of_row_is_decoded(spark):
     fs.rename(src, dest)
     got = read_delivered(spark, [f"{root}/42/"], CUSTOMER_RECORD_FIELDS).select("file_id", "file_name", "C_CUSTOMER_ID").collect()
     assert [tuple(r) for r in got] == [(42, "b 1+x.v2.txt", "K1")]
-    assert F.col("x") is not None
 
 
 def test_events_table_round_trip(spark):
