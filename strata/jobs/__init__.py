@@ -701,7 +701,9 @@ def delivery_correction_diff(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy("file_name", KEY)
         .agg(F.array_sort(F.collect_set(F.struct("pos", "column"))).alias("_cols"))
     )
-    j = row_sets.join(col_diff, ["file_name", KEY], "left")
+    # Null keys form one group of their own, so the join compares keys null-safe.
+    cd = col_diff.select(F.col("file_name").alias("_fn"), F.col(KEY).alias("_k"), "_cols")
+    j = row_sets.join(cd, (F.col("file_name") == F.col("_fn")) & F.col(KEY).eqNullSafe(F.col("_k")), "left")
     change = F.when(~F.col("in_new"), "withdrawn").when(~F.col("in_old"), "added").otherwise("changed")
     return j.select(
         "file_name",

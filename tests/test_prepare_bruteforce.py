@@ -70,3 +70,45 @@ def test_prepare_matches_brute_force(spark, sf):
     for file_id in [jobs.default_file_id(spark, folder), int(listing.file_id.min()), *corrected]:
         got = sorted((tuple(r) for r in jobs.prepare_batch_for_merge(spark, folder, int(file_id)).collect()), key=repr)
         assert got == brute_force(folder, int(file_id)), file_id
+
+
+COLUMNS = [
+    "c_customer_id", "c_customer_sk", "c_salutation", "c_preferred_cust_flag", "c_birth_day", "c_birth_month",
+    "c_birth_year", "c_birth_country", "c_login", "c_acctbal", "c_last_review_date_sk", "c_email_domain",
+    "created_by", "c_prefs",
+]
+
+
+def correction_diff(folder):
+    listing = pd.read_parquet(f"{folder}/delivery_files.parquet")
+    listing = listing[listing.feed == "customer"]
+    out = []
+    for new in listing.to_dict("records"):
+        earlier = listing[(listing.file_name == new["file_name"]) & (listing.arrived_at < new["arrived_at"])]
+        if earlier.empty:
+            continue
+        old_id = int(earlier.sort_values(["arrived_at", "file_id"]).iloc[-1]["file_id"])
+        sides = {}
+        for side, fid in (("old", old_id), ("new", int(new["file_id"]))):
+            for row in brute_force(folder, fid):
+                sides.setdefault(row[0], {"old": set(), "new": set()})[side].add(row[:-1])
+        for key, s in sides.items():
+            if s["old"] == s["new"]:
+                continue
+            change = "withdrawn" if not s["new"] else "added" if not s["old"] else "changed"
+            cols = [
+                c for i, c in enumerate(COLUMNS)
+                if c != "created_by" and {r[i] for r in s["old"]} != {r[i] for r in s["new"]}
+            ]
+            out.append((new["file_name"], key, change, tuple(cols)))
+    return sorted(out, key=repr)
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_correction_diff_matches_brute_force(spark, sf):
+    folder = data_dir(sf)
+    got = sorted(
+        ((r["file_name"], r["c_customer_id"], r["change"], tuple(r["changed_columns"])) for r in jobs.delivery_correction_diff(spark, folder).collect()),
+        key=repr,
+    )
+    assert got == correction_diff(folder)
