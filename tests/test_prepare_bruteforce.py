@@ -112,3 +112,39 @@ def test_correction_diff_matches_brute_force(spark, sf):
         key=repr,
     )
     assert got == correction_diff(folder)
+
+
+def new_and_changed(folder, file_id):
+    hist = pd.read_parquet(f"{folder}/customer_history.parquet")
+    hist = hist.astype(object).where(hist.notna(), None)
+    ok = [r[:-1] for r in brute_force(folder, file_id) if r[-1] == "ok"]
+    keys = set(hist.c_customer_id.dropna())
+    new = [r for r in ok if r[0] is None or r[0] not in keys]
+    compare = COLUMNS[1:12]
+    opened = {}
+    for h in hist[hist.is_current == "Y"].to_dict("records"):
+        if h["c_customer_id"] is None:
+            continue
+        cur = opened.get(h["c_customer_id"])
+        if cur is None or (h["created_by"], h["etl_datetime"]) > (cur["created_by"], cur["etl_datetime"]):
+            opened[h["c_customer_id"]] = h
+    changed = []
+    for r in ok:
+        o = opened.get(r[0])
+        if o is None or not (o["created_by"] <= r[12]):
+            continue
+        row = dict(zip(COLUMNS, r))
+        if any(o[c] is not None and row[c] is not None and o[c] != row[c] for c in compare):
+            changed.append(r)
+    return sorted(new, key=repr), sorted(changed, key=repr)
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_new_and_changed_rows_match_brute_force(spark, sf):
+    folder = data_dir(sf)
+    file_id = jobs.default_file_id(spark, folder)
+    want_new, want_changed = new_and_changed(folder, file_id)
+    got_new = sorted((tuple(r) for r in jobs.scd2_new_rows(spark, folder, file_id).collect()), key=repr)
+    got_changed = sorted((tuple(r) for r in jobs.scd2_changed_rows(spark, folder, file_id).collect()), key=repr)
+    assert got_new == want_new
+    assert got_changed == want_changed
