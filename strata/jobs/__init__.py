@@ -420,7 +420,13 @@ def _rebuild(spark: SparkSession, folder: str, null_safe: bool) -> DataFrame:
     wh = _wh(spark, folder)
     files = ledger_src.latest_per_version(_customer_files(wh))
     spec = _spec(wh)
-    records = wh.customer_records.join(files.select("file_id"), "file_id", "left_semi")
+    # A batch is one delivery: its version comes from the listing, even where a
+    # record carries another file's name.
+    records = (
+        wh.customer_records.drop("file_name")
+        .join(files.select("file_id", "file_name"), "file_id")
+        .select(wh.customer_records.columns)
+    )
     prepared = customer.prepare(records, spec, distinct=False)
     ok = customer.ok_rows(prepared, KEY).join(
         files.select("file_id", F.date_trunc("second", "arrived_at").alias("_batch_ts")), "file_id"

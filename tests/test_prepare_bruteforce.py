@@ -10,9 +10,11 @@ from strata import jobs
 from tests.conftest import data_dir
 
 
-def brute_force(folder, file_id):
+def brute_force(folder, file_id, file_name=None):
     r = pd.read_parquet(f"{folder}/customer_records.parquet")
     r = r[r.file_id == file_id]
+    if file_name is not None:
+        r = r.assign(file_name=file_name)
     out = []
     for rec in r.to_dict("records"):
         email = rec["C_EMAIL_ADDRESS"]
@@ -148,3 +150,50 @@ def test_new_and_changed_rows_match_brute_force(spark, sf):
     got_changed = sorted((tuple(r) for r in jobs.scd2_changed_rows(spark, folder, file_id).collect()), key=repr)
     assert got_new == want_new
     assert got_changed == want_changed
+
+
+def rebuild(folder, null_safe=False):
+    listing = pd.read_parquet(f"{folder}/delivery_files.parquet")
+    listing = listing[listing.feed == "customer"].copy()
+    listing["version"] = listing.file_name.str.rsplit(".", n=1).str[0]
+    latest = listing.sort_values(["arrived_at", "file_id"]).groupby("version").tail(1).sort_values("version")
+    values = [c for c in COLUMNS if c != "created_by"]
+    rows, opened = [], {}
+    for f in latest.to_dict("records"):
+        ts = f["arrived_at"].floor("s").tz_convert("UTC").tz_localize(None).to_pydatetime()
+        batch = [dict(zip(COLUMNS, r[:-1])) for r in brute_force(folder, int(f["file_id"]), f["file_name"]) if r[-1] == "ok"]
+        present = {c: any(b[c] is not None for b in batch) for c in values}
+        for b in batch:
+            new = {**{c: b[c] for c in values}, "is_current": "Y", "etl_datetime": ts, "created_by": f["version"], "deactivated_date": None}
+            k = b["c_customer_id"]
+            if k is None:
+                rows.append(new)
+                continue
+            o = opened.get(k)
+            if o is None:
+                diff = True
+            elif null_safe:
+                diff = any(present[c] and o[c] != b[c] for c in values[1:])
+            else:
+                diff = any(o[c] is not None and b[c] is not None and o[c] != b[c] for c in values[1:])
+            if o is not None and not (o["created_by"] <= f["version"] and diff):
+                continue
+            if o is not None:
+                o["is_current"], o["deactivated_date"] = "N", ts
+            rows.append(new)
+            opened[k] = new
+    return sorted((tuple(r[c] for c in values + ["is_current", "etl_datetime", "created_by", "deactivated_date"]) for r in rows), key=repr)
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_rebuild_matches_brute_force(spark, sf):
+    folder = data_dir(sf)
+    got = jobs.customer_history_rebuild(spark, folder).collect()
+    assert sorted((tuple(r) for r in got), key=repr) == rebuild(folder)
+
+
+def test_null_safe_rebuild_matches_brute_force(spark):
+    folder = data_dir("sf0.01")
+    values = [c for c in COLUMNS if c != "created_by"]
+    got = jobs.scd2_null_safe_rebuild(spark, folder).select(*values, "is_current", "etl_datetime", "created_by", "deactivated_date").collect()
+    assert sorted((tuple(r) for r in got), key=repr) == rebuild(folder, null_safe=True)
