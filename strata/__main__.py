@@ -12,7 +12,7 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from strata import jobs
 
@@ -23,6 +23,7 @@ def available() -> list[str]:
         for n, f in vars(jobs).items()
         if inspect.isfunction(f) and not n.startswith("_") and f.__module__ == jobs.__name__
         and list(inspect.signature(f).parameters)[:2] == ["spark", "folder"]
+        and inspect.signature(f).return_annotation in ("DataFrame", DataFrame)
     )
 
 
