@@ -137,3 +137,32 @@ def test_failed_checks_can_stop_the_run(spark):
     from strata.sources import snapshots
 
     assert snapshots.latest_version(spark, f"{work}/store") is None
+
+
+def test_restart_after_interruptions(spark):
+    from strata.sources import snapshots
+
+    folder = data_dir("sf0.001")
+    wh = Warehouse(spark, folder)
+    spec = load_spec(wh.job_specs, "customer_staging")
+    work = new_work_dir(spark, "restart")
+    args = dict(
+        delivery_files=wh.delivery_files,
+        processed_files=wh.processed_files,
+        records=wh.customer_records,
+        history=wh.customer_history,
+        run_ts=jobs.DEFAULT_RUN_TS,
+        store=f"{work}/store",
+        staging=f"{work}/staging",
+    )
+    customer.run_raw_to_staging(spark, spec, stop_after="stage", **args)
+    customer.run_raw_to_staging(spark, spec, stop_after="load", **args)
+    # Readers still see no new table after the interrupted attempts.
+    assert snapshots.latest_version(spark, f"{work}/store") is None
+    resumed = customer.run_raw_to_staging(spark, spec, **args).select(jobs.MERGED)
+    assert spark_rows(resumed) == spark_rows(jobs.customer_raw_to_staging(spark, folder))
+    ledger = snapshots.read_part(spark, f"{work}/store", "ledger")
+    pending, _ = customer.batch_files(wh.delivery_files, wh.processed_files, spec["source"])
+    assert ledger.count() == wh.processed_files.count() + pending.count()
+    added = ledger.join(wh.processed_files.select("run_id").distinct(), "run_id", "left_anti")
+    assert added.groupBy("file_path", "modified_at").count().where("count > 1").count() == 0
