@@ -1027,3 +1027,32 @@ def batch_load_summary(spark: SparkSession, folder: str, run_ts: str = DEFAULT_R
         F.coalesce("delivered", zero).alias("delivered"),
         *[applied_only(c).cast("long").alias(c) for c in ("distinct_rows", "null_keys", "too_long", "conflict", "loadable", "inserted")],
     )
+
+
+def dimension_changes_between(
+    spark: SparkSession, folder: str, start: str = "2024-02-01 00:00:00", end: str = "2024-03-01 00:00:00"
+) -> DataFrame:
+    """Keys whose customer dimension differs between two moments.
+
+    Compares the dimension valid at ``start`` with the one valid at ``end``:
+    'added' (key only valid at end), 'removed' (only at start) or 'changed'
+    (valid at both, some attribute differs; nulls compared as values), with the
+    sorted changed columns.  Both sides hold one row per key, so the full outer
+    join on the key has no hot key.
+    """
+    hist = _wh(spark, folder).customer_history
+    cols = [c for c in HISTORY_VALUE_COLUMNS if c != KEY]
+    a = history.as_of(hist, KEY, start).select(KEY, F.struct(*cols).alias("a"))
+    b = history.as_of(hist, KEY, end).select(KEY, F.struct(*cols).alias("b"))
+    j = a.join(b, KEY, "full")
+    changed = F.filter(
+        F.array(*[F.when(~F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")), F.lit(c)) for c in sorted(cols)]),
+        lambda x: x.isNotNull(),
+    )
+    change = F.when(F.col("a").isNull(), "added").when(F.col("b").isNull(), "removed").otherwise("changed")
+    out = j.select(KEY, change.alias("change"), changed.alias("_changed"))
+    return out.where((F.col("change") != "changed") | (F.size("_changed") > 0)).select(
+        KEY,
+        "change",
+        F.when(F.col("change") == "changed", F.col("_changed")).otherwise(F.array().cast("array<string>")).alias("changed_columns"),
+    )

@@ -197,3 +197,23 @@ def test_null_safe_rebuild_matches_brute_force(spark):
     values = [c for c in COLUMNS if c != "created_by"]
     got = jobs.scd2_null_safe_rebuild(spark, folder).select(*values, "is_current", "etl_datetime", "created_by", "deactivated_date").collect()
     assert sorted((tuple(r) for r in got), key=repr) == rebuild(folder, null_safe=True)
+
+
+def test_dimension_changes_match_brute_force(spark):
+    folder = data_dir("odd")
+    start, end = "2024-02-01 00:00:00", "2024-03-01 00:00:00"
+    a = {r["c_customer_id"]: r for r in jobs.customers_as_of(spark, folder, start).collect()}
+    b = {r["c_customer_id"]: r for r in jobs.customers_as_of(spark, folder, end).collect()}
+    cols = sorted(c for c in COLUMNS[1:12])
+    want = []
+    for k in set(a) | set(b):
+        if k not in a:
+            want.append((k, "added", ()))
+        elif k not in b:
+            want.append((k, "removed", ()))
+        else:
+            diff = tuple(c for c in cols if a[k][c] != b[k][c])
+            if diff:
+                want.append((k, "changed", diff))
+    got = [(r["c_customer_id"], r["change"], tuple(r["changed_columns"])) for r in jobs.dimension_changes_between(spark, folder, start, end).collect()]
+    assert sorted(got) == sorted(want)
