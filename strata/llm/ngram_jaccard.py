@@ -262,23 +262,31 @@ def similar_sets(sets: DataFrame, percent: int) -> DataFrame:
     # A partner shares one of the rarest few: all of a set's own n-grams stand
     # behind the shared ones, so of the latter these many remain in the prefix.
     rare = F.expr(f"size(tokens) - cast(ceil(size * {percent} / 100D) as int) + 1")
-    posted = sets.select("set_id", "size", F.explode(F.slice("tokens", -rare, rare)).alias("token"))
+    posted = sets.select(
+        "set_id", "size", F.size("tokens").alias("shared"), F.posexplode(F.reverse(F.slice("tokens", -rare, rare))).alias("place", "token")
+    )
+    # ``held``: the set's n-grams at least as common as this one.
+    posted = posted.select("token", "set_id", "size", (F.col("shared") - F.col("place")).alias("held"), (F.col("shared") / F.col("size")).alias("part"))
     posted = saved(posted, "ngram-postings")
 
-    firsts = posted.groupBy("token").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high")
-    stars = posted.join(firsts, "token").select("set_id", F.explode(F.array("low", "high")).alias("hub"))
-    stars = stars.where("set_id <> hub").select(F.least("set_id", "hub").alias("a"), F.greatest("set_id", "hub").alias("b")).distinct()
+    # The holder with the largest shared part is the likeliest origin of the others.
+    hubs = posted.groupBy("token").agg(F.max_by("set_id", F.struct("part", "set_id")).alias("hub"), F.count(F.lit(1)).alias("holders"))
+    stars = posted.join(hubs.where("holders > 1"), "token").where("set_id <> hub")
+    stars = stars.select(F.least("set_id", "hub").alias("a"), F.greatest("set_id", "hub").alias("b")).distinct()
     links = saved(linked_pairs(stars, sets, percent), "ngram-links")
     groups = connected_components(links)
 
-    in_group = posted.join(groups, F.col("set_id") == F.col("node"), "left").select("token", "set_id", "size", F.coalesce("root", "set_id").alias("root"))
-    mixed = in_group.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("token")
-    in_group = saved(in_group.join(mixed, "token"), "ngram-open")
-    other = in_group.select("token", F.col("set_id").alias("b"), F.col("size").alias("size_b"), F.col("root").alias("root_b"))
-    near = (F.col("root") < F.col("root_b")) & (F.col("size") * 100 >= F.col("size_b") * percent) & (F.col("size_b") * 100 >= F.col("size") * percent)
-    pairs = in_group.join(other, "token").where(near).select(F.least("set_id", "b").alias("a"), F.greatest("set_id", "b").alias("b")).distinct()
-    more = linked_pairs(pairs, sets, percent)
-    return connected_components(links.unionByName(more))
+    placed = posted.join(groups, F.col("set_id") == F.col("node"), "left")
+    placed = placed.select("token", "set_id", "size", "held", F.coalesce("root", "set_id").alias("root"))
+    split = placed.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("token")
+    placed = saved(placed.join(split, "token"), "ngram-open")
+    other = placed.select("token", *[F.col(c).alias(f"{c}_b") for c in ("set_id", "size", "held", "root")])
+    # At the rarest n-gram that two sets share, their overlap is at most what either
+    # holds of those as common; few pairs that are not linked pass this.
+    enough = F.least("held", "held_b") * (100 + percent) >= percent * (F.col("size") + F.col("size_b"))
+    pairs = placed.join(other, "token").where((F.col("root") < F.col("root_b")) & enough)
+    pairs = pairs.select(F.least("set_id", "set_id_b").alias("a"), F.greatest("set_id", "set_id_b").alias("b")).distinct()
+    return connected_components(links.unionByName(linked_pairs(pairs, sets, percent)))
 
 
 def ngram_groups(docs: DataFrame, words: int = 5, percent: int = 75, parts: int | None = None) -> DataFrame:
