@@ -27,8 +27,8 @@ from strata.llm.tables import read
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _NONE = np.int64(1 << 40)
-_SLICE_CHARS = 4_000_000
-_KNOWN_WORDS = 600_000
+_SLICE_CHARS = 2_000_000
+_KNOWN_WORDS = 300_000
 
 
 class Vocabulary:

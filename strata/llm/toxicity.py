@@ -29,7 +29,7 @@ from strata.llm.tables import read
 
 _TOKENS = re.compile(r"[^\W\d_]+").findall
 _SPANS = re.compile(r"[^\W\d_]+").finditer
-_MEMORY = 500_000
+_MEMORY = 200_000
 
 
 @dataclass
