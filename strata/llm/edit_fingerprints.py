@@ -141,7 +141,7 @@ def with_neighbour(docs: DataFrame, parts: int) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     docs = docs.withColumn("tie", F.xxhash64("text")).withColumn("key", F.col("doc_id").cast("double"))
     cuts = docs.select("key").na.drop().approxQuantile("key", [i / parts for i in range(1, parts)], 0.2 / parts)
-    ranges = Bucketizer(splits=[-float("inf"), *sorted(set(cuts)), float("inf")], inputCol="key", outputCol="range", handleInvalid="keep")
+    ranges = Bucketizer(splits=[-float("inf"), *sorted(set(cuts) or {0.0}), float("inf")], inputCol="key", outputCol="range", handleInvalid="keep")
     docs = ranges.transform(docs).withColumn("range", F.when(F.col("key").isNull(), -1).otherwise(F.col("range")).cast("int"))
     firsts = docs.groupBy("range").agg(F.max(F.struct("doc_id", "tie")).alias("first"))
     # One row a range: bounded by ``parts``, so it is listed on the driver and broadcast.
