@@ -428,21 +428,15 @@ def _rebuild(spark: SparkSession, folder: str, null_safe: bool) -> DataFrame:
         .select(wh.customer_records.columns)
     )
     prepared = customer.prepare(records, spec, distinct=False)
+    customer.save_rejected(prepared, KEY, new_work_dir(spark, "rebuild_quarantine"))
     ok = customer.ok_rows(prepared, KEY).join(
         files.select("file_id", F.date_trunc("second", "arrived_at").alias("_batch_ts")), "file_id"
     )
     values = HISTORY_VALUE_COLUMNS + ["c_prefs"]
-    present = None
-    if null_safe:
-        carried = prepared.groupBy("file_id").agg(
-            F.struct([F.max(F.col(c).isNotNull()).alias(c) for c in values if c != KEY]).alias("_present")
-        )
-        ok = ok.join(carried, "file_id")
-        present = "_present"
     empty = scd2.empty_history(spark, prepared.select(values).schema)
     work_root(spark)
     merged = scd2.replay(
-        empty, ok.drop("file_id"), KEY, batch_ts="_batch_ts", null_safe=null_safe, present=present, materialize=True
+        empty, ok.drop("file_id"), KEY, batch_ts="_batch_ts", null_safe=null_safe, materialize=True
     )
     store = new_work_dir(spark, "history_rebuild")
     snapshots.publish(spark, store, {"history": merged}, meta={"step": "rebuild", "null_safe": null_safe})
@@ -455,7 +449,9 @@ def customer_history_rebuild(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scd2_null_safe_rebuild(spark: SparkSession, folder: str) -> DataFrame:
-    """Rebuild with null-aware comparison: a change from or to null is a version."""
+    """Rebuild with null-aware comparison: a change from or to null is a version.
+
+    The records table has every column in every batch, so all columns are compared."""
     return _rebuild(spark, folder, null_safe=True).select(MERGED)
 
 
@@ -483,7 +479,7 @@ def customer_raw_to_staging(spark: SparkSession, folder: str, run_ts: str = DEFA
     """Run the customer job once against a fresh copy of the target."""
     wh = _wh(spark, folder)
     work = work or new_work_dir(spark, "customer_raw_to_staging")
-    return customer.run_raw_to_staging(
+    result = customer.run_raw_to_staging(
         spark,
         _spec(wh),
         delivery_files=wh.delivery_files,
@@ -493,7 +489,20 @@ def customer_raw_to_staging(spark: SparkSession, folder: str, run_ts: str = DEFA
         run_ts=run_ts,
         store=f"{work}/store",
         staging=f"{work}/staging",
-    ).select(MERGED)
+    )
+    return _merged(result)
+
+
+def _merged(history: DataFrame) -> DataFrame:
+    """The job's columns; a history that no run has extended yet lacks some."""
+    missing = {c: F.lit(None).cast("string") for c in MERGED if c not in history.columns}
+    return history.withColumns(missing).select(MERGED)
+
+
+def _nothing_staged(wh: Warehouse, run_ts: str) -> DataFrame:
+    """The staged columns without rows, for a run that finds nothing pending."""
+    none = customer.transformed(wh.customer_records.where("false"), _spec(wh))
+    return customer.stage_rows(none, _customer_files(wh), run_ts)
 
 
 def customer_ingest_stage(spark: SparkSession, folder: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
@@ -501,7 +510,8 @@ def customer_ingest_stage(spark: SparkSession, folder: str, run_ts: str = DEFAUL
     work = new_work_dir(spark, "customer_ingest_stage")
     wh, run = _open_customer_run(spark, folder, run_ts, work)
     if run is None:
-        return spark.createDataFrame([], "batch string")
+        none = _nothing_staged(wh, run_ts)
+        return none.select("batch", *[F.col(c).cast("string").alias(c) for c in none.columns if c != "batch"])
     customer.report_quality(run, f"{work}/staging")
     customer.stage(run)
     text = customer.read_staged(spark, run)
@@ -531,7 +541,7 @@ def customer_history_load(spark: SparkSession, folder: str, run_ts: str = DEFAUL
     work = new_work_dir(spark, "customer_history_load")
     wh, run = _open_customer_run(spark, folder, run_ts, work)
     if run is None:
-        return wh.customer_history.withColumn("c_prefs", F.lit(None).cast("string")).select(MERGED)
+        return _merged(wh.customer_history)
     customer.stage(run)
     customer.reconcile(run)
     tagged = customer.load(spark, run, tag="_origin")
@@ -544,12 +554,16 @@ def staged_csv_read(spark: SparkSession, folder: str, run_ts: str = DEFAULT_RUN_
 
     work = new_work_dir(spark, "staged_csv_read")
     wh, run = _open_customer_run(spark, folder, run_ts, work)
-    customer.stage(run)
-    text = customer.read_staged(spark, run)
+    if run is None:
+        text = _nothing_staged(wh, run_ts)
+        text_columns = [c for c in text.columns if c != "batch"]
+    else:
+        customer.stage(run)
+        text, text_columns = customer.read_staged(spark, run), run.text_columns
     longs = {"C_CUSTOMER_SK", "C_BIRTH_DAY", "C_BIRTH_MONTH", "C_BIRTH_YEAR", "C_ACCTBAL", "C_LAST_REVIEW_DATE_SK"}
     times = {"ETL_DATETIME", "DEACTIVATED_DATE"}
     sel = [F.col("batch")]
-    for c in run.text_columns:
+    for c in text_columns:
         kind = "bigint" if c in longs else "timestamp" if c in times else "string"
         sel.append(cast_text(F.col(c), kind).alias(c))
     return text.select(sel)
@@ -597,7 +611,7 @@ def scd2_replay_delta(spark: SparkSession, folder: str, run_ts: str = DEFAULT_RU
     work = new_work_dir(spark, "scd2_replay_delta")
     wh, run = _open_customer_run(spark, folder, run_ts, work)
     if run is None:
-        return spark.createDataFrame([], "action string").select("action", *[F.lit(None).alias(c) for c in MERGED])
+        return _merged(wh.customer_history.where("false")).select(F.lit("insert").alias("action"), *MERGED)
     customer.stage(run)
     customer.reconcile(run)
     parts = customer.load(spark, run, parts=True)
@@ -643,7 +657,7 @@ def late_changes_dropped(spark: SparkSession, folder: str) -> DataFrame:
     records = wh.customer_records.join(pending.select("file_id"), "file_id", "left_semi")
     ok = customer.ok_rows(customer.prepare(records, _spec(wh), distinct=False), KEY)
     compare = [c for c in HISTORY_VALUE_COLUMNS if c != KEY]
-    state = scd2.open_row_state(wh.customer_history, KEY, compare).where(F.col("o").isNotNull())
+    state = scd2.open_row_state(wh.customer_history, KEY, compare)
     j = ok.join(state, KEY)
     cond = (F.col("o.v") > F.col("created_by")) & scd2.differs(F.col("o.vals"), F.struct(*compare), compare)
     return j.where(cond).select("file_id", F.col("created_by").alias("version"), KEY, F.col("o.v").alias("open_version"))
@@ -938,7 +952,7 @@ def customer_job_restart(spark: SparkSession, folder: str, run_ts: str = DEFAULT
     customer.run_raw_to_staging(spark, spec, stop_after="stage", **args)
     customer.run_raw_to_staging(spark, spec, stop_after="load", **args)
     customer.run_raw_to_staging(spark, spec, **args)
-    return customer.run_raw_to_staging(spark, spec, **args).select(MERGED)
+    return _merged(customer.run_raw_to_staging(spark, spec, **args))
 
 
 # ----------------------------------------------------------------- files

@@ -97,11 +97,12 @@ def _open(audit: Audit) -> Column:
 
 
 def open_row_state(history: DataFrame, key: str, columns: Sequence[str], audit: Audit = LOWER) -> DataFrame:
-    """One row per non-null key of ``history``: the key and its open row ``o``.
+    """One row per key of ``history`` that has an open row: the key and that row ``o``.
 
     ``o`` is a struct ``(v, t, vals)`` of the open row with the greatest version
-    then latest ingest time, or null when the key has no open row.  Computed
-    with a partial (map-side) aggregate, so hot keys cost no skew.
+    then latest ingest time.  Closed rows take no part in a merge and are filtered
+    out by the scan.  Computed with a partial (map-side) aggregate, so hot keys
+    cost no skew.
     """
     o = F.struct(
         _q(audit.created_by).alias("v"),
@@ -109,9 +110,9 @@ def open_row_state(history: DataFrame, key: str, columns: Sequence[str], audit:
         F.struct([_q(c) for c in columns]).alias("vals"),
     )
     return (
-        history.where(_q(key).isNotNull())
+        history.where(_q(key).isNotNull() & (_q(audit.is_current) == F.lit("Y")))
         .groupBy(_q(key).alias(key))
-        .agg(F.max(F.when(_open(audit), o)).alias("o"))
+        .agg(F.max(o).alias("o"))
     )
 
 
@@ -139,7 +140,7 @@ def changed_rows(
     """
     audit_set = set(audit.names)
     cols = [c for c in batch.columns if c in history.columns and c not in audit_set and c != key]
-    state = open_row_state(history, key, cols, audit).where(F.col("o").isNotNull())
+    state = open_row_state(history, key, cols, audit)
     b = batch.alias("b")
     joined = b.join(state.alias("s"), on=key, how="inner")
     cond = (F.col("o.v") <= F.col(f"b.`{audit.created_by}`")) & differs(
@@ -257,8 +258,7 @@ def replay(
     j = grouped.join(state, on=key, how="left")
 
     init = F.struct(
-        F.coalesce(F.col("known"), F.lit(False)).alias("known"),
-        F.col("o").isNotNull().alias("has_open"),
+        F.coalesce(F.col("known"), F.lit(False)).alias("has_open"),
         F.col("o.v").alias("ov"),
         F.col("o.vals").alias("ovals"),
         F.array().cast(T.ArrayType(T.BooleanType())).alias("flags"),
@@ -266,9 +266,8 @@ def replay(
 
     def step(acc: Column, x: Column) -> Column:
         diff = differs(acc["ovals"], x["vals"], compare, null_safe, x["p"] if null_safe else None)
-        ins = (~acc["known"]) | (~acc["has_open"]) | ((acc["ov"] <= x["v"]) & diff)
+        ins = (~acc["has_open"]) | ((acc["ov"] <= x["v"]) & diff)
         return F.struct(
-            F.lit(True).alias("known"),
             (acc["has_open"] | ins).alias("has_open"),
             F.when(ins, x["v"]).otherwise(acc["ov"]).alias("ov"),
             F.when(ins, x["vals"]).otherwise(acc["ovals"]).alias("ovals"),

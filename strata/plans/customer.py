@@ -129,6 +129,13 @@ def ok_rows(prepared: DataFrame, key: str, batch: str = BATCH_ID) -> DataFrame:
     return keyed.unionByName(nulls)
 
 
+def save_rejected(prepared: DataFrame, key: str, path: str, batch: str = BATCH_ID) -> None:
+    """Write the rows that :func:`ok_rows` leaves out, each with its ``reason``
+    ('too_long' or 'conflict'), to the new folder ``path``."""
+    judged = with_status(prepared.dropDuplicates(), key, batch).where("status <> 'ok'")
+    judged.drop("_too_long").withColumnRenamed("status", "reason").write.parquet(path)
+
+
 def batch_files(delivery_files: DataFrame, processed_files: DataFrame, source: str) -> tuple[DataFrame, DataFrame]:
     """(pending files under ``source``, the ones applied: latest per version)."""
     listing = delivery_files.where(F.concat("source_dir", "file_name").startswith(source))
@@ -393,9 +400,12 @@ def read_staged(spark: SparkSession, run: Run) -> DataFrame:
 
 
 def load(spark: SparkSession, run: Run, parts: bool = False, tag: str | None = None):
-    """Cast the staged batches, set aside what cannot load and replay them."""
+    """Cast the staged batches, set aside what cannot load and replay them.
+
+    The rows set aside are written beside the staged batches, below ``quarantine``."""
     columns = run.columns or reconcile(run)
     prepared = load_staged(read_staged(spark, run), columns, run.key, distinct=False)
+    save_rejected(prepared, run.key, f"{run.staged_root.rpartition('/')[0]}/quarantine/{uuid.uuid4().hex}", "_batch")
     ok = ok_rows(prepared, run.key, batch="_batch").withColumn("_batch_ts", F.lit(run.run_ts).cast("timestamp"))
     work_root(spark)
     return scd2.replay(

@@ -38,15 +38,7 @@ def history_from_feed(
     # Rows equal only after rounding are one row.
     prepared = prepared.select(rounded + [audit.created_by, batch_ts]).dropDuplicates()
     empty = scd2.empty_history(feed.sparkSession, prepared.select(rounded).schema, audit)
-    present = None
-    if null_safe:
-        # A batch carries a column when some row of it holds a value there.
-        carried = prepared.groupBy(audit.created_by).agg(
-            F.struct([F.max(F.col(c).isNotNull()).alias(c) for c in rounded]).alias("_present")
-        )
-        prepared = prepared.join(F.broadcast(carried), audit.created_by)
-        present = "_present"
     work_root(feed.sparkSession)
     return scd2.replay(
-        empty, prepared, key, audit=audit, batch_ts=batch_ts, null_safe=null_safe, present=present, materialize=True
+        empty, prepared, key, audit=audit, batch_ts=batch_ts, null_safe=null_safe, materialize=True
     )

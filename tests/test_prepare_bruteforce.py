@@ -162,7 +162,6 @@ def rebuild(folder, null_safe=False):
     for f in latest.to_dict("records"):
         ts = f["arrived_at"].floor("s").tz_convert("UTC").tz_localize(None).to_pydatetime()
         batch = [dict(zip(COLUMNS, r[:-1])) for r in brute_force(folder, int(f["file_id"]), f["file_name"]) if r[-1] == "ok"]
-        present = {c: any(b[c] is not None for b in batch) for c in values}
         for b in batch:
             new = {**{c: b[c] for c in values}, "is_current": "Y", "etl_datetime": ts, "created_by": f["version"], "deactivated_date": None}
             k = b["c_customer_id"]
@@ -173,7 +172,7 @@ def rebuild(folder, null_safe=False):
             if o is None:
                 diff = True
             elif null_safe:
-                diff = any(present[c] and o[c] != b[c] for c in values[1:])
+                diff = any(o[c] != b[c] for c in values[1:])
             else:
                 diff = any(o[c] is not None and b[c] is not None and o[c] != b[c] for c in values[1:])
             if o is not None and not (o["created_by"] <= f["version"] and diff):
