@@ -8,7 +8,7 @@ and file ids chosen from the data.
 
 from __future__ import annotations
 
-import os
+import logging
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from strata.functions import email_domain, file_version, round_half_even
 from strata.operators import delivery, history, profile, scd2, sketches
-from strata.operators.crypto import encrypt_columns
+from strata.operators.crypto import encrypt_columns, key_from_file, new_key_file
 from strata.operators.quality import duplicate_counts, null_counts, quality_report
 from strata.operators.transforms import drop_columns, normalize_blanks
 from strata.plans import customer
@@ -26,6 +26,8 @@ from strata.sources import ledger as ledger_src
 from strata.sources import snapshots
 from strata.sources.tables import HISTORY_COLUMNS, HISTORY_VALUE_COLUMNS, Warehouse
 
+log = logging.getLogger(__name__)
+
 DEFAULT_RUN_TS = "2024-04-01 00:00:00"
 DEFAULT_AS_OF = "2024-02-15 12:00:00"
 STALE_DAYS = 30
@@ -276,18 +278,20 @@ def approx_top_email_domains(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.approx_top_values(domains, "c_email_domain", k=10, support=0.05)
 
 
-def encrypt_pii_fields(spark: SparkSession, folder: str, key_hex: str | None = None) -> DataFrame:
+def encrypt_pii_fields(spark: SparkSession, folder: str, key_file: str | None = None) -> DataFrame:
     """Encrypt names and email instead of dropping them.
 
-    The 256-bit key comes from ``key_hex`` or the ``strata.pii.key`` setting
-    (hex); without either, a fresh random key is used for this run only.
+    ``key_file``, or the ``strata.pii.key.file`` setting, names a text file with the
+    256-bit key in hex.  Without either, a new key is written to the work folder and
+    the log names its file.  Tasks read the key when they run; plans only show its path.
     """
     wh = _wh(spark, folder)
-    key_hex = key_hex or spark.conf.get("strata.pii.key", None) or os.urandom(32).hex()
-    if len(bytes.fromhex(key_hex)) != 32:
-        raise ValueError("the encryption key must be 256 bits")
+    key_file = key_file or spark.conf.get("strata.pii.key.file", None)
+    if not key_file:
+        key_file = new_key_file(spark, new_work_dir(spark, "pii-key"))
+        log.warning("personal data is encrypted with the new key in %s", key_file)
     r = wh.customer_records.withColumn("C_EMAIL_DOMAIN", email_domain("C_EMAIL_ADDRESS"))
-    out = encrypt_columns(r, ["C_FIRST_NAME", "C_LAST_NAME", "C_EMAIL_ADDRESS"], F.unhex(F.lit(key_hex)))
+    out = encrypt_columns(r, ["C_FIRST_NAME", "C_LAST_NAME", "C_EMAIL_ADDRESS"], key_from_file(spark, key_file))
     keep = [c for c in r.columns if c not in ("C_FIRST_NAME", "C_LAST_NAME", "C_EMAIL_ADDRESS", "C_EMAIL_DOMAIN")]
     return out.select(keep + ["C_FIRST_NAME", "C_LAST_NAME", "C_EMAIL_ADDRESS", "C_EMAIL_DOMAIN"])
 
@@ -680,57 +684,14 @@ def merge_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def delivery_correction_diff(spark: SparkSession, folder: str) -> DataFrame:
-    """What each corrected re-delivery changes against the file it replaces."""
+    """What each corrected re-delivery changes against the file it replaces.
+
+    Of a file corrected several times, each key shows the last correction that changed it."""
     wh = _wh(spark, folder)
-    files = _customer_files(wh).select("file_id", "file_name", "arrived_at")
-    a, b = files.alias("a"), files.alias("b")
-    # Listing rows only: each correction against the latest earlier file of its name.
-    pairs = (
-        a.join(b, (F.col("a.file_name") == F.col("b.file_name")) & (F.col("b.arrived_at") < F.col("a.arrived_at")))
-        .groupBy(F.col("a.file_id").alias("new_id"), F.col("a.file_name").alias("file_name"))
-        .agg(F.max(F.struct(F.col("b.arrived_at"), F.col("b.file_id")))["file_id"].alias("old_id"))
-    )
-    sides = pairs.select("file_name", F.col("old_id").alias("file_id"), F.lit("old").alias("side")).unionByName(
-        pairs.select("file_name", F.col("new_id").alias("file_id"), F.lit("new").alias("side"))
-    )
-    prepared = customer.prepare(wh.customer_records.join(sides.select("file_id"), "file_id", "left_semi"), _spec(wh))
-    cols = PREPARED
-    rows = prepared.join(sides, "file_id").select("file_name", "side", *cols)
-    compare = [c for c in cols if c != "created_by"]
-    row_sets = (
-        rows.groupBy("file_name", KEY, F.struct(*compare).alias("_r"))
-        .agg(F.collect_set("side").alias("_s"))
-        .groupBy("file_name", KEY)
-        .agg(
-            F.max(F.array_contains("_s", "old")).alias("in_old"),
-            F.max(F.array_contains("_s", "new")).alias("in_new"),
-            F.max(F.size("_s") == 1).alias("differs"),
-        )
-        .where("differs")
-    )
-    cells = rows.select(
-        "file_name",
-        KEY,
-        "side",
-        F.explode(F.array(*[F.struct(F.lit(i).alias("pos"), F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for i, c in enumerate(compare)])).alias("e"),
-    )
-    col_diff = (
-        cells.groupBy("file_name", KEY, "e.pos", "e.column", "e.value")
-        .agg(F.countDistinct("side").alias("_n"))
-        .where(F.col("_n") == 1)
-        .groupBy("file_name", KEY)
-        .agg(F.array_sort(F.collect_set(F.struct("pos", "column"))).alias("_cols"))
-    )
-    # Null keys form one group of their own, so the join compares keys null-safe.
-    cd = col_diff.select(F.col("file_name").alias("_fn"), F.col(KEY).alias("_k"), "_cols")
-    j = row_sets.join(cd, (F.col("file_name") == F.col("_fn")) & F.col(KEY).eqNullSafe(F.col("_k")), "left")
-    change = F.when(~F.col("in_new"), "withdrawn").when(~F.col("in_old"), "added").otherwise("changed")
-    return j.select(
-        "file_name",
-        KEY,
-        change.alias("change"),
-        F.coalesce(F.transform("_cols", lambda x: x["column"]), F.array().cast("array<string>")).alias("changed_columns"),
-    )
+    sides = delivery.correction_sides(_customer_files(wh))
+    records = wh.customer_records.join(sides.select("file_id").distinct(), "file_id", "left_semi")
+    rows = customer.prepare(records, _spec(wh)).join(sides, "file_id")
+    return delivery.correction_changes(rows, KEY, [c for c in PREPARED if c != "created_by"])
 
 
 # ----------------------------------------------------------------- web-shop export

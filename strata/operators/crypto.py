@@ -7,12 +7,28 @@ key or an altered value fails to decrypt.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def new_key_file(spark: SparkSession, path: str) -> str:
+    """Write a random 256-bit key in hex to the new text folder ``path``."""
+    spark.createDataFrame([(secrets.token_hex(32),)], "key string").coalesce(1).write.text(path)
+    return path
+
+
+def key_from_file(spark: SparkSession, path: str) -> Column:
+    """The key held by a text file, read when the query runs, so that no plan or event
+    log shows it.  A file without exactly one 256-bit hex key fails the query."""
+    lines = spark.read.text(path).select(F.trim("value").alias("key")).where("key <> ''")
+    one = lines.agg(F.count("key").alias("keys"), F.unhex(F.max("key")).alias("key"))
+    valid = (F.col("keys") == 1) & (F.length("key") == 32)
+    return one.select(F.when(valid, F.col("key")).otherwise(F.raise_error(F.lit("the key file must hold one 256-bit key in hex")))).scalar()
+
+
 def encrypt_columns(df: DataFrame, columns: Sequence[str], key: Column) -> DataFrame:
     """Replace each column by its ciphertext (binary); null stays null."""
     missing = [c for c in columns if c not in df.columns]

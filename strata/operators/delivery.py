@@ -68,3 +68,47 @@ def ledger_issues(processed: DataFrame, listing: DataFrame) -> DataFrame:
         .select("file_path", F.lit("repeated").alias("issue"), "entries")
     )
     return missing.unionByName(changed).unionByName(repeated).withColumn("entries", F.col("entries").cast("long"))
+
+
+def correction_sides(files: DataFrame) -> DataFrame:
+    """The two files of every correction: a file delivered again under its name, and the
+    latest earlier one.
+
+    Returns ``file_name``, ``correction`` (arrival and id of the newer file; orders the
+    corrections of a name), ``file_id`` and ``is_new``."""
+    new, old = files.alias("new"), files.alias("old")
+    pairs = new.join(old, (F.col("new.file_name") == F.col("old.file_name")) & (F.col("old.arrived_at") < F.col("new.arrived_at")))
+    pairs = pairs.groupBy("new.file_name", F.struct("new.arrived_at", "new.file_id").alias("correction")).agg(
+        F.max(F.struct("old.arrived_at", "old.file_id"))["file_id"].alias("replaced")
+    )
+    sides = F.array(
+        F.struct(F.col("correction.file_id").alias("file_id"), F.lit(True).alias("is_new")),
+        F.struct(F.col("replaced").alias("file_id"), F.lit(False).alias("is_new")),
+    )
+    return pairs.select("file_name", "correction", F.inline(sides))
+
+
+def correction_changes(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """Keys whose rows differ between the two files of a correction, and in which columns.
+
+    ``rows`` has ``file_name``, ``correction``, ``is_new`` and ``columns``.  Row order and
+    repeats do not matter; nulls compare as values.  A key that several corrections of a
+    file change appears once, with its last change."""
+    whole = F.struct(F.lit(-1).alias("pos"), F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}).alias("value"))
+    cells = [F.struct(F.lit(i).alias("pos"), F.col(c).cast("string").alias("value")) for i, c in enumerate(columns)]
+    cells = rows.select("file_name", "correction", F.col(key), "is_new", F.inline(F.array(whole, *cells)))
+    of_key = ["file_name", "correction", key]
+    seen = cells.groupBy(*of_key, "pos", "value").agg(F.max("is_new").alias("in_new"), F.min("is_new").alias("only_new"))
+    one_sided = F.col("in_new") == F.col("only_new")
+    keys = seen.groupBy(*of_key).agg(
+        F.max("in_new").alias("in_new"),
+        F.min("only_new").alias("only_new"),
+        F.max(one_sided & (F.col("pos") < 0)).alias("differs"),
+        F.array_sort(F.collect_set(F.when(one_sided & (F.col("pos") >= 0), F.col("pos")))).alias("changed"),
+    )
+    change = F.when(~F.col("in_new"), "withdrawn").when(F.col("only_new"), "added").otherwise("changed")
+    names = F.transform("changed", lambda i: F.get(F.array(*map(F.lit, columns)), i))
+    last = keys.where("differs").groupBy("file_name", key).agg(
+        F.max_by(F.struct(change.alias("change"), names.alias("changed_columns")), "correction").alias("last")
+    )
+    return last.select("file_name", key, "last.change", "last.changed_columns")
