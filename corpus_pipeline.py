@@ -17,9 +17,12 @@ TOXIC_FROM = 0.3
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop the documents that score as toxic; keep all others, null texts too."""
+    """Drop the documents that score as toxic; keep all others, null texts too.
+
+    Every kept row gets a ``row_id`` of its own, as ids may be missing or repeated.  It
+    is written with the stage's result, so all later reads see the same."""
     model = toxicity.train(docs, read(spark, folder, "labels"))
-    return toxicity.keep_clean(docs, model, TOXIC_FROM)
+    return toxicity.keep_clean(docs, model, TOXIC_FROM).withColumn("row_id", F.monotonically_increasing_id())
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -29,7 +32,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take words from each source by weight, repeating or cutting documents."""
-    return mixing.take_words(docs, mixing.mix_documents(docs))
+    return mixing.take_words(docs, mixing.mix_documents(docs)).drop("row_id")
 
 
 def tokenised(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -104,9 +104,11 @@ def mix_documents(
     the part of a last, broken pass.  ``taken`` never exceeds ``max_repeats *
     size``.  Null and empty texts have size 0 and take 0; null sources form one
     source, ordered last; repeated rows are separate documents; an empty table
-    gives an empty result.  The same rows and seed give the same mix.
+    gives an empty result.  The same rows and seed give the same mix.  If ``docs`` has
+    ``row_id``, a value of its own for every row, the result has it too.
     """
-    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"))
+    keys = [c for c in ("row_id",) if c in docs.columns]
+    sized = docs.select("doc_id", *keys, "source", word_count(F.col("text")).alias("size"), F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"))
     sized = saved(sized, "mix-sizes")
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = source_targets(totals, list(weights), share, max_repeats)
@@ -122,14 +124,14 @@ def mix_documents(
     shards = apportion(shards, ["source"], "shard_size", F.col("source_blocks"), [F.col("shard")])
     shards = shards.select(F.col("source").alias("in_source"), F.col("shard").alias("in_shard"), "shard_size", "blocks")
 
-    seeded = Window.partitionBy("source", "shard").orderBy("draw", F.col("doc_id").asc_nulls_last())
+    seeded = Window.partitionBy("source", "shard").orderBy("draw", F.col("doc_id").asc_nulls_last(), *keys)
     laid = placed.withColumn("end", F.sum("size").over(seeded.rowsBetween(Window.unboundedPreceding, 0)))
     words = F.least(F.col("blocks") * block_words, F.col("shard_size") * max_repeats)
     passes = F.when(F.col("shard_size") > 0, F.floor(words / F.col("shard_size"))).otherwise(0)
     broken = words - passes * F.col("shard_size")
     part = F.greatest(F.lit(0), F.least(F.col("size"), broken - (F.col("end") - F.col("size"))))
     return laid.join(shards, F.col("source").eqNullSafe(F.col("in_source")) & (F.col("shard") == F.col("in_shard"))).select(
-        "doc_id", "source", "size", "source_size", "target", (passes * F.col("size") + part).cast("long").alias("taken")
+        "doc_id", *keys, "source", "size", "source_size", "target", (passes * F.col("size") + part).cast("long").alias("taken")
     )
 
 
@@ -144,10 +146,12 @@ def take_words(docs: DataFrame, mixed: DataFrame) -> DataFrame:
     more cut after its last taken word if a pass was broken inside it.
 
     ``mixed`` is the result of :func:`mix_documents` over ``docs``, which needs
-    ``doc_id``, ``text`` and ``n_chars``.  Keeps the columns of ``docs``; rows with
-    equal ``doc_id`` take the same number of words, null ids count as equal.
+    ``doc_id``, ``text`` and ``n_chars``.  Keeps the columns of ``docs``.  The taken
+    words are matched to rows by ``row_id``.  Without it ``doc_id`` must be unique: rows
+    that repeat one, or have none, all take the smallest number of words among them.
     """
-    taken = mixed.groupBy(F.col("doc_id").alias("mixed_id")).agg(F.min("taken").alias("_taken"), F.min("size").alias("_size"))
+    key = "row_id" if "row_id" in docs.columns else "doc_id"
+    taken = mixed.groupBy(F.col(key).alias("mixed_id")).agg(F.min("taken").alias("_taken"), F.min("size").alias("_size"))
     passes = F.floor(F.col("_taken") / F.col("_size"))
     rest = F.col("_taken") - F.col("_size") * passes
     # Each piece is one word with the space before it, so the pieces join to the text's own start.
@@ -155,7 +159,7 @@ def take_words(docs: DataFrame, mixed: DataFrame) -> DataFrame:
     head = F.array_join(F.slice(pieces, F.lit(1), rest.cast("int")), "")
     copies = F.concat(F.array_repeat(F.lit(False), passes.cast("int")), F.array_repeat(F.lit(True), F.when(rest > 0, 1).otherwise(0)))
     drawn = (
-        docs.join(taken.where("_taken > 0"), F.col("doc_id").eqNullSafe(F.col("mixed_id")))
+        docs.join(taken.where("_taken > 0"), F.col(key).eqNullSafe(F.col("mixed_id")))
         .withColumn("_cut", F.explode(copies))
         .withColumn("text", F.when(F.col("_cut"), head).otherwise(F.col("text")))
     )

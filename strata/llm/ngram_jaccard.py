@@ -67,18 +67,21 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> tuple[np.
 
 
 def set_ids(docs: DataFrame, words: int) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``set_id`` of every row; equal sets have equal ids."""
+    """``doc_id``, ``n_shingles`` and ``set_id`` of every row, and its ``row_id`` if
+    ``docs`` has one; equal sets have equal ids."""
+    keys = [c for c in ("row_id",) if c in docs.columns]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, data, offsets in text_chunks(batch.column("text")):
                 _, sizes, ids = shingle_sets(data, offsets, words)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(row, len(sizes)).cast(pa.int64()), pa.array(sizes), pa.array(ids)],
-                    names=["doc_id", "n_shingles", "set_id"],
+                    [*(batch.column(c).slice(row, len(sizes)).cast(pa.int64()) for c in ("doc_id", *keys)), pa.array(sizes), pa.array(ids)],
+                    names=["doc_id", *keys, "n_shingles", "set_id"],
                 )
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, set_id long")
+    kinds = ", ".join(f"{c} long" for c in ("doc_id", *keys, "n_shingles", "set_id"))
+    return docs.select("doc_id", *keys, "text").mapInArrow(run, kinds)
 
 
 def _pack(tokens: np.ndarray) -> bytes:
@@ -297,6 +300,8 @@ def ngram_groups(docs: DataFrame, words: int = 5, percent: int = 75, parts: int
     the smallest ``doc_id`` reachable over links, itself included.  Null and
     wordless texts have no n-grams and no links.  Rows with equal texts are linked.
     A null ``doc_id`` is never a smallest id; a group of such rows only has null.
+    If ``docs`` has ``row_id``, a whole number of its own for every row, the result has
+    it too, and ``first_row``: that of the group's row with the smallest ``doc_id``.
     ``parts`` is the number of hash ranges, by default the session's shuffle
     partitions; it affects speed only.
     """
@@ -305,19 +310,28 @@ def ngram_groups(docs: DataFrame, words: int = 5, percent: int = 75, parts: int
     sets = saved(shared_sets(docs, words, percent, parts), "ngram-sets")
     groups = similar_sets(sets, percent)
     rows = saved(set_ids(docs, words), "ngram-ids")
+    keyed = "row_id" in docs.columns
+    keys = ["row_id"] if keyed else []
     placed = rows.join(groups, F.col("set_id") == F.col("node"), "left").select(
-        "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("root", "set_id")).alias("group")
+        "doc_id", *keys, "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("root", "set_id")).alias("group")
     )
-    smallest = placed.where("group is not null").groupBy(F.col("group").alias("g")).agg(F.min("doc_id").alias("component_id"))
+    leads = [F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_id"))["row_id"].alias("lead")] if keyed else []
+    smallest = placed.where("group is not null").groupBy(F.col("group").alias("g")).agg(F.min("doc_id").alias("component_id"), *leads)
+    firsts = [F.coalesce("lead", "row_id").alias("first_row")] if keyed else []
     return placed.join(smallest, F.col("group") == F.col("g"), "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
+        "doc_id", *keys, "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), *firsts
     )
 
 
 def keep_first(docs: DataFrame, groups: DataFrame) -> DataFrame:
     """One document of each group in the result of :func:`ngram_groups` for ``docs``:
-    the one with the smallest ``doc_id``.  Of rows that repeat this id one stays.
-    Documents without words have no group and all stay, as do rows without id."""
+    the one with the smallest ``doc_id``.  Documents without words have no group and
+    all stay.
+
+    Rows are told apart by ``row_id``.  Without it ``doc_id`` must be unique: of rows
+    that repeat one only one stays, and all rows without id stay."""
+    if "row_id" in docs.columns:
+        return docs.join(groups.where("row_id <> first_row").select("row_id"), "row_id", "left_anti").select(*docs.columns)
     # Few rows have the id of a group they do not lead; only those ids leave.
     gone = groups.where("component_id < doc_id").select("doc_id").distinct()
     kept = docs.join(gone, "doc_id", "left_anti")

@@ -60,6 +60,20 @@ def test_keep_first_leaves_one_of_each_group(docs):
     assert sorted(i for i in kept if i is not None) == sorted(want)
 
 
+def test_rows_with_missing_or_repeated_ids_are_decided_one_by_one(spark):
+    texts = [" ".join(f"w{i}x{k}" for k in range(20)) for i in range(12)]
+    rows = [(i, None if i < 6 else 7, t) for i, t in enumerate(texts)] + [(50, None, texts[0]), (51, 3, texts[7]), (52, None, None)]
+    docs = spark.createDataFrame([(*r, "s", 9) for r in rows], "row_id long, doc_id long, text string, source string, n_chars long")
+    kept = ngram_jaccard.keep_first(docs, ngram_jaccard.ngram_groups(docs))
+    assert sorted(r.row_id for r in kept.collect()) == [0, 1, 2, 3, 4, 5, 6, 8, 9, 10, 11, 51, 52]
+    mixed = mixing.mix_documents(docs, share=0.5, block_words=4)
+    taken = {r.row_id: r.taken for r in mixed.collect()}
+    words = dict.fromkeys(taken, 0)
+    for r in mixing.take_words(docs, mixed).collect():
+        words[r.row_id] += len(WORD.findall(r.text))
+    assert words == taken and 0 in taken.values() and sum(taken.values()) > 100
+
+
 def test_trie_probe_equals_set_overlap():
     draw = np.random.default_rng(2)
     base = np.arange(100)
