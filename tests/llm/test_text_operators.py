@@ -179,6 +179,18 @@ def test_page_text_is_the_article(spark):
         assert got[i] == f"Title {i}\nOne & two {i} three\nLast {i}."
 
 
+def test_class_names_do_not_discard_the_article():
+    article = "<h1>Title</h1><p>One two three four five six seven.</p>"
+    pages = [
+        f"<body class='has-sidebar'><div class='sidebar'>Links</div><div>{article}</div></body>",
+        f"<body><article class='post social'>{article}</article><div class='related'>{'More to read. ' * 9}</div></body>",
+        f"<body><form id='page'><div class='menu'>Home</div><div class='post comments-open'>{article}</div></form></body>",
+        f"<body><div class='with-menu'><main>{article}</main></div><div class='comments'>{'I agree. ' * 5}</div></body>",
+    ]
+    for page in pages:
+        assert [text for _, text in html_text.blocks_of(page)[0]] == ["Title", "One two three four five six seven."]
+
+
 def test_captures_meet_the_entries_of_their_time(spark):
     entries = [("bad", "Evil.example", "add", 10), ("bad", "evil.example", "remove", 20), ("bad", "evil.example", "add", 30), ("path", "ok.example/x/", "add", 5), ("bad", None, "add", 1)]
     captures = [(1, "http://www.evil.example/a", 9), (2, "http://www.evil.example/a", 10), (3, "https://evil.example:80/", 20), (4, "http://EVIL.example", 31)]
