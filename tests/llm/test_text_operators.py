@@ -207,3 +207,22 @@ def test_licences_are_found_and_inherited(spark):
     got = {r.path: (r.license, r.found_in) for r in licenses.file_licenses(spark.createDataFrame(rows, "path string, text string")).collect()}
     assert got["a/b/c.py"] == ("MIT", "a") and got["a/b/d.py"] == ("GPL-3.0", "a/b/d.py")
     assert got["e/f.py"] == (None, None) and got["a/g/h/i.py"] == ("GPL-3.0", "a/g") and len(got) == len(rows)
+
+
+def test_whole_licence_files_headers_and_names_are_found(spark):
+    texts = licenses.license_texts()
+    rows = [(f"{i}/LICENSE", f"Copyright (c) 2020 A. Name\n\n{text}") for i, (_, text) in enumerate(texts)]
+    want = {f"{i}/LICENSE": name for i, (name, _) in enumerate(texts)}
+    apache = dict(t for t in texts if t[1].startswith("Licensed under the Apache"))["Apache-2.0"]
+    more = {
+        "h/a.py": ("# " + apache.replace("\n", "\n# ") + "\n" + "x = compute(y)\n" * 300, "Apache-2.0"),
+        "h/b.c": ("/* SPDX-License-Identifier: MIT */\nint x;", "MIT"),
+        "h/c.c": ("// SPDX-License-Identifier: (GPL-2.0+ OR MIT)\nint x;", "(GPL-2.0+ OR MIT)"),
+        "h/d.md": ("# A tool\n\nMIT License\n", "MIT"),
+        "h/e.md": ("This small tool of ours, written over two long winters, is released under the MIT License and comes with a manual.", "MIT"),
+        "h/f.md": ("The permission to copy the software is not a matter of this text.", None),
+        "0/src/g.py": ("x = 1", texts[0][0]),
+    }
+    files = spark.createDataFrame(rows + [(path, text) for path, (text, _) in more.items()], "path string, text string")
+    got = {r.path: r.license for r in licenses.file_licenses(files).collect()}
+    assert got == want | {path: name for path, (_, name) in more.items()}
