@@ -226,3 +226,28 @@ def test_whole_licence_files_headers_and_names_are_found(spark):
     files = spark.createDataFrame(rows + [(path, text) for path, (text, _) in more.items()], "path string, text string")
     got = {r.path: r.license for r in licenses.file_licenses(files).collect()}
     assert got == want | {path: name for path, (_, name) in more.items()}
+
+
+def test_word_probabilities_sum_to_one():
+    """Over all words of a tiny vocabulary in which every word has at most three ids."""
+    draw = np.random.default_rng(1)
+    opens = np.array([True, True, False, True])  # two ids that open a word, one that goes on, the end
+    network = attention_lm.Network.new()
+    network.weights["direct"] += draw.normal(size=network.weights["direct"].shape).astype(np.float32)
+    network.weights["direct"][:, 4:] = -1e4  # no other class occurs
+    network.weights["direct"][2, 2] = -1e4  # nor the third id twice in a row
+    network.weights["out"] *= 0.1
+    model = attention_lm.Model(network, np.arange(4), np.zeros(4), opens)
+    total = 0.0
+    for word in ([0], [1], [0, 2], [1, 2], [3]):
+        ids = np.array([0, 2, 1, *word] + [3] * (word != [3]))
+        total += np.exp(model.word_scores(ids, np.array([len(ids)]))[2])
+    assert total == pytest.approx(1, abs=1e-4)
+
+
+def test_texts_with_other_white_space_are_scored(spark):
+    texts = ["a \xa0 \xa0 b", "\xa0", "a\xa0b   c", "\x1c \x85 x", " \xa0\xa0 \xa0"]
+    docs = spark.createDataFrame(list(enumerate(texts * 3)), "doc_id long, text string")
+    path = "file://" + os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    got = {r.doc_id: r for r in attention_lm.score_texts(docs, path, steps=5).collect()}
+    assert len(got) == 15 and all(r.n_tokens == len(WORD.findall(texts[i % 5])) + 1 and -1e3 < r.score < 0 for i, r in got.items())
