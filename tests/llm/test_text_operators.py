@@ -251,3 +251,20 @@ def test_texts_with_other_white_space_are_scored(spark):
     path = "file://" + os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     got = {r.doc_id: r for r in attention_lm.score_texts(docs, path, steps=5).collect()}
     assert len(got) == 15 and all(r.n_tokens == len(WORD.findall(texts[i % 5])) + 1 and -1e3 < r.score < 0 for i, r in got.items())
+
+
+def test_pages_keep_titles_subheadings_and_what_follows_open_tags(spark):
+    body = lambda i: f"<p>Long words of page {i}. {'More of it here. ' * 20}</p>"
+    made = {
+        "a": lambda i: f"<body><nav>Home</nav><article><h1>Title {i}</h1><div>{body(i)}</div></article></body>",
+        "b": lambda i: f"<body><div><h1>Title {i}</h1><div>{body(i)}</div></div></body>",
+        "c": lambda i: f"<body><article><h1>Title {i}</h1><h2>Summary</h2>{body(i)}</article><footer>x</footer></body>",
+        "d": lambda i: f"<body><article><h1>Title {i}</h1><svg width='1'/><iframe src='x'/><button>Go{body(i)}</article></body>",
+    }
+    rows = [(k, f"https://{host}.example.com/{k}", page(k)) for host, page in made.items() for k in range(12 if host < "d" else 3)]
+    got = html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert len(got) == len(rows)
+    for r in got:
+        title, *_, last = r.text.split("\n")
+        assert title == f"Title {r.page_id}" and last.startswith(f"Long words of page {r.page_id}."), (r.url, r.text)
+        assert ("Summary" in r.text) == ("//c." in r.url) and "Go" not in r.text and "Home" not in r.text
