@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions import email_domain, file_version, round_half_even
-from strata.operators import delivery, history, profile, scd2, sketches
+from strata.operators import asof, delivery, expectations, history, profile, scd2, sketches
 from strata.operators.crypto import encrypt_columns, key_from_file, new_key_file
 from strata.operators.quality import duplicate_counts, null_counts, quality_report
 from strata.operators.transforms import drop_columns, normalize_blanks
@@ -158,6 +158,40 @@ def scd2_expire(spark: SparkSession, folder: str, run_ts: str = DEFAULT_RUN_TS)
     return scd2.expire(_wh(spark, folder).customer_history, KEY, run_ts).select(HISTORY_COLUMNS)
 
 
+def history_batch_rollback(spark: SparkSession, folder: str, version: str | None = None, store: str | None = None) -> DataFrame:
+    """Take one version, by default the newest, back out of the history and publish the result.
+
+    Each customer's previous version is valid again."""
+    hist = _wh(spark, folder).customer_history
+    version = version if version is not None else hist.agg(F.max("created_by")).first()[0]
+    store = store or new_work_dir(spark, "history_rollback")
+    snapshots.publish(spark, store, {"history": history.rollback(hist, KEY, version or "")}, meta={"step": "rollback", "version": version})
+    return snapshots.read_part(spark, store, "history").select(HISTORY_COLUMNS)
+
+
+VERSION_COLUMNS = ["c_preferred_cust_flag", "c_birth_country", "c_acctbal", "c_email_domain", "created_by"]
+
+
+def with_customer_version(activity: DataFrame, customer_history: DataFrame, time: str = "ts") -> DataFrame:
+    """Each row of ``activity`` with the attributes its customer had at that time.
+
+    ``activity`` has ``c_customer_id`` and a timestamp column ``time``."""
+    return asof.attach_versions(activity, customer_history, KEY, time, VERSION_COLUMNS)
+
+
+def source_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers on which the warehouse and the last consumed deliveries disagree."""
+    wh = _wh(spark, folder)
+    files = _customer_files(wh)
+    pending = ledger_src.pending_files(wh.delivery_files, wh.processed_files)
+    consumed = ledger_src.latest_per_version(files.join(pending.select("file_id"), "file_id", "left_anti"))
+    records = wh.customer_records.join(consumed.select("file_id"), "file_id", "left_semi")
+    ok = customer.ok_rows(customer.prepare(records, _spec(wh), distinct=False), KEY).where(F.col(KEY).isNotNull())
+    columns = [c for c in HISTORY_VALUE_COLUMNS if c != KEY]
+    last = ok.groupBy(KEY).agg(F.max(F.struct("created_by", *columns)).alias("r")).select(KEY, "r.*")
+    return history.disagreements(last, history.current_rows(wh.customer_history, KEY), KEY, columns)
+
+
 # ----------------------------------------------------------------- records
 
 
@@ -226,6 +260,28 @@ def quality_report_per_batch(spark: SparkSession, folder: str) -> DataFrame:
     return quality_report(t, spec["data_quality"], files)
 
 
+def expectation_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Every customer file tested against declared expectations on keys, flags, dates and balances."""
+    wh = _wh(spark, folder)
+    day, month, year = (f"C_BIRTH_{part}" for part in ("DAY", "MONTH", "YEAR"))
+    expected = [
+        expectations.Expectation("key_format", (SOURCE_KEY,), F.col(SOURCE_KEY).rlike(r"\ACU[0-9]{12}\z")),
+        expectations.Expectation("key_unique", (SOURCE_KEY,)),
+        expectations.Expectation("flag_known", ("C_PREFERRED_CUST_FLAG",), F.col("C_PREFERRED_CUST_FLAG").isin("Y", "N")),
+        expectations.Expectation("birth_date_real", (year, month, day), expectations.real_date(F.col(year), F.col(month), F.col(day))),
+        expectations.Expectation("balance_number", ("C_ACCTBAL",), ~F.isnan("C_ACCTBAL")),
+    ]
+    return expectations.expectation_report(wh.customer_records, _customer_files(wh), "file_id", expected)
+
+
+def personal_data_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Kept columns of each customer file that still contain the row's name or address."""
+    r = _wh(spark, folder).customer_records
+    kept = {c: F.col(c) for c in (SOURCE_KEY, "C_SALUTATION", "C_PREFERRED_CUST_FLAG", "C_BIRTH_COUNTRY", "C_LOGIN")}
+    kept |= {"C_EMAIL_DOMAIN": email_domain("C_EMAIL_ADDRESS")} | {f"C_PREFS.{c}": F.col(f"C_PREFS.{c}") for c in ("channel", "locale")}
+    return expectations.personal_data_leaks(r, "file_id", kept, ["C_FIRST_NAME", "C_LAST_NAME", "C_EMAIL_ADDRESS"])
+
+
 def column_profile_per_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Per file and column: rows, nulls, blanks, NaN, distinct values and longest text."""
     r = _wh(spark, folder).customer_records
@@ -683,6 +739,34 @@ def merge_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def quarantine_resubmission(spark: SparkSession, folder: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
+    """Merge corrected re-sent rows into the history, version by version.
+
+    Publishes the new history and keeps what is still rejected in quarantine, with the
+    reason: 'too_long', 'conflict' or 'late' (an open version is newer).  Returns the change
+    set: rows inserted, closed and rejected."""
+    wh = _wh(spark, folder)
+    work = new_work_dir(spark, "resubmission")
+    resent = wh.customer_resends.drop("resend_id").withColumn("file_id", file_version("file_name"))
+    judged = customer.with_status(customer.prepare(resent, _spec(wh)), KEY)
+    work_root(spark)
+    judged = judged.select(*PREPARED, "status").checkpoint(eager=True)
+    loadable = judged.where("status = 'ok'").select(*PREPARED, F.lit(run_ts).cast("timestamp").alias("_batch_ts"))
+    hist = wh.customer_history.withColumn("c_prefs", F.lit(None).cast("string"))
+    parts = scd2.replay(hist, loadable, KEY, batch_ts="_batch_ts", parts=True, materialize=True)
+    rejected = judged.where("status <> 'ok'").withColumnRenamed("status", "reason")
+    rejected = rejected.unionByName(parts["late"].select(*PREPARED, F.lit("late").alias("reason")))
+    rejected.write.parquet(f"{work}/quarantine")
+    merged = parts["untouched"].unionByName(parts["reopened"]).unionByName(parts["inserted"]).unionByName(parts["null_keys"])
+    snapshots.publish(spark, f"{work}/store", {"history": merged.select(MERGED)}, meta={"step": "resubmission", "run_ts": run_ts})
+    changes = [
+        parts[part].select(F.lit(action).alias("action"), F.lit(None).cast("string").alias("reason"), *MERGED)
+        for part, action in (("inserted", "insert"), ("null_keys", "insert"), ("closed", "close"))
+    ]
+    kept = spark.read.schema(rejected.schema).parquet(f"{work}/quarantine").withColumn("action", F.lit("reject"))
+    return changes[0].unionByName(changes[1]).unionByName(changes[2]).unionByName(kept, allowMissingColumns=True)
+
+
 def delivery_correction_diff(spark: SparkSession, folder: str) -> DataFrame:
     """What each corrected re-delivery changes against the file it replaces.
 

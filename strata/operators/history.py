@@ -220,3 +220,48 @@ def repair(history: DataFrame, key: str, audit: Audit = LOWER) -> DataFrame:
         }
     ).select(history.columns)
     return fixed.unionByName(distinct.where(_q(key).isNull()))
+
+
+def rollback(history: DataFrame, key: str, version: str, audit: Audit = LOWER) -> DataFrame:
+    """The history without the rows of one version; each key's version before it takes over.
+
+    Of a key's removed rows the last ingested hands its current flag and deactivation time
+    to the key's row with the greatest version below ``version``, then the latest ingest
+    time.  Of equal rows one takes over.  Keys without an earlier version, null keys and
+    all other rows stay as they are.  What to hand over is found by one partial
+    aggregate; only rows tied for it are numbered."""
+    made, loaded = _q(audit.created_by), _q(audit.etl_datetime)
+    end = _q(audit.deactivated_date)
+    removed = F.struct(loaded.alias("t"), (_q(audit.is_current) == "Y").alias("open"), end.isNull().alias("endless"), end.alias("end"), _q(audit.is_current).alias("flag"))
+    heirs = (
+        history.where(_q(key).isNotNull())
+        .groupBy(_q(key).alias("_key"))
+        .agg(F.max(F.when(made == version, removed)).alias("_gone"), F.max(F.when(made < version, F.struct(made.alias("v"), loaded.alias("t")))).alias("_heir"))
+        .where("_gone IS NOT NULL AND _heir IS NOT NULL")
+    )
+    left = history.where(~made.eqNullSafe(F.lit(version)))
+    tied = left.join(heirs, (_q(key) == F.col("_key")) & (made == F.col("_heir.v")) & loaded.eqNullSafe(F.col("_heir.t")), "left")
+    chosen = F.row_number().over(Window.partitionBy("_key").orderBy(end.desc_nulls_first(), *[_q(c).asc_nulls_first() for c in _values(history, audit)])) == 1
+    handed = tied.where("_key IS NOT NULL").withColumn("_takes", chosen)
+    values = {
+        audit.is_current: F.when(F.col("_takes"), F.col("_gone.flag")).otherwise(_q(audit.is_current)),
+        audit.deactivated_date: F.when(F.col("_takes"), F.col("_gone.end")).otherwise(end),
+    }
+    return tied.where("_key IS NULL").select(history.columns).unionByName(handed.withColumns(values).select(history.columns))
+
+
+def disagreements(delivered: DataFrame, warehouse: DataFrame, key: str, columns: Sequence[str], audit: Audit = LOWER) -> DataFrame:
+    """Keys on which the last delivered rows and the warehouse's current ones disagree.
+
+    Both sides have one row per non-null key.  ``issue`` is 'missing' (not in the
+    warehouse), 'unsourced' (never delivered) or 'different', with the sorted names of the
+    unequal columns; nulls are equal to each other and to empty text in the warehouse."""
+    side = lambda df, name: df.select(_q(key), F.struct(*columns, _q(audit.created_by).alias("_v")).alias(name))
+    types = {f.name: f.dataType.simpleString() for f in warehouse.schema.fields}
+    stored = lambda c: F.nullif(F.col(f"w.`{c}`"), F.lit("")) if types[c] == "string" else F.col(f"w.`{c}`")
+    both = side(delivered, "d").join(side(warehouse, "w"), key, "full")
+    unequal = F.array_compact(F.array(*[F.when(~F.col(f"d.`{c}`").eqNullSafe(stored(c)), F.lit(c)) for c in sorted(columns)]))
+    issue = F.when(F.col("w").isNull(), "missing").when(F.col("d").isNull(), "unsourced").when(F.size(unequal) > 0, "different")
+    found = both.withColumn("issue", issue).where("issue IS NOT NULL")
+    named = F.when(F.col("issue") == "different", unequal).otherwise(F.array().cast("array<string>"))
+    return found.select(key, "issue", named.alias("differing_columns"), F.col("d._v").alias("delivered_version"), F.col("w._v").alias("warehouse_version"))

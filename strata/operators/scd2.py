@@ -209,7 +209,8 @@ def replay(
     one with :func:`merge_batch`.  With ``parts=True`` the pieces come back
     separately: ``untouched`` and ``reopened`` history rows (``closed``: those
     this replay closed, with their new values), ``inserted`` versions and
-    ``null_keys`` rows.  With ``tag`` set, the single result carries a column
+    ``null_keys`` rows, and ``late``: batch rows dropped because they differ from an
+    open row of a greater version at their turn.  With ``tag`` set, the single result carries a column
     of that name telling each row's origin: 'untouched', 'kept_open',
     'closed', 'inserted' or 'null_key'.
 
@@ -262,6 +263,7 @@ def replay(
         F.col("o.v").alias("ov"),
         F.col("o.vals").alias("ovals"),
         F.array().cast(T.ArrayType(T.BooleanType())).alias("flags"),
+        *([F.array().cast(T.ArrayType(T.BooleanType())).alias("late")] if parts else []),
     )
 
     def step(acc: Column, x: Column) -> Column:
@@ -272,14 +274,12 @@ def replay(
             F.when(ins, x["v"]).otherwise(acc["ov"]).alias("ov"),
             F.when(ins, x["vals"]).otherwise(acc["ovals"]).alias("ovals"),
             F.concat(acc["flags"], F.array(ins)).alias("flags"),
+            *([F.concat(acc["late"], F.array(acc["has_open"] & (acc["ov"] > x["v"]) & diff)).alias("late")] if parts else []),
         )
 
     folded = j.select(
-        _q(key).alias(key),
-        F.col("o").isNotNull().alias("hist_open"),
-        F.col("rows"),
-        F.aggregate("rows", init, step)["flags"].alias("flags"),
-    )
+        _q(key).alias(key), F.col("o").isNotNull().alias("hist_open"), F.col("rows"), F.aggregate("rows", init, step).alias("_end")
+    ).select(key, "hist_open", "rows", "_end.flags", *(["_end.late"] if parts else []))
     if materialize:
         folded = folded.checkpoint(eager=True)
     inserted = folded.select(
@@ -355,7 +355,10 @@ def replay(
             .unionByName(null_key_rows.withColumn(tag, F.lit("null_key")))
         )
     if parts:
+        late = folded.select(key, F.explode(F.filter("rows", lambda x, i: F.get(F.col("late"), i))).alias("r"))
+        values = [_q(key) if c == key else F.col("r.vals")[c].alias(c) for c in out_columns if c not in audit_set]
         return {
+            "late": late.select(*values, F.col("r.v").alias(audit.created_by)),
             "untouched": untouched,
             "reopened": reopened,
             "closed": joined_open.where(F.col("_close_ts").isNotNull()).select(out_columns),
