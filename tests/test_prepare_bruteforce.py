@@ -15,6 +15,11 @@ def brute_force(folder, file_id, file_name=None):
     r = r[r.file_id == file_id]
     if file_name is not None:
         r = r.assign(file_name=file_name)
+    return prepared_rows(r)
+
+
+def prepared_rows(r):
+    """The rows of one batch as the merge gets them, each with its status."""
     out = []
     for rec in r.to_dict("records"):
         email = rec["C_EMAIL_ADDRESS"]
