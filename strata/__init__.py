@@ -9,7 +9,7 @@ Layout
 ------
 ``functions``  scalar Column expressions (email domain, file version, rounding, ...)
 ``operators``  DataFrame -> DataFrame steps (transforms, quality, schema, SCD2, history)
-``sources``    readers and writers (tables, JSON Lines, CSV, ledger, snapshots, JDBC)
+``sources``    readers and writers (tables, JSON Lines, CSV, ledger, snapshots, session catalog)
 ``plans``      job-spec driven compositions (the customer and web-shop jobs, reports)
 ``streaming``  Structured Streaming forms of the jobs
 """

@@ -22,8 +22,8 @@ from strata.operators.transforms import drop_columns, normalize_blanks
 from strata.plans import customer
 from strata.plans.spec import load_spec
 from strata.session import ensure_utc, new_work_dir, work_root
+from strata.sources import catalog, snapshots
 from strata.sources import ledger as ledger_src
-from strata.sources import snapshots
 from strata.sources.tables import HISTORY_COLUMNS, HISTORY_VALUE_COLUMNS, Warehouse
 
 log = logging.getLogger(__name__)
@@ -488,15 +488,14 @@ def _rebuild(spark: SparkSession, folder: str, null_safe: bool) -> DataFrame:
         .select(wh.customer_records.columns)
     )
     prepared = customer.prepare(records, spec, distinct=False)
-    customer.save_rejected(prepared, KEY, new_work_dir(spark, "rebuild_quarantine"))
-    ok = customer.ok_rows(prepared, KEY).join(
+    ok = customer.set_aside(prepared, KEY, new_work_dir(spark, "rebuild_quarantine")).join(
         files.select("file_id", F.date_trunc("second", "arrived_at").alias("_batch_ts")), "file_id"
     )
     values = HISTORY_VALUE_COLUMNS + ["c_prefs"]
     empty = scd2.empty_history(spark, prepared.select(values).schema)
     work_root(spark)
     merged = scd2.replay(
-        empty, ok.drop("file_id"), KEY, batch_ts="_batch_ts", null_safe=null_safe, materialize=True
+        empty, ok.drop("file_id"), KEY, batch_ts="_batch_ts", null_safe=null_safe, materialize=True, stored=True
     )
     store = new_work_dir(spark, "history_rebuild")
     snapshots.publish(spark, store, {"history": merged}, meta={"step": "rebuild", "null_safe": null_safe})
@@ -590,14 +589,14 @@ def customer_schema_reconcile(spark: SparkSession, folder: str, run_ts: str = DE
         {"ordinal": i + 1, "column_name": f.name, "data_type": f.dataType.simpleString(), "is_new": False}
         for i, f in enumerate(wh.customer_history.schema.fields)
     ]
-    from strata.sources.catalog import reconcile_table
-
-    reconcile_table(spark, "staging", "customer", columns, location=f"{work}/catalog")
+    catalog.reconcile_table(spark, "staging", "customer", columns, location=f"{work}/catalog", in_parts=True)
     return spark.createDataFrame(columns, "ordinal int, column_name string, data_type string, is_new boolean")
 
 
 def customer_history_load(spark: SparkSession, folder: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
-    """Third step: load the staged text batches into the history in version order."""
+    """Third step: load the staged text batches into the history in version order.
+
+    Afterwards the catalog table ``staging.customer`` holds the published history."""
     work = new_work_dir(spark, "customer_history_load")
     wh, run = _open_customer_run(spark, folder, run_ts, work)
     if run is None:
@@ -605,7 +604,7 @@ def customer_history_load(spark: SparkSession, folder: str, run_ts: str = DEFAUL
     customer.stage(run)
     customer.reconcile(run)
     tagged = customer.load(spark, run, tag="_origin")
-    return customer.publish(spark, run, tagged, f"{work}/store").select(MERGED)
+    return customer.publish(spark, run, tagged, f"{work}/store", tables=f"{work}/catalog").select(MERGED)
 
 
 def staged_csv_read(spark: SparkSession, folder: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
@@ -632,8 +631,10 @@ def staged_csv_read(spark: SparkSession, folder: str, run_ts: str = DEFAULT_RUN_
 def landing_table_load(
     spark: SparkSession, folder: str, file_id: int | None = None, run_ts: str = DEFAULT_RUN_TS
 ) -> DataFrame:
-    """Replace the landing table with one staged batch, refusing rows over the
-    warehouse's limits; returns every staged row with a loaded flag."""
+    """Replace the landing table ``staging.tmp_customer`` with one staged batch.
+
+    Rows over the warehouse's limits are quarantined; the table's types would refuse
+    them.  Returns every staged row with a loaded flag."""
     wh = _wh(spark, folder)
     file_id = default_file_id(spark, folder) if file_id is None else file_id
     spec = _spec(wh)
@@ -661,8 +662,11 @@ def landing_table_load(
     out = out.withColumns(
         {"is_current": F.lit("Y"), "etl_datetime": F.date_trunc("second", ts), "deactivated_date": F.lit(None).cast("timestamp")}
     ).select(MERGED + ["loaded"])
-    landing = f"{work}/landing/tmp_{spec['target']}"
-    out.where("loaded").drop("loaded").write.mode("overwrite").parquet(landing)
+    out.write.parquet(f"{work}/judged")
+    out = spark.read.schema(out.schema).parquet(f"{work}/judged")
+    out.where("NOT loaded").drop("loaded").write.parquet(f"{work}/quarantine")
+    landed = [{"column_name": f.name, "data_type": f.dataType.simpleString()} for f in out.schema.fields if f.name != "loaded"]
+    catalog.replace_rows(spark, "staging", f"tmp_{spec['target']}", out.where("loaded").drop("loaded"), landed, f"{work}/catalog")
     return out
 
 
@@ -831,11 +835,10 @@ def web_target_schema(spark: SparkSession, folder: str) -> DataFrame:
     The table is also created and extended in the session catalog.
     """
     from strata.plans import web
-    from strata.sources.catalog import reconcile_table
 
     wh = _wh(spark, folder)
     columns = web.target_schema(wh.customer_lines, _spec(wh, WEB_JOB))
-    reconcile_table(spark, "staging", "customer_web", columns, location=new_work_dir(spark, "catalog"))
+    catalog.reconcile_table(spark, "staging", "customer_web", columns, location=new_work_dir(spark, "catalog"), in_parts=True)
     return spark.createDataFrame(
         [(c["ordinal"], c["column_name"], c["data_type"], c["added_by"]) for c in columns],
         "ordinal int, column_name string, data_type string, added_by string",
@@ -843,22 +846,24 @@ def web_target_schema(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_web_raw_to_staging(spark: SparkSession, folder: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
-    """Run the web-shop spec into a new history table ``customer_web``."""
+    """Run the web-shop spec into a new history table ``staging.customer_web``."""
+    wh = _wh(spark, folder)
+    out = _run_web_spec(spark, wh, _spec(wh, WEB_JOB), run_ts, new_work_dir(spark, "customer_web"))
+    # Value columns in source order, then the audit columns.
+    values = [c for c in WEB_HISTORY if c in out.columns] + [c for c in out.columns if c not in WEB_HISTORY]
+    return out.select(values)
+
+
+def _run_web_spec(spark: SparkSession, wh: Warehouse, spec: dict, run_ts: str, work: str) -> DataFrame:
+    """Publish the web-shop history below ``work`` and fill the spec's target table with it."""
     from strata.plans import web
-    from strata.sources.catalog import reconcile_table
 
-    wh = _wh(spark, folder)
-    spec = _spec(wh, WEB_JOB)
     merged, report, columns = web.raw_to_staging(wh.customer_lines, spec, run_ts)
-    work = new_work_dir(spark, "customer_web")
     web.quarantine(wh.customer_lines).write.parquet(f"{work}/quarantine/lines")
     report.write.parquet(f"{work}/quality")
-    reconcile_table(spark, "staging", spec["target"], columns, location=f"{work}/catalog")
     snapshots.publish(spark, f"{work}/store", {"history": merged}, meta={"job_name": spec["job_name"], "run_ts": run_ts})
-    out = snapshots.read_part(spark, f"{work}/store", "history")
-    # Value columns in source order, then the audit columns.
-    values = [c for c in WEB_HISTORY if c in out.columns] + [c for c in out.columns if c not in WEB_HISTORY]
-    return out.select(values)
+    catalog.fill_from_store(spark, "staging", spec["target"], f"{work}/store", columns, f"{work}/catalog")
+    return snapshots.read_part(spark, f"{work}/store", "history")
 
 
 WEB_HISTORY = [
@@ -918,7 +923,8 @@ def run_all_job_specs(spark: SparkSession, folder: str, run_ts: str = DEFAULT_RU
     Specs are taken in ``spec_no`` order; a spec with a validation problem is
     skipped, and so is a spec whose target an earlier spec of this run already
     wrote.  Each spec gets its own store and staging folder, so no job reads or
-    replaces another's files.  Returns one row per spec: whether it ran, its
+    replaces another's files, and its history fills the catalog table
+    ``staging.<target>``.  Returns one row per spec: whether it ran, its
     target and the rows of the resulting history (or why it was skipped).
     """
     from strata.plans.spec import numbered, validation_report
@@ -928,6 +934,7 @@ def run_all_job_specs(spark: SparkSession, folder: str, run_ts: str = DEFAULT_RU
     for r in validation_report(wh.job_specs, feed_columns(wh)).collect():
         problems.setdefault(r["spec_no"], []).append(f"{r['problem']}:{r['detail']}")
     out, claimed = [], {}
+    web_sources = wh.delivery_files.where("feed = 'customer_web'").select(F.concat("source_dir", "file_name").alias("path"))
     for row in numbered(wh.job_specs).orderBy("spec_no").collect():
         spec = row.asDict(recursive=True)
         no, name, target = spec.pop("spec_no"), spec["job_name"], spec["target"]
@@ -939,10 +946,8 @@ def run_all_job_specs(spark: SparkSession, folder: str, run_ts: str = DEFAULT_RU
             continue
         claimed[target] = name
         work = new_work_dir(spark, f"run_{name}")
-        if spec["source"].startswith("exports/customer_web"):
-            from strata.plans import web
-
-            hist, _, _ = web.raw_to_staging(wh.customer_lines, spec, run_ts)
+        if web_sources.filter(F.col("path").startswith(spec["source"])).count():
+            hist = _run_web_spec(spark, wh, spec, run_ts, work)
         else:
             hist = customer.run_raw_to_staging(
                 spark,
@@ -954,6 +959,7 @@ def run_all_job_specs(spark: SparkSession, folder: str, run_ts: str = DEFAULT_RU
                 run_ts=run_ts,
                 store=f"{work}/store",
                 staging=f"{work}/staging",
+                tables=f"{work}/catalog",
             )
         out.append((no, name, target, "ran", hist.count(), None))
     return spark.createDataFrame(
@@ -974,6 +980,33 @@ def _empty_target(spark: SparkSession, wh: Warehouse, spec: dict) -> DataFrame:
     return scd2.empty_history(spark, T.StructType(fields))
 
 
+def customer_daily_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the customer job once for each day on which files arrived.
+
+    Each run takes that day's files at the start of the next day and extends the catalog
+    table ``staging.customer`` that the run before left; returns that table."""
+    wh = _wh(spark, folder)
+    spec = _spec(wh)
+    work = new_work_dir(spark, "customer_daily_runs")
+    pending = ledger_src.pending_files(wh.delivery_files, wh.processed_files, feed="customer")
+    # One row per day; a run needs the result of the one before.
+    days = pending.select(F.date_add(F.to_date("arrived_at"), 1).alias("next_day")).distinct().orderBy("next_day").collect()
+    for (next_day,) in days:
+        customer.run_raw_to_staging(
+            spark,
+            spec,
+            delivery_files=wh.delivery_files.where(F.col("arrived_at") < F.lit(next_day).cast("timestamp")),
+            processed_files=wh.processed_files,
+            records=wh.customer_records,
+            history=wh.customer_history,
+            run_ts=f"{next_day} 00:00:00",
+            store=f"{work}/store",
+            staging=f"{work}/staging",
+            tables=f"{work}/catalog",
+        )
+    return _merged(spark.table(f"staging.{spec['target']}") if days else wh.customer_history)
+
+
 def customer_job_restart(spark: SparkSession, folder: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
     """Stop the customer job part-way, start it again, then once more.
 

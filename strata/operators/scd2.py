@@ -194,6 +194,7 @@ def replay(
     parts: bool = False,
     tag: str | None = None,
     materialize: bool = False,
+    stored: bool = False,
 ) -> DataFrame | dict[str, DataFrame]:
     """Apply every batch in ``batches`` to ``history``, one after another.
 
@@ -217,9 +218,9 @@ def replay(
     The batch rows and the folded keys each feed several branches of the
     result.  ``materialize=True`` checkpoints both (reliably, under the
     session's checkpoint folder) so that each is computed once and the
-    lineage is cut there.
+    lineage is cut there.  ``stored`` says that the batches come from files already.
     """
-    if materialize:
+    if materialize and not stored:
         batches = batches.checkpoint(eager=True)
     order = list(order or [audit.created_by])
     audit_set = set(audit.names)

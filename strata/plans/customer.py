@@ -31,7 +31,8 @@ from strata.operators.quality import batch_check_counts, report_from_counts
 from strata.operators.schema import as_text, cast_text, evolve, to_warehouse, type_conflicts, warehouse_type
 from strata.operators.transforms import apply_transformations
 from strata.plans.spec import validate_spec
-from strata.session import work_root
+from strata.session import new_work_dir, work_root
+from strata.sources import catalog
 from strata.sources import csv as staged_csv
 from strata.sources import ledger as ledger_src
 from strata.sources import snapshots
@@ -129,11 +130,28 @@ def ok_rows(prepared: DataFrame, key: str, batch: str = BATCH_ID) -> DataFrame:
     return keyed.unionByName(nulls)
 
 
-def save_rejected(prepared: DataFrame, key: str, path: str, batch: str = BATCH_ID) -> None:
-    """Write the rows that :func:`ok_rows` leaves out, each with its ``reason``
-    ('too_long' or 'conflict'), to the new folder ``path``."""
-    judged = with_status(prepared.dropDuplicates(), key, batch).where("status <> 'ok'")
-    judged.drop("_too_long").withColumnRenamed("status", "reason").write.parquet(path)
+def set_aside(prepared: DataFrame, key: str, quarantine: str, batch: str = BATCH_ID) -> DataFrame:
+    """The rows of :func:`ok_rows`; the others go to the new folder ``quarantine``, each
+    with its ``reason`` ('too_long' or 'conflict').
+
+    One aggregate judges every key of a batch and is written once.  Only the rows of keys
+    that fail are looked up again, so what is set aside costs little when it is little."""
+    spark = prepared.sparkSession
+    row = F.struct([_q(c) for c in prepared.columns if c != "_too_long"])
+    # Rows without a key do not conflict: each distinct one is a group of its own.
+    alone = F.when(_q(key).isNull(), row).alias("_alone")
+    judged = prepared.groupBy(batch, key, alone).agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"), F.max("_too_long").alias("_long"))
+    judged = judged.select("_lo.*", "_long", (~F.col("_lo").eqNullSafe(F.col("_hi"))).alias("_conflict"))
+    path = new_work_dir(spark, "judged-keys")
+    judged.write.parquet(path)
+    judged = spark.read.schema(judged.schema).parquet(path)
+    failed = F.col("_long") | F.col("_conflict")
+    keys = judged.where(failed & _q(key).isNotNull()).select(batch, key)
+    rejected = prepared.join(keys, [batch, key], "left_semi").select(prepared.columns).dropDuplicates()
+    rejected = rejected.unionByName(judged.where(failed & _q(key).isNull()).drop("_conflict").withColumnRenamed("_long", "_too_long"))
+    reason = F.when(F.col("_too_long"), "too_long").otherwise("conflict").alias("reason")
+    rejected.select([_q(c) for c in prepared.columns if c != "_too_long"] + [reason]).write.parquet(quarantine)
+    return judged.where(~failed).drop("_long", "_conflict")
 
 
 def batch_files(delivery_files: DataFrame, processed_files: DataFrame, source: str) -> tuple[DataFrame, DataFrame]:
@@ -399,14 +417,49 @@ def read_staged(spark: SparkSession, run: Run) -> DataFrame:
     return staged.join(run.applied.select(F.col("version").alias("batch")), "batch", "left_semi")
 
 
+def not_loaded(spark: SparkSession, run: Run) -> DataFrame:
+    """This run's staged batches without those already marked as loaded."""
+    staged, marks = read_staged(spark, run), f"{run.staged_root}_loaded"
+    if not snapshots.exists(spark, marks):
+        return staged
+    # A batch staged again by a later run has another time, and so is loaded again.
+    return staged.join(spark.read.parquet(marks), ["batch", "ETL_DATETIME"], "left_anti")
+
+
+def mark_loaded(run: Run) -> None:
+    """Mark the batches that this run staged as loaded, once its history is published."""
+    stamp = F.date_format(F.date_trunc("second", F.lit(run.run_ts).cast("timestamp")), "yyyy-MM-dd HH:mm:ss")
+    marks = run.applied.select(F.col("version").alias("batch"), stamp.alias("ETL_DATETIME"))
+    marks.write.mode("append").parquet(f"{run.staged_root}_loaded")
+
+
+def landing_rows(spark: SparkSession, run: Run) -> DataFrame:
+    """The last of this run's staged batches as typed rows, as it reaches the landing table.
+
+    Rows over the warehouse's limits are left out; :func:`load` quarantines them."""
+    last = run.applied.agg(F.max("version")).first()[0]
+    typed = load_staged(read_staged(spark, run).where(F.col("batch") == last), run.columns or reconcile(run), run.key, distinct=False)
+    return typed.where(~F.col("_too_long")).drop("_too_long", "_batch")
+
+
+def fill_tables(spark: SparkSession, run: Run, store: str, location: str) -> None:
+    """Bring the session catalog up to the published history.
+
+    ``staging.tmp_<target>``, the landing table, then holds the last batch alone, and
+    ``staging.<target>`` the whole history.  Both gain the columns that batches brought."""
+    target = run.spec["target"]
+    catalog.replace_rows(spark, "staging", f"tmp_{target}", landing_rows(spark, run), run.columns, location)
+    catalog.fill_from_store(spark, "staging", target, store, run.columns, location)
+
+
 def load(spark: SparkSession, run: Run, parts: bool = False, tag: str | None = None):
     """Cast the staged batches, set aside what cannot load and replay them.
 
     The rows set aside are written beside the staged batches, below ``quarantine``."""
     columns = run.columns or reconcile(run)
-    prepared = load_staged(read_staged(spark, run), columns, run.key, distinct=False)
-    save_rejected(prepared, run.key, f"{run.staged_root.rpartition('/')[0]}/quarantine/{uuid.uuid4().hex}", "_batch")
-    ok = ok_rows(prepared, run.key, batch="_batch").withColumn("_batch_ts", F.lit(run.run_ts).cast("timestamp"))
+    prepared = load_staged(not_loaded(spark, run), columns, run.key, distinct=False)
+    ok = set_aside(prepared, run.key, f"{run.staged_root.rpartition('/')[0]}/quarantine/{uuid.uuid4().hex}", "_batch")
+    ok = ok.withColumn("_batch_ts", F.lit(run.run_ts).cast("timestamp"))
     work_root(spark)
     return scd2.replay(
         _publishable(run.base, columns),
@@ -416,6 +469,7 @@ def load(spark: SparkSession, run: Run, parts: bool = False, tag: str | None = N
         parts=parts,
         tag=tag,
         materialize=True,
+        stored=True,
     )
 
 
@@ -424,9 +478,12 @@ def is_live(df: DataFrame, key: str) -> Column:
     return F.coalesce((F.col("is_current") == "Y") & _q(key).isNotNull(), F.lit(False))
 
 
-def publish(spark: SparkSession, run: Run, tagged: DataFrame, store: str, run_id: int | None = None) -> DataFrame:
+def publish(
+    spark: SparkSession, run: Run, tagged: DataFrame, store: str, run_id: int | None = None, tables: str | None = None
+) -> DataFrame:
     """Write the run's history changes and ledger as one snapshot; returns the
-    published history.
+    published history.  With ``tables``, a folder for their files, the catalog's
+    target and landing tables follow it (see :func:`fill_tables`).
 
     ``tagged`` is the replay result with its ``_origin`` column.  Rows that
     became immutable in this run (versions it closed or inserted closed,
@@ -449,6 +506,9 @@ def publish(spark: SparkSession, run: Run, tagged: DataFrame, store: str, run_id
         extra={"ledger": new_ledger},
         meta={"run_id": run_id, "job_name": run.spec["job_name"], "run_ts": run.run_ts},
     )
+    mark_loaded(run)
+    if tables is not None:
+        fill_tables(spark, run, store, tables)
     run.pending.unpersist()
     run.applied.unpersist()
     if run.profile is not None:
@@ -470,6 +530,7 @@ def run_raw_to_staging(
     run_id: int | None = None,
     stop_after: str | None = None,
     on_quality_failure: str = "log",
+    tables: str | None = None,
 ) -> DataFrame:
     """Run one spec once and return the published history.
 
@@ -478,6 +539,7 @@ def run_raw_to_staging(
     ``stop_after`` ("stage", "load") ends the run early at that step, as an
     interrupted run would.  ``on_quality_failure="raise"`` stops the run when
     a data-quality check fails (by default failures are only reported).
+    ``tables`` names the folder of the catalog tables to fill after publishing.
     """
     run = open_run(
         spark,
@@ -503,4 +565,4 @@ def run_raw_to_staging(
         # Written like a publish that dies before its commit marker.
         tagged.write.mode("errorifexists").parquet(f"{staging}/_unpublished/{uuid.uuid4().hex}")
         return run.base
-    return publish(spark, run, tagged, store, run_id)
+    return publish(spark, run, tagged, store, run_id, tables)

@@ -1,2 +1,2 @@
 """Readers and writers: warehouse tables, JSON Lines, CSV, the file ledger,
-atomic snapshots and JDBC delivery."""
+atomic snapshots and session-catalog tables."""

@@ -132,12 +132,15 @@ def publish_history(
     return version
 
 
-def read_history(spark: SparkSession, table_root: str, version: int | None = None) -> DataFrame | None:
+def read_history(
+    spark: SparkSession, table_root: str, version: int | None = None, kinds: tuple[str, ...] = ("static", "live")
+) -> DataFrame | None:
     """The history of the newest (or given) committed snapshot.
 
     A snapshot written whole (part ``history``) is read as is; an incremental
     one is the immutable rows of every committed snapshot up to it plus its
-    own open rows.  Columns added later read null in older parts.
+    own open rows.  Columns added later read null in older parts.  ``kinds`` can
+    leave out the open rows.
     """
     versions = committed_versions(spark, table_root)
     if version is not None:
@@ -157,7 +160,7 @@ def read_history(spark: SparkSession, table_root: str, version: int | None = Non
             paths = [f"{d}/history"]
         elif exists(spark, f"{d}/rows/_kind=static"):
             paths.append(f"{d}/rows/_kind=static")
-    if exists(spark, f"{base}/rows/_kind=live"):
+    if "live" in kinds and exists(spark, f"{base}/rows/_kind=live"):
         paths.append(f"{base}/rows/_kind=live")
     if not paths:
         return spark.createDataFrame([], spark.read.parquet(f"{base}/rows").drop("_kind").schema)
@@ -165,6 +168,19 @@ def read_history(spark: SparkSession, table_root: str, version: int | None = Non
     return df.select([F.col(f"`{c}`") if c in df.columns else F.lit(None).alias(c) for c in columns])
 
 
+def read_kinds(spark: SparkSession, table_root: str, only_newest: bool = False) -> DataFrame:
+    """The history of the newest committed snapshot with ``_kind``: 'live' for rows that may
+    still change, else 'static'.  ``only_newest`` leaves out what earlier snapshots wrote."""
+    base = snapshot_dir(table_root, latest_version(spark, table_root))
+    if exists(spark, f"{base}/history"):
+        return spark.read.parquet(f"{base}/history").withColumn("_kind", F.lit("live"))
+    newest = spark.read.parquet(f"{base}/rows")
+    if only_newest:
+        return newest
+    closed = read_history(spark, table_root, kinds=("static",)).withColumn("_kind", F.lit("static"))
+    return closed.unionByName(newest.where("_kind = 'live'"), allowMissingColumns=True)
+
+
 def read_live(spark: SparkSession, table_root: str) -> DataFrame | None:
     """The rows of the newest committed snapshot that may still change (its
     open versions), or the whole history of a snapshot written whole."""

@@ -49,10 +49,11 @@ def test_nothing_pending_gives_every_column(spark, tmp_path):
 def test_rejected_and_loadable_rows_make_up_the_batch(spark, tmp_path):
     rows = [(1, "a", "x", False), (1, "a", "x", False), (1, "b", "x", False), (1, "b", "y", False), (1, "c", "z", True), (1, None, "n", False), (2, "b", "x", False)]
     prepared = spark.createDataFrame(rows, "file_id long, id string, login string, _too_long boolean")
-    customer.save_rejected(prepared, "id", f"{tmp_path}/rejected", "file_id")
+    loadable = customer.set_aside(prepared, "id", f"{tmp_path}/rejected", "file_id")
     rejected = spark.read.parquet(f"{tmp_path}/rejected").collect()
     assert sorted((r.id, r.login, r.reason) for r in rejected) == [("b", "x", "conflict"), ("b", "y", "conflict"), ("c", "z", "too_long")]
-    assert customer.ok_rows(prepared, "id", "file_id").count() + len(rejected) == prepared.distinct().count()
+    assert sorted(map(repr, loadable.collect())) == sorted(map(repr, customer.ok_rows(prepared, "id", "file_id").collect()))
+    assert loadable.count() + len(rejected) == prepared.distinct().count()
 
 
 def test_only_one_complete_object_is_an_object(spark):
