@@ -26,10 +26,16 @@ class Graph:
     """A navigable small world over the rows of ``vectors``.
 
     ``links[level]`` holds each row's neighbours on that level, -1 where free.  A row
-    stands on level l and all below with probability ``links ** -l``."""
+    stands on level l and all below with probability ``links ** -l``.
+
+    The search runs in single precision on vectors about their own mean, scaled to their
+    spread, so it finds the same neighbours wherever the vectors lie."""
 
     def __init__(self, vectors: np.ndarray, links: list[np.ndarray] | None = None, entry: int = 0):
-        self.vectors = vectors.astype(np.float32)
+        self.size = np.abs(vectors).max(initial=0) or 1.0
+        self.centre = (vectors / self.size).mean(axis=0) if len(vectors) else 0.0
+        self.reach = np.abs(vectors / self.size - self.centre).max(initial=0) or 1.0
+        self.vectors = ((vectors / self.size - self.centre) / self.reach).astype(np.float32)
         self.squares = np.einsum("ij,ij->i", self.vectors, self.vectors)
         self.links, self.entry = links or [], entry
 
@@ -117,6 +123,11 @@ class Graph:
                 heapq.heappush(queue, (d, i))
         return sorted((-d, i) for d, i in best)
 
+    def placed(self, query: np.ndarray) -> np.ndarray:
+        """A query among the scaled vectors.  Of one very far away only the direction counts."""
+        query = (query / self.size - self.centre) / self.reach
+        return (query * min(1.0, 1e6 / max(1.0, np.abs(query).max()))).astype(np.float32)
+
     def nearest(self, query: np.ndarray, width: int) -> list[int]:
         start = [self.entry]
         for level in range(len(self.links) - 1, 0, -1):
@@ -190,10 +201,11 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, widt
             exact = np.frombuffer(row["vectors"], dtype="<f8").reshape(len(row["ids"]), -1)
             links = [np.frombuffer(level, dtype=np.int32).reshape(len(exact), -1) for level in row["links"]]
             graph = Graph(exact, links, row["entry"])
+            smallest = np.array([ids[0] for ids in row["ids"]])
             for query, vector in zip(asking["query"].to_pylist(), matrix):
-                near = np.array(graph.nearest(vector.astype(np.float32), width))
+                near = np.array(graph.nearest(graph.placed(vector), width))
                 away = np.sqrt(((exact[near] - vector) ** 2).sum(axis=1))
-                for i in np.lexsort((near, away))[: k + 1]:
+                for i in np.lexsort((smallest[near], away))[: k + 1]:
                     out["query"].append(query)
                     out["ids"].append(row["ids"][near[i]])
                     out["score"].append(float(away[i]))

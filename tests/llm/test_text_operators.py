@@ -268,3 +268,15 @@ def test_pages_keep_titles_subheadings_and_what_follows_open_tags(spark):
         title, *_, last = r.text.split("\n")
         assert title == f"Title {r.page_id}" and last.startswith(f"Long words of page {r.page_id}."), (r.url, r.text)
         assert ("Summary" in r.text) == ("//c." in r.url) and "Go" not in r.text and "Home" not in r.text
+
+
+@pytest.mark.parametrize("shift, spread", [(0, 1), (1000, 1), (10, 0.001), (0, 1e25)])
+def test_neighbours_are_found_wherever_vectors_lie(shift, spread):
+    points = np.random.default_rng(7).normal(size=(1500, 16)) * spread + shift
+    graph = neighbours.Graph.build(points)
+    hits = 0
+    for i in range(0, 1500, 30):
+        want = np.argsort(((points - points[i]) ** 2).sum(axis=1))[:11]
+        hits += len(set(graph.nearest(graph.placed(points[i]), 64)[:11]) & set(want.tolist()))
+    assert hits >= 0.95 * 11 * 50
+    assert len(graph.nearest(graph.placed(points[0] + 1e9 * spread), 10)) == 10
