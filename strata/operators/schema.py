@@ -46,13 +46,6 @@ def as_text(c: Column, dt: T.DataType) -> Column:
     return F.coalesce(to_warehouse(c, dt).cast("string"), F.lit(""))
 
 
-def carried_columns(df: DataFrame, columns: Sequence[str], batch: str) -> DataFrame:
-    """Per batch, a struct telling which columns hold some non-null value."""
-    return df.groupBy(batch).agg(
-        F.struct([F.max(F.col(f"`{c}`").isNotNull()).alias(c) for c in columns]).alias("_present")
-    )
-
-
 def evolve(target: Sequence[tuple[str, str]], first_seen: Sequence[tuple[str, str]]) -> list[dict]:
     """Reconciled column list: target columns keep position and type, new ones
     are appended in order of first appearance.  Names never repeat."""

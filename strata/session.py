@@ -1,4 +1,4 @@
-"""Session helpers: shared work folders and Spark settings the jobs rely on."""
+"""Session helpers: shared work folders and the time zone the jobs rely on."""
 
 from __future__ import annotations
 
@@ -7,14 +7,6 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings the jobs want; applied only where the session leaves them unset.
-RECOMMENDED_CONF = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-}
-
 
 def work_root(spark: SparkSession) -> str:
     """Shared folder for staged files, snapshots and stream checkpoints.
