@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions import email_domain, file_version, round_half_even
-from strata.operators import asof, delivery, expectations, history, profile, scd2, sketches
+from strata.operators import asof, delivery, erasure, expectations, history, profile, recovery, scd2, sketches
 from strata.operators.crypto import encrypt_columns, key_from_file, new_key_file
 from strata.operators.quality import duplicate_counts, null_counts, quality_report
 from strata.operators.transforms import drop_columns, normalize_blanks
@@ -169,6 +169,11 @@ def history_batch_rollback(spark: SparkSession, folder: str, version: str | None
     return snapshots.read_part(spark, store, "history").select(HISTORY_COLUMNS)
 
 
+def email_domain_movements(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers that each email domain gained, lost and exchanged, month by month."""
+    return history.value_movements(_wh(spark, folder).customer_history, KEY, "c_email_domain")
+
+
 VERSION_COLUMNS = ["c_preferred_cust_flag", "c_birth_country", "c_acctbal", "c_email_domain", "created_by"]
 
 
@@ -1007,6 +1012,86 @@ def customer_daily_runs(spark: SparkSession, folder: str) -> DataFrame:
     return _merged(spark.table(f"staging.{spec['target']}") if days else wh.customer_history)
 
 
+def _loadable(wh: Warehouse, files: DataFrame) -> DataFrame:
+    """Loadable rows of ``files``, one delivery for each version, which names it."""
+    files = ledger_src.latest_per_version(files).select("file_id", "file_name")
+    records = wh.customer_records.drop("file_name").join(files, "file_id").select(wh.customer_records.columns)
+    return customer.ok_rows(customer.prepare(records, _spec(wh), distinct=False), KEY).where(F.col(KEY).isNotNull())
+
+
+def history_column_backfill(spark: SparkSession, folder: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
+    """Fill the new column ``c_prefs`` in stored versions from all deliveries, after one run.
+
+    The run adds the column but stores a value only where another column changed too.
+    Publishes the filled history as a new snapshot."""
+    wh = _wh(spark, folder)
+    stored = customer_raw_to_staging(spark, folder, run_ts)
+    filled = recovery.backfill(stored, _loadable(wh, _customer_files(wh)), KEY, "c_prefs")
+    store = new_work_dir(spark, "column_backfill")
+    snapshots.publish(spark, store, {"history": filled}, meta={"step": "backfill", "column": "c_prefs", "run_ts": run_ts})
+    return snapshots.read_part(spark, store, "history")
+
+
+def recover_late_changes(spark: SparkSession, folder: str, stored: DataFrame, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
+    """The history ``stored`` with closed versions for pending files that arrived too late.
+
+    Publishes the completed history as a new snapshot."""
+    wh = _wh(spark, folder)
+    pending, _ = customer.batch_files(wh.delivery_files, wh.processed_files, _spec(wh)["source"])
+    added = recovery.late_versions(stored, _loadable(wh, pending), KEY, run_ts)
+    store = new_work_dir(spark, "late_changes")
+    snapshots.publish(spark, store, {"history": stored.unionByName(added)}, meta={"step": "late changes", "run_ts": run_ts})
+    return snapshots.read_part(spark, store, "history")
+
+
+def late_change_recovery(spark: SparkSession, folder: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
+    """Run the customer job day by day, then store what its late files had changed.
+
+    The merge passes over a delivery older than a customer's open version; here it becomes
+    a closed version, so that the history lacks no delivered state."""
+    return recover_late_changes(spark, folder, customer_daily_runs(spark, folder), run_ts)
+
+
+def erase_customers(spark: SparkSession, folder: str, requests: DataFrame, staging: str | None = None, store: str | None = None) -> DataFrame:
+    """Erase the customers in ``requests`` (one column of keys) and return the log of it.
+
+    Exports, re-sent records and the history are written anew below ``store``, each as a
+    snapshot that appears whole or not at all, then the log.  With ``staging``, the folder
+    of earlier runs, their staged batches and quarantined rows are written anew too, as
+    ``staged`` and ``quarantine``.  The old files stay for the caller to retire.
+
+    Rewritten exports keep their file ids and names, and the listing of deliveries keeps
+    the size and time of what was delivered, so no run takes them for new files."""
+    wh = _wh(spark, folder)
+    store = store or new_work_dir(spark, "erasure")
+    tables = {
+        "customer_records": (SOURCE_KEY, file_version("file_name")),
+        "customer_resends": (SOURCE_KEY, file_version("file_name")),
+        "customer_history": (KEY, F.col("created_by")),
+    }
+    log_rows = None
+    for name, (key, version) in tables.items():
+        rows = getattr(wh, name)
+        snapshots.publish(spark, f"{store}/{name}", {"rows": erasure.without(rows, key, requests)}, meta={"step": "erasure"})
+        counts = erasure.erased_counts(rows, key, version, requests).select(F.lit(name).alias("table_name"), "version", KEY, "rows_erased")
+        log_rows = counts if log_rows is None else log_rows.unionByName(counts)
+    if staging is not None:
+        _erase_staged(spark, requests, staging, _spec(wh)["target"], store)
+    snapshots.publish(spark, f"{store}/log", {"rows": log_rows}, meta={"step": "erasure"})
+    return snapshots.read_part(spark, f"{store}/log", "rows")
+
+
+def _erase_staged(spark: SparkSession, requests: DataFrame, staging: str, target: str, store: str) -> None:
+    from strata.sources import csv as staged_csv
+
+    if snapshots.exists(spark, f"{staging}/{target}"):
+        staged = spark.read.options(**staged_csv.READ_OPTIONS).csv(f"{staging}/{target}")
+        staged_csv.write_batches(erasure.without(staged, SOURCE_KEY, requests), f"{store}/staged/{target}")
+    if snapshots.exists(spark, f"{staging}/quarantine"):
+        aside = spark.read.option("recursiveFileLookup", "true").option("mergeSchema", "true").parquet(f"{staging}/quarantine")
+        erasure.without(aside, KEY, requests).write.parquet(f"{store}/quarantine")
+
+
 def customer_job_restart(spark: SparkSession, folder: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
     """Stop the customer job part-way, start it again, then once more.
 

@@ -265,3 +265,37 @@ def disagreements(delivered: DataFrame, warehouse: DataFrame, key: str, columns:
     found = both.withColumn("issue", issue).where("issue IS NOT NULL")
     named = F.when(F.col("issue") == "different", unequal).otherwise(F.array().cast("array<string>"))
     return found.select(key, "issue", named.alias("differing_columns"), F.col("d._v").alias("delivered_version"), F.col("w._v").alias("warehouse_version"))
+
+
+def value_movements(history: DataFrame, key: str, column: str, audit: Audit = LOWER) -> DataFrame:
+    """Month by month, how many keys each value of ``column`` gained, lost and exchanged.
+
+    Months run from that of the first ingest time to that of the last, in the session's
+    time zone.  A key's value at a moment is that of its row valid then (see :func:`as_of`;
+    of tied rows the greatest value, null smallest).  Returns one row per month and value
+    with ``opening``, ``joined``, ``moved_in``, ``moved_out``, ``lost`` and ``closing``;
+    null is a value of its own, and values without any key in a month have no row.
+
+    A row is expanded only over the month starts at which it is valid, and counts there as
+    the end of one month and the start of the next, so one partial aggregate finds both."""
+    begun, ended = _q(audit.etl_datetime), _q(audit.deactivated_date)
+    bounds = history.agg(F.trunc(F.min(begun), "MM").alias("lo"), F.trunc(F.max(begun), "MM").alias("hi")).first()
+    lo, hi = (F.lit(bounds[name]).cast("date") for name in ("lo", "hi"))
+    month = F.trunc(begun, "MM")
+    first = F.when(begun == month.cast("timestamp"), month).otherwise(F.add_months(month, 1))
+    after_last = F.add_months(hi, 1)
+    last = F.least(F.coalesce(F.trunc(ended - F.expr("INTERVAL 1 MICROSECOND"), "MM"), after_last), after_last)
+    row = F.struct(_q(audit.created_by).alias("v"), begun.alias("t"), _q(column).alias("value"))
+    valid = history.where(_q(key).isNotNull()).select(_q(key).alias("key"), row.alias("row"), first.alias("first"), last.alias("last"))
+    valid = valid.where("first <= last").select("key", "row", F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 MONTH"))).alias("moment"))
+    sides = F.array(F.struct(F.col("moment").alias("month"), F.lit(True).alias("opens")), F.struct(F.add_months("moment", -1).alias("month"), F.lit(False).alias("opens")))
+    valid = valid.select("key", "row", F.inline(sides)).where(F.col("month").between(lo, hi))
+    states = valid.groupBy("key", "month").agg(F.max(F.when(F.col("opens"), F.col("row"))).alias("a"), F.max(F.when(~F.col("opens"), F.col("row"))).alias("b"))
+    before, after = F.col("a").isNotNull(), F.col("b").isNotNull()
+    moved = before & after & ~F.col("a.value").eqNullSafe(F.col("b.value"))
+    none = F.lit(False)
+    names = ("opening", "joined", "moved_in", "moved_out", "lost", "closing")
+    side = lambda end, flags: F.struct(F.col(f"{end}.value").alias(column), *[flag.alias(name) for name, flag in zip(names, flags)])
+    ends = F.array(side("a", (before, none, none, moved, before & ~after, none)), side("b", (none, after & ~before, moved, none, none, after)))
+    counted = states.select("month", F.inline(ends)).where("opening OR closing")
+    return counted.groupBy("month", _q(column)).agg(*[F.count_if(F.col(name)).alias(name) for name in names])
