@@ -15,7 +15,7 @@ WITH cells AS (
     {'name': 'C_BIRTH_YEAR', 'is_str': false, 'is_float': false, 'v': CAST(C_BIRTH_YEAR AS VARCHAR), 'len': NULL},
     {'name': 'C_BIRTH_COUNTRY', 'is_str': true, 'is_float': false, 'v': C_BIRTH_COUNTRY, 'len': length(C_BIRTH_COUNTRY)},
     {'name': 'C_LOGIN', 'is_str': true, 'is_float': false, 'v': C_LOGIN, 'len': length(C_LOGIN)},
-    {'name': 'C_ACCTBAL', 'is_str': false, 'is_float': true, 'v': CASE WHEN isnan(C_ACCTBAL) THEN 'NaN' ELSE CAST(C_ACCTBAL AS VARCHAR) END, 'len': NULL},
+    {'name': 'C_ACCTBAL', 'is_str': false, 'is_float': true, 'v': CASE WHEN isnan(C_ACCTBAL) THEN 'NaN' ELSE CAST(C_ACCTBAL + 0.0 AS VARCHAR) END, 'len': NULL},
     {'name': 'C_LAST_REVIEW_DATE_SK', 'is_str': false, 'is_float': false, 'v': CAST(C_LAST_REVIEW_DATE_SK AS VARCHAR), 'len': NULL},
     {'name': 'C_PREFS', 'is_str': false, 'is_float': false, 'v': CAST(to_json(C_PREFS) AS VARCHAR), 'len': NULL}
   ]) AS c)

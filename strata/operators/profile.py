@@ -32,12 +32,17 @@ def column_profile(df: DataFrame, batch: str, columns: Sequence[str]) -> DataFra
             F.struct(
                 F.lit(c).alias("column_name"),
                 _q(c).isNull().alias("is_null"),
-                ((_q(c) == "") if is_str else F.lit(False)).alias("is_blank"),
+                (_q(c).eqNullSafe("") if is_str else F.lit(False)).alias("is_blank"),
                 (F.isnan(_q(c)) if is_float else F.lit(False)).alias("is_nan"),
                 (F.length(_q(c)) if is_str else F.lit(None).cast("int")).alias("len"),
                 # Values are compared through a canonical text form so that all
-                # columns fit one array; JSON keeps structs whole.
-                (F.to_json(_q(c)) if isinstance(dt, (T.StructType, T.ArrayType, T.MapType)) else _q(c).cast("string")).alias("value"),
+                # columns fit one array; JSON keeps structs whole, and adding zero
+                # gives 0.0 and -0.0 one form.
+                (
+                    F.to_json(_q(c))
+                    if isinstance(dt, (T.StructType, T.ArrayType, T.MapType))
+                    else (_q(c) + F.lit(0.0) if is_float else _q(c)).cast("string")
+                ).alias("value"),
             )
         )
     cells = df.select(_q(batch).alias(batch), F.explode(F.array(*entries)).alias("e")).select(batch, "e.*")

@@ -4,11 +4,13 @@ import datetime as dt
 import math
 import uuid
 
+from pyspark.sql import types as T
 
+from strata.operators.profile import column_profile
 from strata.plans.web import WEB_SCHEMA, parsed
 from strata.session import work_root
 from strata.sources import csv as staged_csv
-from strata.sources.jsonlines import read_jsonlines, write_jsonlines
+from strata.sources.jsonlines import parse_lines, read_jsonlines, write_jsonlines
 
 # Made-up text for the test, chosen to stress CSV quoting.
 TRICKY = [
@@ -129,3 +131,18 @@ def test_events_table_round_trip(spark):
     assert back.schema == events.schema or [f.dataType for f in back.schema] == [f.dataType for f in events.schema]
     assert back.exceptAll(events).count() == 0
     assert events.exceptAll(back).count() == 0
+
+
+def test_numbers_in_text_fields_keep_their_characters(spark):
+    # Lines made up for the test.
+    written = ["1.10", "1e3", "-0.0", "12345678901234567890.50", "7", '"1.10"', '"say \\"a\\": 2.50"', "null", "true"]
+    lines = [f'{{"b": "\\"a\\": 1.1", "a" : {text}, "c": {{"x": 1.100}}}}' for text in written]
+    rows = parse_lines(spark.createDataFrame([(n, x) for n, x in enumerate(lines)], "n int, line string"), "line", T.StructType([T.StructField("a", T.StringType())]))
+    got = [r.a for r in rows.orderBy("n").collect()]
+    assert got == ["1.10", "1e3", "-0.0", "12345678901234567890.50", "7", "1.10", 'say "a": 2.50', None, "true"]
+
+
+def test_profile_of_empty_text_columns_and_signed_zeros(spark):
+    rows = spark.createDataFrame([(1, None, 0.0), (1, None, -0.0), (2, "", float("nan"))], "file int, t string, x double")
+    got = {(r.file, r.column_name): (r.blanks, r.nans, r.distinct_values) for r in column_profile(rows, "file", ["t", "x"]).collect()}
+    assert got == {(1, "t"): (0, 0, 0), (1, "x"): (0, 0, 1), (2, "t"): (1, 0, 1), (2, "x"): (0, 1, 1)}
