@@ -280,3 +280,21 @@ def test_neighbours_are_found_wherever_vectors_lie(shift, spread):
         hits += len(set(graph.nearest(graph.placed(points[i]), 64)[:11]) & set(want.tolist()))
     assert hits >= 0.95 * 11 * 50
     assert len(graph.nearest(graph.placed(points[0] + 1e9 * spread), 10)) == 10
+
+
+def test_network_learns_from_every_window(spark):
+    """Classes repeat with period three here, so the two before the last one tell the next."""
+    draw, width = np.random.default_rng(5), attention_lm.WINDOW + 1
+    rows = [np.resize(draw.permutation(3), width) for _ in range(4000)]
+    windows = spark.createDataFrame([(i, bytearray(r.astype("<i4").tobytes())) for i, r in enumerate(rows)], "draw long, ids binary")
+    pairs = np.zeros((attention_lm.CLASSES, attention_lm.CLASSES))
+    for row in rows:
+        np.add.at(pairs, (row[:-1], row[1:]), 1)
+    ids, counts = np.concatenate(rows[:50]), np.full(50, width)
+    score = lambda net: net.log_probabilities(ids, counts, 255, np.ones(attention_lm.CLASSES))[0].mean()
+    # The start sees ten windows only; the tasks' share of all of them must help.
+    started = attention_lm.trained_network(windows.limit(10), pairs, np.arange(256), 50, 10, 2)
+    trained = attention_lm.trained_network(windows, pairs, np.arange(256), 50, 10, 2)
+    assert score(trained) > score(started)
+    empty = attention_lm.trained_network(windows.where("false"), pairs * 0, np.arange(256), 50, 10, 2)
+    assert np.isfinite(score(empty))
