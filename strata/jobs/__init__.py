@@ -91,7 +91,8 @@ def daily_dimension_snapshots(spark: SparkSession, folder: str, root: str | None
     if snapshots.exists(spark, root):
         last = spark.read.parquet(root).agg(F.max("snapshot_date")).first()[0]
     days = history.daily_snapshots(hist, KEY, after=last).select(["snapshot_date"] + DIMENSION)
-    days.write.mode("append").partitionBy("snapshot_date").parquet(root)
+    with snapshots.open_partitions(spark, 400):
+        days.write.mode("append").partitionBy("snapshot_date").parquet(root)
     return spark.read.parquet(root).select(["snapshot_date"] + DIMENSION)
 
 

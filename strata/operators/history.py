@@ -64,8 +64,10 @@ def daily_snapshots(history: DataFrame, key: str, audit: Audit = LOWER, after=No
 
     Day ``D`` shows the rows valid at the end of ``D``.  A row valid over
     ``[start, end)`` appears on days ``date(start)`` to ``date(end) - 1``
-    (to the last day when open), so each row is expanded only over its own
-    days and no day list is joined against the history.
+    (to the last day when open).  Rows meet by key before they are expanded into
+    days, so the shuffle holds stored rows, not snapshots.  Of a key's rows valid
+    on the same days only the newest can show, which bounds what a key brings
+    together by the number of days, however many rows it has.
     ``after`` restricts the output to days after that date.
     """
     t0 = F.to_date(_q(audit.etl_datetime))
@@ -79,17 +81,18 @@ def daily_snapshots(history: DataFrame, key: str, audit: Audit = LOWER, after=No
         F.lit(hi),
     )
     # A row deactivated exactly at midnight is not valid at the end of the day before.
-    days = (
-        history.where(_q(key).isNotNull())
-        .withColumn("_first", first)
-        .withColumn("_last", last)
-        .where(F.col("_first") <= F.col("_last"))
-        .withColumn("snapshot_date", F.explode(F.sequence("_first", "_last", F.expr("INTERVAL 1 DAY"))))
-    )
+    shown = history.where(_q(key).isNotNull()).withColumn("_first", first).withColumn("_last", last)
     if after is not None:
-        days = days.where(F.col("snapshot_date") > F.lit(after).cast("date"))
-    days = days.where(valid_at(days, F.expr("timestamp(snapshot_date) + INTERVAL 1 DAY - INTERVAL 1 MICROSECOND"), audit))
-    return _ordered_pick(days, key, dimension_columns(history, audit), audit, group=["snapshot_date"])
+        shown = shown.withColumn("_first", F.greatest("_first", F.date_add(F.lit(after).cast("date"), 1)))
+    shown = shown.where(F.col("_first") <= F.col("_last"))
+    columns = dimension_columns(history, audit)
+    row = F.struct(_q(audit.created_by).alias("_v"), _q(audit.etl_datetime).alias("_t"), F.struct([_q(c) for c in columns]).alias("_r"))
+    spans = shown.groupBy(_q(key), "_first", "_last").agg(F.max(row).alias("_m"))
+    spans = spans.groupBy(_q(key)).agg(F.sort_array(F.collect_list(F.struct("_m", "_first", "_last")), asc=False).alias("_spans"))
+    day = F.explode(F.sequence(F.array_min("_spans._first"), F.array_max("_spans._last"), F.expr("INTERVAL 1 DAY")))
+    valid = F.filter("_spans", lambda s: F.col("snapshot_date").between(s["_first"], s["_last"]))
+    picked = spans.select("_spans", day.alias("snapshot_date")).select("snapshot_date", F.explode(F.slice(valid, 1, 1)).alias("_s"))
+    return picked.select("snapshot_date", *[F.col(f"_s._m._r.`{c}`").alias(c) for c in columns])
 
 
 def _key_order(key: str, audit: Audit, columns: Sequence[str] = ()) -> Window:
