@@ -14,6 +14,7 @@ pages, so a host with a third of all pages is counted by partial sums.
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 from collections import Counter
@@ -134,8 +135,15 @@ def host_of(url: Column) -> Column:
     return F.coalesce(F.lower(F.regexp_extract(url, r"^[a-zA-Z][\w+.-]*://(?:[^/@?#]*@)?([^/:?#]*)", 1)), F.lit(""))
 
 
+def text_key(text: str) -> str:
+    """What stands for a piece of text in a template: itself, or a digest of a long one.
+
+    Text of a page is trimmed, so none begins with a space as the digests do."""
+    return text if len(text) <= 200 else " " + hashlib.sha256(text.encode("utf-8", "surrogatepass")).hexdigest()
+
+
 def page_templates(pages: DataFrame) -> DataFrame:
-    """``host``, ``slot`` (path of the content element) and ``fixed`` (text on every page).
+    """``host``, ``slot`` (path of the content element) and ``fixed`` (keys of the text on every page).
 
     ``pages`` has ``host`` and ``html``.  Pages with equal html count once.  Text is only
     taken as fixed on hosts with ten or more different pages."""
@@ -150,7 +158,7 @@ def page_templates(pages: DataFrame) -> DataFrame:
                     while path:
                         held[path] += len(text)
                         path = path.rpartition("/")[0]
-                texts = Counter(text for _, text in blocks if len(text) <= 200)
+                texts = Counter(text_key(text) for _, text in blocks)
                 for token, times, is_text in [*((p, n, False) for p, n in opened.items()), *((t, n, True) for t, n in texts.items())]:
                     for name, value in zip(out, (host, page, token, is_text, times, 0 if is_text else held[token])):
                         out[name].append(value)
@@ -197,7 +205,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
                     blocks = [b for b in blocks if b[0] == box or b[0].startswith(box + "/")]
                     if box.endswith(("/article", "/main")):
                         drop = set()  # a subheading may stand on every page
-                texts.append("\n".join(text for _, text in blocks if text not in drop))
+                texts.append("\n".join(text for _, text in blocks if not drop or text_key(text) not in drop))
             columns = [batch.column("page_id").cast(pa.int64()), batch.column("url"), pa.array(texts, pa.string()), pa.array([len(t) for t in texts], pa.int64())]
             yield pa.RecordBatch.from_arrays(columns, names=["page_id", "url", "text", "n_chars"])
 

@@ -298,3 +298,11 @@ def test_network_learns_from_every_window(spark):
     assert score(trained) > score(started)
     empty = attention_lm.trained_network(windows.where("false"), pairs * 0, np.arange(256), 50, 10, 2)
     assert np.isfinite(score(empty))
+
+
+def test_long_fixed_text(spark):
+    # A made-up notice of over 200 characters on every page, in no marked box.
+    notice = "This site is kept by volunteers and lives on what its readers give. " * 5
+    rows = [(i, f"http://long.example/{i}", f"<body><div><p>{notice}</p><p>Article {i} {'tells its own story. ' * (12 + i)}</p></div></body>") for i in range(12)]
+    got = {r.page_id: r.text for r in html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"Article {i} {'tells its own story. ' * (12 + i)}".strip() for i in range(12)}
