@@ -274,9 +274,9 @@ def score_texts(docs: DataFrame, ranks: str, sample_docs: int = 1000, steps: int
     """Score every whole text, learning from the documents not held out.
 
     ``docs`` has ``doc_id`` and ``text``; ``ranks`` is the path of a subword rank file.
-    ``sample_docs`` training texts drawn by hash only name the frequent subwords and words,
-    which get a class or a counter of their own; all counts, and the windows that the network
-    learns from (one of ``EVERY`` subword ids), cover the whole training part.  It starts
+    All counts, the choice of frequent subwords, and the windows that the network learns from
+    (one for ``EVERY`` subword ids) cover the whole training part.  ``sample_docs`` texts drawn by
+    hash only name words to count in place instead of by hash range, which changes no count.  It starts
     with ``steps`` batches from ``start_windows`` windows; ``word_share`` is the weight of a word's own rate.
     Returns for each row ``doc_id``, ``held_out``,
     ``n_tokens`` (words and the end), ``n_known`` (of these, seen in training),
@@ -297,7 +297,6 @@ def score_texts(docs: DataFrame, ranks: str, sample_docs: int = 1000, steps: int
     found, times = np.unique(hashes, return_counts=True)
     common = np.sort(found[np.argsort(-times, kind="stable")[:common_words]])
     size = tokenizer.n_vocab + 1
-    class_of, opens = _classes(np.bincount(subwords(tokenizer, sample)[0], minlength=size), tokenizer)
 
     def place(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         at = np.minimum(np.searchsorted(common, hashes), max(0, len(common) - 1))
@@ -305,33 +304,46 @@ def score_texts(docs: DataFrame, ranks: str, sample_docs: int = 1000, steps: int
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids_of, total = _tokenizer(lines.value), np.zeros(size + len(common) + 1, dtype=np.int64)
-        pairs = np.zeros(CLASSES**2, dtype=np.int64)
         for batch in batches:
             for row, data, offsets in text_chunks(batch.column(0)):
                 ids, _ = subwords(ids_of, batch.column(0).slice(row, len(offsets) - 1).to_pylist())
                 total[:size] += np.bincount(ids, minlength=size)
-                classes = class_of[ids]
-                pairs += np.bincount(np.r_[CLASSES - 1, classes[:-1]] * CLASSES + classes, minlength=CLASSES**2)
                 words = word_hashes(data, offsets)[0]
                 at, known = place(words)
                 total[size:-1] += np.bincount(at[known], minlength=len(common))
                 total[-1] += len(words) + len(offsets) - 1
+                yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.array([ids.astype("<i4").tobytes()], pa.binary())], names=counted)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used]), pa.nulls(len(used), pa.binary())], names=counted)
+
+    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = np.zeros(CLASSES**2, dtype=np.int64)
+        for batch in batches:
+            for chunk in batch.column(0):
+                ids = np.frombuffer(chunk.as_py(), dtype="<i4")
+                classes = class_of[ids]
+                pairs += np.bincount(np.r_[CLASSES - 1, classes[:-1]] * CLASSES + classes, minlength=CLASSES**2)
                 # Windows begin anywhere in the chunk, as its own content says.
                 draw = np.random.default_rng(int(mix(ids.astype(np.uint64)).sum(dtype=np.uint64)))
                 begin = draw.integers(0, max(1, len(ids) - WINDOW), -(-len(ids) // EVERY) if len(ids) > WINDOW else 0)
-                windows = [ids[i : i + WINDOW + 1].astype("<i4").tobytes() for i in begin]
+                windows = [ids[i : i + WINDOW + 1].tobytes() for i in begin]
                 yield pa.RecordBatch.from_arrays([pa.nulls(len(begin), pa.int64()), pa.array(draw.integers(0, 2**62, len(begin))), pa.array(windows, pa.binary())], names=counted)
-        every = np.concatenate([total, pairs])
-        used = np.flatnonzero(every)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(every[used]), pa.nulls(len(used), pa.binary())], names=counted)
+        used = np.flatnonzero(pairs)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(pairs[used]), pa.nulls(len(used), pa.binary())], names=counted)
+
+    def summed(found: DataFrame, size: int) -> np.ndarray:
+        """The counts of all tasks: one row for each id and common word, or pair of classes, at most."""
+        totals = np.zeros(size, dtype=np.int64)
+        for r in found.where("at is not null").groupBy("at").agg(F.sum("times").alias("times")).collect():
+            totals[r["at"]] = r["times"]
+        return totals
 
     counted = ["at", "times", "ids"]
     found = saved(docs.where("not held_out").select("text").mapInArrow(count, "at long, times long, ids binary"), "subword-counts")
-    totals = np.zeros(size + len(common) + 1 + CLASSES**2, dtype=np.int64)
-    # One row for each id, common word and pair of classes at most.
-    for r in found.where("at is not null").groupBy("at").agg(F.sum("times").alias("times")).collect():
-        totals[r["at"]] = r["times"]
-    totals, pairs = totals[: -(CLASSES**2)], totals[-(CLASSES**2) :].reshape(CLASSES, CLASSES)
+    totals = summed(found, size + len(common) + 1)
+    class_of, opens = _classes(totals[:size], tokenizer)
+    found = saved(found.where("at is null").select("ids").mapInArrow(follow, "at long, times long, ids binary"), "class-pairs")
+    pairs = summed(found, CLASSES**2).reshape(CLASSES, CLASSES)
     windows = found.where("at is null").select(F.col("times").alias("draw"), "ids")
     network = trained_network(windows, pairs, class_of, steps, start_windows, parts)
     model, word_totals, trained = Model(network, class_of, _within(totals[:size], class_of), opens), totals[size:-1], int(totals[-1])

@@ -306,3 +306,15 @@ def test_long_fixed_text(spark):
     rows = [(i, f"http://long.example/{i}", f"<body><div><p>{notice}</p><p>Article {i} {'tells its own story. ' * (12 + i)}</p></div></body>") for i in range(12)]
     got = {r.page_id: r.text for r in html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert got == {i: f"Article {i} {'tells its own story. ' * (12 + i)}".strip() for i in range(12)}
+
+
+def test_frequent_subwords_come_from_all_texts(spark, monkeypatch):
+    seen = []
+    choose = attention_lm._classes
+    monkeypatch.setattr(attention_lm, "_classes", lambda counts, tokenizer: seen.append(counts.sum()) or choose(counts, tokenizer))
+    docs = spark.createDataFrame([(i, f"made up text number {i}") for i in range(60)], "doc_id long, text string")
+    path = "file://" + os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    few, all_of_them = (sorted(attention_lm.score_texts(docs, path, steps=5, sample_docs=n).collect()) for n in (2, 60))
+    # The number of texts drawn to name common words changes neither the classes nor a score.
+    assert seen[0] == seen[1] > 200
+    assert [r.score for r in few] == pytest.approx([r.score for r in all_of_them], rel=1e-5)
