@@ -46,6 +46,7 @@ CLASSES, DEPTH, STRIDE = 256, 16, 16
 WINDOW = 2 * STRIDE
 _BATCH = 1024
 EVERY = 256  # subword ids for each training window
+BATCH_BYTES = 4 << 20  # of texts or their ids that a task holds at once
 _SPACES = str.maketrans({c: " " for c in "\t\n\v\f\r"})
 _LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
 
@@ -339,10 +340,10 @@ def score_texts(docs: DataFrame, ranks: str, sample_docs: int = 1000, steps: int
         return totals
 
     counted = ["at", "times", "ids"]
-    found = saved(docs.where("not held_out").select("text").mapInArrow(count, "at long, times long, ids binary"), "subword-counts")
+    found = saved(docs.where("not held_out").select("text").mapInArrow(count, "at long, times long, ids binary"), "subword-counts", BATCH_BYTES)
     totals = summed(found, size + len(common) + 1)
     class_of, opens = _classes(totals[:size], tokenizer)
-    found = saved(found.where("at is null").select("ids").mapInArrow(follow, "at long, times long, ids binary"), "class-pairs")
+    found = saved(found.where("at is null").select("ids").mapInArrow(follow, "at long, times long, ids binary"), "class-pairs", BATCH_BYTES)
     pairs = summed(found, CLASSES**2).reshape(CLASSES, CLASSES)
     windows = found.where("at is null").select(F.col("times").alias("draw"), "ids")
     network = trained_network(windows, pairs, class_of, steps, start_windows, parts)
@@ -416,7 +417,7 @@ def score_texts(docs: DataFrame, ranks: str, sample_docs: int = 1000, steps: int
     told = pa.schema([("chunk", pa.int64()), ("about", pa.binary()), ("distinct", pa.int64())] + [(c, pa.binary()) for c in ("owners", "logs", "scores", "known")])
     requests = docs.mapInArrow(ask, "bucket int, chunk long, about binary, words binary, owners binary, network binary, learned binary")
     answers = requests.groupBy("bucket").applyInArrow(tell, "chunk long, about binary, distinct long, owners binary, logs binary, scores binary, known binary")
-    answers = saved(answers, "word-counts")
+    answers = saved(answers, "word-counts", BATCH_BYTES)
     rare = answers.agg(F.sum("distinct")).first()[0] or 0
     distinct = rare + int((word_totals > 0).sum()) + (train_docs > 0)
     scored = answers.drop("distinct").groupBy("chunk").applyInArrow(finish, "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double")
