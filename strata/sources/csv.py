@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from strata.sources.snapshots import open_partitions
+
 WRITE_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -49,14 +51,15 @@ def write_batches(df: DataFrame, root: str, batch: str = "batch") -> None:
     over several tasks (and files) and merge small ones, so no delivery is
     written by a single task.
     """
-    (
-        df.hint("rebalance", batch)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .options(**WRITE_OPTIONS)
-        .partitionBy(batch)
-        .csv(root)
-    )
+    with open_partitions(df.sparkSession, 16):
+        (
+            df.hint("rebalance", batch)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .options(**WRITE_OPTIONS)
+            .partitionBy(batch)
+            .csv(root)
+        )
 
 
 def read_batches(spark: SparkSession, root: str, columns: Sequence[str], batch: str = "batch") -> DataFrame:
