@@ -138,3 +138,19 @@ def test_replay_equals_merging_one_by_one(spark, deliveries, null_safe):
     rows = fold.collect()
     assert sum(r["is_current"] == "Y" for r in rows) == 1
     assert all((r["is_current"] == "Y") == (r["deactivated_date"] is None) for r in rows)
+
+
+def test_open_rows_meet_the_batch_in_one_join(spark):
+    """Joining the open rows again to close them would shuffle them twice in every run."""
+    history = history_of(spark, [(1, "A")])
+    batch = spark.createDataFrame([("k", "B", "002")], "key string, value string, created_by string")
+    merged = scd2.merge_batch(history.localCheckpoint(), batch, "key", "2021-01-02")
+    assert merged._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
+
+
+def test_every_open_row_of_a_key_closes_once_and_its_change_is_stored_once(spark):
+    empty = scd2.empty_history(spark, spark.createDataFrame([], SCHEMA).schema)
+    day = dt.datetime(2021, 1, 1)
+    opened = spark.createDataFrame([("k", v, "Y", day, version, None) for v, version in (("A", "001"), ("B", "002"), ("B", "002"))], empty.schema)
+    batch = spark.createDataFrame([("k", "C", "003")], "key string, value string, created_by string")
+    assert summary(scd2.merge_batch(opened, batch, "key", "2021-01-02")) == [(1, "A", "N"), (2, "B", "N"), (2, "B", "N"), (3, "C", "Y")]
