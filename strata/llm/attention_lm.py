@@ -3,7 +3,9 @@
 A text is its lower-cased words joined by single spaces, then an end.  Its subword
 ids are predicted in two steps: self-attention over the ids before gives the next
 id's class, and counts over the whole training part of the corpus give the id within
-its class.  Frequent ids are a class of their own.
+its class.  Frequent ids are a class of their own.  Classes come in groups: the network
+gives the next group, then the class in it, so an id costs two short sums instead of one
+over all classes.
 
 The network is one causal attention layer with a direct path from the last id.  Both
 learn from the whole training part: the direct path is the count of all neighbouring
@@ -40,15 +42,17 @@ from pyspark.sql import functions as F
 
 from strata.llm.byte_bpe import SPLIT, vocabulary_lines
 from strata.llm.tables import read, saved
-from strata.llm.words import mix, text_chunks, word_hashes
+from strata.llm.words import mix, text_chunks, word_hashes, word_spans
 
-CLASSES, DEPTH, STRIDE = 256, 16, 16
+CLASSES, DEPTH, STRIDE = 512, 16, 16
 WINDOW = 2 * STRIDE
-_BATCH = 1024
+GROUPS = 16  # of equally many classes with neighbouring numbers
+MEMBERS = CLASSES // GROUPS
+_BATCH = 256
 EVERY = 256  # subword ids for each training window
 BATCH_BYTES = 4 << 20  # of texts or their ids that a task holds at once
-_SPACES = str.maketrans({c: " " for c in "\t\n\v\f\r"})
-_LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
+CHUNK_BYTES = 1 << 18  # of texts that are worked on together
+KNOWN_WORDS = 300_000  # whose ids a task remembers
 
 
 @lru_cache(maxsize=2)
@@ -57,30 +61,69 @@ def _tokenizer(lines: tuple[str, ...]) -> tiktoken.Encoding:
     return tiktoken.Encoding("subwords", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
-def subwords(tokenizer: tiktoken.Encoding, texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of all texts in a row, each closed by an end id, and their numbers."""
-    ids = []
-    for text in texts:
-        words = [w for w in text.translate(_SPACES).split(" ") if w]
-        plain = (" " + " ".join(words)).translate(_LOWER) if words else ""
+def _opens(tokenizer: tiktoken.Encoding) -> np.ndarray:
+    """Which ids open a word: those that begin with its space, and the end."""
+    return np.array([tokenizer.decode_single_token_bytes(i)[:1] == b" " for i in range(tokenizer.n_vocab)] + [True])
+
+
+class Subwords:
+    """Gives the ids of texts.  A word has the same ids everywhere, so it is encoded once
+    and then looked up by its hash."""
+
+    def __init__(self, tokenizer: tiktoken.Encoding):
+        self.tokenizer, self.opens = tokenizer, _opens(tokenizer)
+        self.forget()
+
+    def forget(self) -> None:
+        """Keep only the end, under the greatest hash."""
+        self.words, self.ids = np.array([2**64 - 1], dtype=np.uint64), np.array([self.tokenizer.n_vocab], dtype=np.int32)
+        self.starts, self.sizes = np.array([0]), np.array([1])
+
+    def learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        """Add words that are new, in the order of their hashes."""
+        text = " " + " ".join(words)
         # Other white space, such as non-breaking spaces, would join neighbouring words in one id.
-        each = [plain] if plain.split() == plain.split(" ")[1:] else [f" {word}".translate(_LOWER) for word in words]
-        ids.append(np.array([*chain.from_iterable(map(tokenizer.encode_ordinary, each)), tokenizer.n_vocab], dtype=np.int64))
-    return (np.concatenate(ids) if ids else np.empty(0, dtype=np.int64)), np.array([len(i) for i in ids], dtype=np.int64)
+        each = [text] if text.split() == words else [f" {word}" for word in words]
+        ids = np.array([*chain.from_iterable(map(self.tokenizer.encode_ordinary, each))], dtype=np.int32)
+        starts = np.flatnonzero(self.opens[ids])
+        at = np.searchsorted(self.words, hashes)
+        self.words = np.insert(self.words, at, hashes)
+        self.starts = np.insert(self.starts, at, starts + len(self.ids))
+        self.sizes = np.insert(self.sizes, at, np.diff(starts, append=len(ids)))
+        self.ids = np.concatenate([self.ids, ids])
+
+    def of(self, data: np.ndarray, offsets: np.ndarray, hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in a row, each closed by an end id, and their numbers.
+
+        ``hashes`` and ``counts`` are those of the texts' words."""
+        distinct, first, which = np.unique(hashes, return_index=True, return_inverse=True)
+        new = self.words[np.searchsorted(self.words, distinct)] != distinct
+        if len(self.words) + new.sum() > KNOWN_WORDS:
+            self.forget()
+            new[:] = True
+        if new.any():
+            text, (starts, ends, _) = data.tobytes().lower(), word_spans(data, offsets)
+            self.learn(distinct[new], [text[i:j].decode() for i, j in zip(starts[first[new]].tolist(), ends[first[new]].tolist())])
+        at, ends = np.searchsorted(self.words, distinct)[which], np.cumsum(counts)
+        starts, sizes = np.insert(self.starts[at], ends, 0), np.insert(self.sizes[at], ends, 1)
+        after = np.cumsum(sizes)
+        ids = self.ids[np.repeat(starts - after + sizes, sizes) + np.arange(sizes.sum())]
+        return ids, np.diff(after[ends + np.arange(len(ends))], prepend=0)
 
 
 @dataclass
 class Network:
-    """Weights: class and place embeddings, query, key and value maps, the output map
-    and the direct path from the last class."""
+    """Weights: class and place embeddings, query, key and value maps, the output maps
+    to groups and classes, and the direct path from the last class."""
 
     weights: dict[str, np.ndarray]
 
     @classmethod
     def new(cls, seed: int = 3) -> Network:
         draw = np.random.default_rng(seed)
-        shapes = {"embed": (CLASSES, DEPTH), "place": (WINDOW, DEPTH), "query": (DEPTH, DEPTH), "key": (DEPTH, DEPTH), "value": (DEPTH, DEPTH), "out": (DEPTH, CLASSES)}
+        shapes = {"embed": (CLASSES, DEPTH), "place": (WINDOW, DEPTH), "query": (DEPTH, DEPTH), "key": (DEPTH, DEPTH), "value": (DEPTH, DEPTH), "group": (DEPTH, GROUPS), "out": (DEPTH, CLASSES)}
         weights = {name: draw.normal(0, 0.3, shape).astype(np.float32) for name, shape in shapes.items()}
+        weights["group"] *= 0.1
         weights["out"] *= 0.1
         return cls(weights | {"direct": np.zeros((CLASSES, CLASSES), dtype=np.float32)})
 
@@ -89,6 +132,13 @@ class Network:
         smooth = pairs + 0.05 + 20 * pairs.sum(axis=0) / max(1, pairs.sum())
         self.weights["direct"] = np.log(smooth / smooth.sum(axis=1, keepdims=True)).astype(np.float32)
 
+    def paths(self) -> tuple[np.ndarray, np.ndarray]:
+        """The direct path in two steps: from each last class to the groups, and to the
+        classes of each group relative to their largest."""
+        each = self.weights["direct"].reshape(CLASSES, GROUPS, MEMBERS)
+        peak = each.max(axis=2, keepdims=True)
+        return peak[..., 0] + np.log(np.exp(each - peak).sum(axis=2)), each - peak
+
     def train(self, windows: Iterable[np.ndarray], rate: float = 0.01) -> None:
         """Adam on batches of windows of ``WINDOW + 1`` classes; the direct path stays."""
         w = self.weights
@@ -96,6 +146,15 @@ class Network:
         learned = [name for name in w if name != "direct"]
         mean, square = ({name: np.zeros_like(w[name]) for name in learned} for _ in range(2))
         scale = np.float32(DEPTH**-0.5)
+        to_group, to_member = self.paths()
+
+        def slope_of(p: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+            """Turn logits into the slope of the mean log loss."""
+            p = np.exp(p - p.max(axis=1, keepdims=True))
+            p /= p.sum(axis=1, keepdims=True)
+            p[np.arange(len(p)), wanted] -= 1
+            return p / np.float32(len(p))
+
         for step, rows in enumerate(windows, 1):
             seen, wanted = rows[:, :-1], rows[:, 1:]
             x = w["embed"][seen] + w["place"]
@@ -103,21 +162,31 @@ class Network:
             a = np.exp(np.clip(q @ k.transpose(0, 2, 1) * scale, -30, 30) + mask)
             a /= a.sum(axis=2, keepdims=True)
             h = x + a @ v
-            p = h @ w["out"] + w["direct"][seen]
-            p = np.exp(p - p.max(axis=2, keepdims=True))
-            p /= p.sum(axis=2, keepdims=True)
-            np.put_along_axis(p, wanted[..., None], np.take_along_axis(p, wanted[..., None], 2) - 1, 2)
-            p /= wanted.size
-            dh = p @ w["out"].T
+            flat = lambda t: t.reshape(-1, t.shape[-1])
+            # Positions that want the same group share its weights, so they are taken together.
+            order = np.argsort(wanted.ravel() // MEMBERS, kind="stable")
+            last, group, member, near = seen.ravel()[order], wanted.ravel()[order] // MEMBERS, wanted.ravel()[order] % MEMBERS, flat(h)[order]
+            groups = slope_of(near @ w["group"] + to_group[last], group)
+            back, out = groups @ w["group"].T, np.zeros_like(w["out"])
+            cuts = np.searchsorted(group, np.arange(GROUPS + 1))
+            for g in np.flatnonzero(np.diff(cuts)):
+                rows, own = slice(cuts[g], cuts[g + 1]), slice(g * MEMBERS, (g + 1) * MEMBERS)
+                # Weighed by their part of all positions, as the mean loss is over all.
+                p = slope_of(near[rows] @ w["out"][:, own] + to_member[last[rows], g], member[rows]) * np.float32((cuts[g + 1] - cuts[g]) / len(last))
+                back[rows] += p @ w["out"][:, own].T
+                out[:, own] = near[rows].T @ p
+            dh = np.empty_like(back)
+            dh[order] = back
+            dh = dh.reshape(h.shape)
             da = dh @ v.transpose(0, 2, 1)
             ds = a * (da - (da * a).sum(axis=2, keepdims=True)) * scale
             dq, dk, dv = ds @ k, ds.transpose(0, 2, 1) @ q, a.transpose(0, 2, 1) @ dh
             dx = dh + dq @ w["query"].T + dk @ w["key"].T + dv @ w["value"].T
-            flat = lambda t: t.reshape(-1, t.shape[-1])
-            slope = {"query": flat(x).T @ flat(dq), "key": flat(x).T @ flat(dk), "value": flat(x).T @ flat(dv), "out": flat(h).T @ flat(p), "place": dx.sum(axis=0)}
-            hot = np.zeros((seen.size, CLASSES), dtype=np.float32)
-            hot[np.arange(seen.size), seen.ravel()] = 1
-            slope["embed"] = hot.T @ flat(dx)
+            slope = {"query": flat(x).T @ flat(dq), "key": flat(x).T @ flat(dk), "value": flat(x).T @ flat(dv), "group": near.T @ groups, "out": out, "place": dx.sum(axis=0)}
+            order = np.argsort(seen, axis=None, kind="stable")
+            classes, starts = np.unique(seen.ravel()[order], return_index=True)
+            slope["embed"] = np.zeros_like(w["embed"])
+            slope["embed"][classes] = np.add.reduceat(flat(dx)[order], starts)
             for name, g in slope.items():
                 mean[name] += 0.1 * (g - mean[name])
                 square[name] += 0.01 * (g * g - square[name])
@@ -127,17 +196,28 @@ class Network:
         """For every class in the rows of ``counts`` ids each, its natural log-probability and
         that of any class marked as ``opening`` a word in its place."""
         w, out, opens = self.weights, np.empty(len(ids), dtype=np.float64), np.empty(len(ids), dtype=np.float64)
-        # Each last class weighs the classes after it; the second column counts opening ones only.
-        follow = np.exp(w["direct"])[:, :, None] * np.stack([np.ones(CLASSES), opening], axis=1).astype(np.float32)
+        to_group, to_member = self.paths()
+        member_weights = np.exp(to_member)
+        opening = opening.reshape(GROUPS, MEMBERS).astype(np.float32)
+        some = np.flatnonzero(opening.any(axis=1) & ~opening.all(axis=1))
         # One layer: queries, keys and values are sums of a class part and a place part.
         kept = {n: (w["embed"] @ w[n], w["place"] @ w[n]) for n in ("query", "key", "value")}
+        kept["query"] = tuple(part * np.float32(DEPTH**-0.5) for part in kept["query"])
+        # A last column of ones sums the attention along with the values.
+        kept["value"] = tuple(np.pad(part, ((0, 0), (0, 1)), constant_values=one) for part, one in zip(kept["value"], (0, 1)))
+        ones = np.ones(MEMBERS, dtype=np.float32)
         mask = np.triu(np.full((STRIDE, WINDOW), -1e9, dtype=np.float32), STRIDE + 1)
         lead = np.cumsum(counts) - counts
         windows = -(-counts // STRIDE)
         first = np.repeat(lead, windows)
         begin = first + STRIDE * (np.arange(len(first)) - np.repeat(np.cumsum(windows) - windows, windows))
         stop = np.repeat(lead + counts, windows)
-        logits = np.empty((_BATCH * STRIDE, CLASSES), dtype=np.float32)  # reused, so it stays in cache
+
+        def members(h: np.ndarray, last: np.ndarray, group: int) -> tuple[np.ndarray, np.ndarray]:
+            """Logits of a group's classes without the direct path, and weights with it."""
+            part = np.clip(h @ w["out"][:, group * MEMBERS : (group + 1) * MEMBERS], -60, 60)
+            return part, np.exp(part) * member_weights[last, group]
+
         for lo in range(0, len(begin), _BATCH):
             at = begin[lo : lo + _BATCH, None] + np.arange(-STRIDE - 1, STRIDE)
             here = np.where((at >= first[lo : lo + _BATCH, None]) & (at < stop[lo : lo + _BATCH, None]), ids[np.clip(at, 0, len(ids) - 1)], end)
@@ -145,21 +225,29 @@ class Network:
             last = seen[:, STRIDE:]
             q = kept["query"][0][last] + kept["query"][1][STRIDE:]
             k, v = (kept[n][0][seen] + kept[n][1] for n in ("key", "value"))
-            a = np.exp(np.clip(q @ k.transpose(0, 2, 1) * np.float32(DEPTH**-0.5), -30, 30) + mask)
-            a /= a.sum(axis=2, keepdims=True)
-            h = w["embed"][last] + w["place"][STRIDE:] + a @ v
+            a = np.exp(np.clip(q @ k.transpose(0, 2, 1), -30, 30) + mask)
+            found = a @ v
+            h = w["embed"][last] + w["place"][STRIDE:] + found[..., :-1] / found[..., -1:]
             inside = at[:, STRIDE + 1 :] < stop[lo : lo + _BATCH, None]
-            # Rows with the same last class share its weights, so they are summed together.
-            where, last, wanted = at[:, STRIDE + 1 :][inside], last[inside], here[:, STRIDE + 1 :][inside]
-            order = np.argsort(last, kind="stable")
-            where, last, wanted = where[order], last[order], wanted[order]
-            part = np.matmul(h[inside][order], w["out"], out=logits[: len(last)])
-            np.clip(part, -60, 60, out=part)
-            chosen = part[np.arange(len(last)), wanted] + w["direct"][last, wanted]
-            np.exp(part, out=part)
-            cuts = np.r_[0, np.flatnonzero(np.diff(last)) + 1, len(last)]
-            mass = np.log(np.concatenate([part[i:j] @ follow[last[i]] for i, j in zip(cuts[:-1], cuts[1:])]))
-            out[where], opens[where] = chosen - mass[:, 0], mass[:, 1] - mass[:, 0]
+            # Rows that want the same group share its weights, so they are taken together.
+            where, last, wanted, h = at[:, STRIDE + 1 :][inside], last[inside], here[:, STRIDE + 1 :][inside], h[inside]
+            order = np.argsort((wanted // MEMBERS).astype(np.int16), kind="stable")
+            where, last, wanted, h = where[order], last[order], wanted[order], h[order]
+            group, row = wanted // MEMBERS, np.arange(len(wanted))
+            logits = np.clip(h @ w["group"], -60, 60) + to_group[last]
+            weights = np.exp(logits)
+            mass = np.log(weights.sum(axis=1))
+            chosen = logits[row, group] - mass + to_member[last, group, wanted % MEMBERS]
+            cuts = np.searchsorted(group, np.arange(GROUPS + 1))
+            for g in np.flatnonzero(np.diff(cuts)):
+                i, j = cuts[g], cuts[g + 1]
+                part, each = members(h[i:j], last[i:j], g)
+                chosen[i:j] += part[row[: j - i], wanted[i:j] % MEMBERS] - np.log(each @ ones)
+            share = weights @ opening.all(axis=1).astype(np.float32)
+            for g in some:
+                each = members(h, last, g)[1]
+                share += weights[:, g] * (each @ opening[g]) / (each @ ones)
+            out[where], opens[where] = chosen, np.log(share) - mass
         return out, opens
 
 
@@ -204,17 +292,19 @@ def held_out(doc_id: Column) -> Column:
 
 def _classes(counts: np.ndarray, tokenizer: tiktoken.Encoding) -> tuple[np.ndarray, np.ndarray]:
     """Frequent ids (and the end) have their own class; others share one by first
-    letter kind and frequency.  Also which ids open a word: those that begin with its
-    space, and the end."""
+    letter kind and frequency.  Classes that open a word have the highest numbers, so at
+    most one group holds both kinds.  Also which ids open a word."""
     order = np.argsort(-counts, kind="stable")
     own = CLASSES - 17
     class_of = np.empty(len(counts), dtype=np.int64)
-    opens = np.array([tokenizer.decode_single_token_bytes(i)[:1] == b" " for i in range(len(counts) - 1)] + [True])
+    opens = _opens(tokenizer)
     bands = np.minimum(7, np.arange(len(counts)) * 8 // len(counts) if not counts.any() else np.log2(np.arange(len(counts)) // own + 1).astype(int))
     class_of[order] = own + bands * 2 + opens[order]
     class_of[order[:own]] = np.arange(own)
     class_of[-1] = CLASSES - 1
-    return class_of, opens
+    opening = np.zeros(CLASSES, dtype=bool)
+    opening[class_of[opens]] = True
+    return np.argsort(np.argsort(opening, kind="stable"))[class_of], opens
 
 
 def _within(counts: np.ndarray, class_of: np.ndarray) -> np.ndarray:
@@ -304,12 +394,12 @@ def score_texts(docs: DataFrame, ranks: str, sample_docs: int = 1000, steps: int
         return at, (common[at] == hashes) if len(common) else np.zeros(len(hashes), dtype=bool)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of, total = _tokenizer(lines.value), np.zeros(size + len(common) + 1, dtype=np.int64)
+        subwords, total = Subwords(_tokenizer(lines.value)), np.zeros(size + len(common) + 1, dtype=np.int64)
         for batch in batches:
-            for row, data, offsets in text_chunks(batch.column(0)):
-                ids, _ = subwords(ids_of, batch.column(0).slice(row, len(offsets) - 1).to_pylist())
+            for _, data, offsets in text_chunks(batch.column(0), CHUNK_BYTES):
+                words, counts = word_hashes(data, offsets)
+                ids, _ = subwords.of(data, offsets, words, counts)
                 total[:size] += np.bincount(ids, minlength=size)
-                words = word_hashes(data, offsets)[0]
                 at, known = place(words)
                 total[size:-1] += np.bincount(at[known], minlength=len(common))
                 total[-1] += len(words) + len(offsets) - 1
@@ -351,12 +441,12 @@ def score_texts(docs: DataFrame, ranks: str, sample_docs: int = 1000, steps: int
     train_docs = int(totals[size - 1])
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of, chunk = _tokenizer(lines.value), TaskContext.get().partitionId() << 32
+        subwords, chunk = Subwords(_tokenizer(lines.value)), TaskContext.get().partitionId() << 32
         for batch in batches:
-            for row, data, offsets in text_chunks(batch.column("text")):
+            for row, data, offsets in text_chunks(batch.column("text"), CHUNK_BYTES):
                 part = batch.slice(row, len(offsets) - 1)
                 words, counts = word_hashes(data, offsets)
-                network = model.word_scores(*subwords(ids_of, part.column("text").to_pylist()))
+                network = model.word_scores(*subwords.of(data, offsets, words, counts))
                 ends = np.cumsum(counts + 1) - 1
                 scores = _mixed(network[ends], train_docs, trained, word_share)
                 network = np.delete(network, ends)

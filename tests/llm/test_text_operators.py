@@ -8,10 +8,11 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 
-from strata.llm import attention_lm, byte_bpe, edit_fingerprints, html_text, licenses, mixing, neighbours, ngram_jaccard, url_filters
+from strata.llm import attention_lm, byte_bpe, edit_fingerprints, html_text, licenses, mixing, neighbours, ngram_jaccard, url_filters, words
 
 DOCS = "doc_id long, text string, source string, size int, token string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -318,3 +319,25 @@ def test_frequent_subwords_come_from_all_texts(spark, monkeypatch):
     # The number of texts drawn to name common words changes neither the classes nor a score.
     assert seen[0] == seen[1] > 200
     assert [r.score for r in few] == pytest.approx([r.score for r in all_of_them], rel=1e-5)
+
+
+def test_a_word_is_encoded_once():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")) as ranks:
+        tokenizer = attention_lm._tokenizer(tuple(ranks.read().splitlines()))
+
+    class Counted:
+        n_vocab, decode_single_token_bytes, letters = tokenizer.n_vocab, tokenizer.decode_single_token_bytes, 0
+
+        def encode_ordinary(self, text):
+            self.letters += len(text)
+            return tokenizer.encode_ordinary(text)
+
+    counted = Counted()
+    subwords = attention_lm.Subwords(counted)
+    texts = ["It's  a Word,\ta WORD\n", "", None, "naïve\xa0word \xa0 42nd", " ", "it's a word, again"] * 50
+    for data in (pa.array(texts), pa.array(texts[::-1])):
+        for row, content, offsets in words.text_chunks(data, 200):
+            ids, counts = subwords.of(content, offsets, *words.word_hashes(content, offsets))
+            want = [[i for w in WORD.findall(t or "") for i in tokenizer.encode_ordinary(" " + w.lower())] + [tokenizer.n_vocab] for t in data[row : row + len(offsets) - 1].to_pylist()]
+            assert ids.tolist() == sum(want, []) and counts.tolist() == [len(x) for x in want]
+    assert counted.letters < 100
