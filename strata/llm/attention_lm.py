@@ -215,8 +215,11 @@ class Network:
 
         def members(h: np.ndarray, last: np.ndarray, group: int) -> tuple[np.ndarray, np.ndarray]:
             """Logits of a group's classes without the direct path, and weights with it."""
-            part = np.clip(h @ w["out"][:, group * MEMBERS : (group + 1) * MEMBERS], -60, 60)
-            return part, np.exp(part) * member_weights[last, group]
+            part = h @ w["out"][:, group * MEMBERS : (group + 1) * MEMBERS]
+            np.clip(part, -60, 60, out=part)
+            weights = np.exp(part)
+            weights *= member_weights[last, group]
+            return part, weights
 
         for lo in range(0, len(begin), _BATCH):
             at = begin[lo : lo + _BATCH, None] + np.arange(-STRIDE - 1, STRIDE)
@@ -225,7 +228,10 @@ class Network:
             last = seen[:, STRIDE:]
             q = kept["query"][0][last] + kept["query"][1][STRIDE:]
             k, v = (kept[n][0][seen] + kept[n][1] for n in ("key", "value"))
-            a = np.exp(np.clip(q @ k.transpose(0, 2, 1), -30, 30) + mask)
+            a = q @ k.transpose(0, 2, 1)
+            np.clip(a, -30, 30, out=a)
+            a += mask
+            np.exp(a, out=a)
             found = a @ v
             h = w["embed"][last] + w["place"][STRIDE:] + found[..., :-1] / found[..., -1:]
             inside = at[:, STRIDE + 1 :] < stop[lo : lo + _BATCH, None]
@@ -268,9 +274,11 @@ class Model:
         that it ends with its last id, so all words and the end together have 1."""
         if not len(ids):
             return np.empty(0)
-        # Ids of one class all open a word, or none does.
+        # Ids of one class all open a word, or none does; classes without ids go with their group.
         opening = np.zeros(CLASSES)
         opening[self.class_of[self.opens]] = 1
+        opening = np.repeat(opening.reshape(GROUPS, MEMBERS).max(axis=1), MEMBERS)
+        opening[self.class_of[~self.opens]] = 0
         each, opens = self.network.log_probabilities(self.class_of[ids], counts, int(self.class_of[-1]), opening)
         firsts = np.flatnonzero(self.opens[ids])
         closes = np.append(opens[firsts[1:]], 0.0)
@@ -292,19 +300,21 @@ def held_out(doc_id: Column) -> Column:
 
 def _classes(counts: np.ndarray, tokenizer: tiktoken.Encoding) -> tuple[np.ndarray, np.ndarray]:
     """Frequent ids (and the end) have their own class; others share one by first
-    letter kind and frequency.  Classes that open a word have the highest numbers, so at
-    most one group holds both kinds.  Also which ids open a word."""
+    letter kind and frequency.  Classes that open a word have the highest numbers, and so
+    many numbers stay free that no group holds both kinds.  Also which ids open a word."""
     order = np.argsort(-counts, kind="stable")
-    own = CLASSES - 17
+    used = CLASSES - MEMBERS + 1
+    own = used - 17
     class_of = np.empty(len(counts), dtype=np.int64)
     opens = _opens(tokenizer)
     bands = np.minimum(7, np.arange(len(counts)) * 8 // len(counts) if not counts.any() else np.log2(np.arange(len(counts)) // own + 1).astype(int))
     class_of[order] = own + bands * 2 + opens[order]
     class_of[order[:own]] = np.arange(own)
-    class_of[-1] = CLASSES - 1
-    opening = np.zeros(CLASSES, dtype=bool)
+    class_of[-1] = used - 1
+    opening = np.zeros(used, dtype=bool)
     opening[class_of[opens]] = True
-    return np.argsort(np.argsort(opening, kind="stable"))[class_of], opens
+    number = np.where(opening, CLASSES - used + np.arange(used) + np.cumsum(~opening[::-1])[::-1], np.cumsum(~opening) - 1)
+    return number[class_of], opens
 
 
 def _within(counts: np.ndarray, class_of: np.ndarray) -> np.ndarray:
