@@ -48,7 +48,7 @@ CLASSES, DEPTH, STRIDE = 512, 16, 16
 WINDOW = 2 * STRIDE
 GROUPS = 16  # of equally many classes with neighbouring numbers
 MEMBERS = CLASSES // GROUPS
-_BATCH = 256
+_BATCH = 512
 EVERY = 256  # subword ids for each training window
 BATCH_BYTES = 4 << 20  # of texts or their ids that a task holds at once
 CHUNK_BYTES = 1 << 18  # of texts that are worked on together
